@@ -9,7 +9,7 @@ column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT_MIN = -(2**31)
@@ -39,24 +39,24 @@ def is_json_null(v: Column) -> Column:
     return _known(F.is_variant_null(v))
 
 
-def is_object(v: Column) -> Column:
-    return _known(kind(v).startswith("OBJECT"))
+def is_object(v: Column, k: Column | None = None) -> Column:
+    return _known((kind(v) if k is None else k).startswith("OBJECT"))
 
 
-def is_array(v: Column) -> Column:
-    return _known(kind(v).startswith("ARRAY"))
+def is_array(v: Column, k: Column | None = None) -> Column:
+    return _known((kind(v) if k is None else k).startswith("ARRAY"))
 
 
-def is_text(v: Column) -> Column:
-    return _known(kind(v) == "STRING")
+def is_text(v: Column, k: Column | None = None) -> Column:
+    return _known((kind(v) if k is None else k) == "STRING")
 
 
-def is_boolean(v: Column) -> Column:
-    return _known(kind(v) == "BOOLEAN")
+def is_boolean(v: Column, k: Column | None = None) -> Column:
+    return _known((kind(v) if k is None else k) == "BOOLEAN")
 
 
-def is_number(v: Column) -> Column:
-    k = kind(v)
+def is_number(v: Column, k: Column | None = None) -> Column:
+    k = kind(v) if k is None else k
     return _known(
         k.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | k.startswith("DECIMAL")
     )
@@ -78,28 +78,40 @@ def loose_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
-def truthy(v: Column) -> Column:
+def truthy(v: Column, k: Column | None = None) -> Column:
     """Python truthiness of a present JSON value (absent and null are false)."""
-    k = kind(v)
+    k = kind(v) if k is None else k
     text = F.try_variant_get(v, "$", "string")
     num = F.try_variant_get(v, "$", "double")
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(False))
         .when(k == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(k == "STRING", F.length(text) > 0)
-        .when(is_number(v), num != 0)
+        .when(is_number(v, k), num != 0)
         .when(k.startswith("ARRAY"), text != "[]")
         .when(k.startswith("OBJECT"), text != "{}")
         .otherwise(F.lit(False))
     )
 
 
-def epoch_micros(v: Column) -> Column:
+def epoch_micros(v: Column, k: Column | None = None) -> Column:
     """Epoch seconds (number or boolean) as whole microseconds, NULL when
     the value is text, null or outside the calendar range."""
+    k = kind(v) if k is None else k
     secs = F.try_variant_get(v, "$", "decimal(38,6)")
     in_range = secs.between(F.lit(EPOCH_MIN), F.lit(EPOCH_MAX))
-    numeric = is_number(v) | is_boolean(v)
+    numeric = is_number(v, k) | is_boolean(v, k)
     boolean_secs = F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0))
-    value = F.when(is_boolean(v), boolean_secs.cast("decimal(38,6)")).otherwise(secs)
-    return F.when(numeric & (is_boolean(v) | in_range), (value * 1000000).cast("bigint"))
+    value = F.when(is_boolean(v, k), boolean_secs.cast("decimal(38,6)")).otherwise(secs)
+    return F.when(numeric & (is_boolean(v, k) | in_range), (value * 1000000).cast("bigint"))
+
+
+def staged_fields(df: DataFrame, doc: str, names: list[str], prefix: str) -> DataFrame:
+    """Add ``<prefix>v_<name>`` (the VARIANT at ``$.name`` of ``doc``) and
+    ``<prefix>k_<name>`` (its type name) for each name.
+
+    Extracting each path once into a column keeps later rules from parsing
+    the same path again in every branch that mentions it.
+    """
+    fields = df.select("*", *[field(F.col(doc), n).alias(f"{prefix}v_{n}") for n in names])
+    return fields.select("*", *[kind(F.col(f"{prefix}v_{n}")).alias(f"{prefix}k_{n}") for n in names])

@@ -5,7 +5,39 @@ Schemas are declared, never inferred, and never migrated.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "int": IntegerType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "timestamp": TimestampType(),
+    "date": DateType(),
+    "binary": BinaryType(),
+}
+
+
+def struct(ddl: str) -> StructType:
+    """A StructType from flat ``name type, ...`` text (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, kind = part.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
 LISTING_DDL = "subreddit string, fetched_at timestamp, status int, body string"
 
@@ -37,12 +69,15 @@ TAG_CALL_DDL = (
     "response string, error string"
 )
 
-LISTING = StructType.fromDDL(LISTING_DDL)
-MESSAGE = StructType.fromDDL(MESSAGE_DDL)
-BRONZE = StructType.fromDDL(BRONZE_DDL)
-SILVER = StructType.fromDDL(SILVER_DDL)
-GOLD = StructType.fromDDL(GOLD_DDL)
-TAG_CALL = StructType.fromDDL(TAG_CALL_DDL)
+LISTING = struct(LISTING_DDL)
+MESSAGE = struct(MESSAGE_DDL)
+BRONZE = struct(BRONZE_DDL)
+SILVER = struct(SILVER_DDL)
+GOLD = struct(GOLD_DDL)
+TAG_CALL = struct(TAG_CALL_DDL)
+
+# Bronze as stored: with its fetch-date partition column.
+BRONZE_PARTITIONED = struct(BRONZE_DDL + ", fetch_date date")
 
 BRONZE_COLUMNS = BRONZE.fieldNames()
 SILVER_COLUMNS = SILVER.fieldNames()

@@ -27,11 +27,14 @@ created_utc     1970-01-01           reject       epoch seconds (number); text r
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import coerce as C
+from postpulse.functions.plan import fence
 
 PERMALINK_PREFIX = "https://reddit.com"
 
@@ -73,30 +76,56 @@ def listing_scan(responses: DataFrame) -> DataFrame:
     )
 
 
-def _field_values(data: Column) -> dict[str, Column]:
-    """Normalised values of a child's ``data`` object, NULL where a rule fails."""
-    f = {name: C.field(data, name) for name in (
-        "id", "title", "author", "score", "num_comments", "upvote_ratio", "permalink",
-        "url", "over_18", "is_video", "domain", "link_flair_text", "created_utc")}
+_FIELDS = (
+    "id", "title", "author", "score", "num_comments", "upvote_ratio", "permalink",
+    "url", "over_18", "is_video", "domain", "link_flair_text", "created_utc",
+)
+
+
+def classify_children(responses: DataFrame) -> DataFrame:
+    """Every child of every usable response with its normalised fields and
+    the reason it cannot become a post (``reject_reason``, as the ingest
+    sees it) or is skipped as malformed (``skip_reason``).
+
+    Each JSON path is extracted once into a column; the field rules then
+    read those columns.
+    """
+    good = failed_response_filter(responses)
+    parsed = _parsed(good).withColumn("_doc_kind", C.kind(F.col("_doc")))
+    kids = _children(parsed.where(C.is_object(F.col("_doc"), F.col("_doc_kind"))))
+    kids = kids.select(
+        "subreddit",
+        "fetched_at",
+        "status",
+        F.col("position").cast("int").alias("position"),
+        "_child",
+        C.kind(F.col("_child")).alias("_child_kind"),
+    )
+    kids = kids.select("*", C.field(F.col("_child"), "data").alias("_data"))
+    kids = kids.select("*", C.kind(F.col("_data")).alias("_data_kind"))
+    kids = C.staged_fields(kids, "_data", list(_FIELDS), "_c")
+
+    def v(name: str) -> Column:
+        return F.col(f"_cv_{name}")
+
+    def k(name: str) -> Column:
+        return F.col(f"_ck_{name}")
 
     def text_or(name: str, default: str) -> Column:
-        v = f[name]
-        return F.when(v.isNull(), F.lit(default)).when(C.is_json_null(v), F.lit(None)).otherwise(
-            C.as_text(v)
+        return (
+            F.when(v(name).isNull(), F.lit(default))
+            .when(k(name) == "VOID", F.lit(None))
+            .otherwise(C.as_text(v(name)))
         )
 
     def number_or(name: str, default, coerce) -> Column:
-        v = f[name]
-        return F.when(v.isNull(), F.lit(default)).otherwise(coerce(v))
-
-    permalink = f["permalink"]
-    created = f["created_utc"]
-    created_us = F.when(created.isNull(), F.lit(0)).otherwise(C.epoch_micros(created))
-    pid = f["id"]
-    return {
-        "post_id": F.when(C.is_text(pid), C.as_text(pid))
-        .when(C.is_json_null(pid), F.lit(None))
-        .otherwise(C.as_text(pid)),
+        return F.when(v(name).isNull(), F.lit(default)).otherwise(coerce(v(name)))
+
+    created_us = F.when(v("created_utc").isNull(), F.lit(0)).otherwise(
+        C.epoch_micros(v("created_utc"), k("created_utc"))
+    )
+    values = {
+        "post_id": F.when(k("id") == "VOID", F.lit(None)).otherwise(C.as_text(v("id"))),
         "title": text_or("title", ""),
         "author": text_or("author", "[deleted]"),
         "score": number_or("score", 0, C.loose_int).cast("int"),
@@ -104,58 +133,47 @@ def _field_values(data: Column) -> dict[str, Column]:
         "upvote_ratio": number_or("upvote_ratio", 0.0, C.loose_double).cast("double"),
         "permalink": F.concat(
             F.lit(PERMALINK_PREFIX),
-            F.when(permalink.isNull(), F.lit(""))
-            .when(C.is_json_null(permalink), F.lit("None"))
-            .otherwise(C.as_text(permalink)),
+            F.when(v("permalink").isNull(), F.lit(""))
+            .when(k("permalink") == "VOID", F.lit("None"))
+            .otherwise(C.as_text(v("permalink"))),
         ),
         "url": text_or("url", ""),
-        "over_18": C.truthy(f["over_18"]),
-        "is_video": C.truthy(f["is_video"]),
+        "over_18": C.truthy(v("over_18"), k("over_18")),
+        "is_video": C.truthy(v("is_video"), k("is_video")),
         "domain": text_or("domain", ""),
-        "flair": F.when(C.is_json_null(f["link_flair_text"]), F.lit(None)).otherwise(
-            C.as_text(f["link_flair_text"])
+        "flair": F.when(k("link_flair_text") == "VOID", F.lit(None)).otherwise(
+            C.as_text(v("link_flair_text"))
         ),
         "created_utc": F.timestamp_micros(created_us),
-        "_has_id": pid.isNotNull(),
-        "_id_is_text": C.is_text(pid),
-        "_title_null": C.is_json_null(f["title"]),
-        "_bad_field": (
-            (f["score"].isNotNull() & C.loose_int(f["score"]).isNull())
-            | (f["num_comments"].isNotNull() & C.loose_int(f["num_comments"]).isNull())
-            | (f["upvote_ratio"].isNotNull() & C.loose_double(f["upvote_ratio"]).isNull())
-            | (created.isNotNull() & C.epoch_micros(created).isNull())
-        ),
     }
-
-
-def classify_children(responses: DataFrame) -> DataFrame:
-    """Every child of every usable response with its normalised fields and
-    the reason it cannot become a post (NULL when it can)."""
-    good = failed_response_filter(responses)
-    kids = _children(_parsed(good).where(C.is_object(F.col("_doc"))))
-    child = F.col("_child")
-    data = C.field(child, "data")
-    values = _field_values(data)
     staged = kids.select(
         "subreddit",
         "fetched_at",
         "status",
-        F.col("position").cast("int").alias("position"),
-        C.is_object(child).alias("_child_obj"),
-        C.is_object(data).alias("_data_obj"),
+        "position",
+        C.is_object(F.col("_child"), F.col("_child_kind")).alias("_child_obj"),
+        C.is_object(F.col("_data"), F.col("_data_kind")).alias("_data_obj"),
+        v("id").isNotNull().alias("_has_id"),
+        C.is_text(v("id"), k("id")).alias("_id_is_text"),
+        (k("title") == "VOID").alias("_title_null"),
+        *[v(n).isNotNull().alias(f"_has_{n}") for n in _NUMERIC],
         *[col.alias(name) for name, col in values.items()],
     )
+    bad_field = reduce(
+        lambda acc, cond: acc | cond,
+        [F.col(f"_has_{n}") & F.col(n).isNull() for n in _NUMERIC],
+    )
     reason = (
         F.when(~F.col("_child_obj") | ~F.col("_data_obj"), F.lit("bad_child"))
         .when(~F.col("_id_is_text"), F.lit("no_id"))
-        .when(F.col("_bad_field") | F.col("_title_null"), F.lit("bad_field"))
+        .when(bad_field | F.col("_title_null"), F.lit("bad_field"))
     )
     skip = (
         F.when(~F.col("_child_obj"), F.lit(None))
         .when(~F.col("_data_obj") | ~F.col("_has_id"), F.lit("no_id"))
-        .when(F.col("_bad_field"), F.lit("bad_field"))
+        .when(bad_field, F.lit("bad_field"))
     )
-    return staged.withColumn("reject_reason", reason).withColumn("skip_reason", skip)
+    return fence(staged.withColumn("reject_reason", reason).withColumn("skip_reason", skip))
 
 
 def _post_columns() -> list[Column]:

@@ -8,11 +8,14 @@ quarantine with one reason instead of stopping ingestion.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import coerce as C
+from postpulse.functions.plan import fence
 
 # JSON options that keep the snapshot key exact: NULL fields are written as
 # null, and times keep microseconds and a numeric UTC offset.
@@ -41,74 +44,84 @@ def encode(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _iso_time(v: Column) -> Column:
+def _iso_time(v: Column, k: Column) -> Column:
     text = C.as_text(v)
-    return F.when(C.is_text(v) & text.rlike(ISO_TIME), text.try_cast("timestamp"))
+    return F.when(C.is_text(v, k) & text.rlike(ISO_TIME), text.try_cast("timestamp"))
 
 
-def _whole_int(v: Column) -> Column:
+def _whole_int(v: Column, k: Column) -> Column:
     """A whole number or whole-number text within 32 bits, else NULL."""
     num = F.try_variant_get(v, "$", "decimal(38,6)")
     as_int = F.try_variant_get(v, "$", "int")
-    from_number = F.when(C.is_number(v) & (num == F.floor(num)), as_int)
-    from_text = F.when(C.is_text(v) & C.as_text(v).rlike(WHOLE_TEXT), as_int)
+    from_number = F.when(C.is_number(v, k) & (num == F.floor(num)), as_int)
+    from_text = F.when(C.is_text(v, k) & C.as_text(v).rlike(WHOLE_TEXT), as_int)
     return F.coalesce(from_number, from_text)
 
 
-def _ratio(v: Column) -> Column:
-    return F.when(C.is_number(v) | C.is_text(v), C.loose_double(v))
+def _ratio(v: Column, k: Column) -> Column:
+    return F.when(C.is_number(v, k) | C.is_text(v, k), C.loose_double(v))
 
 
 def classify(messages: DataFrame) -> DataFrame:
-    """Every message with its decoded fields and a reject reason (NULL if accepted)."""
+    """Every message with its decoded fields and a reject reason (NULL if accepted).
+
+    The value is validated and parsed once, each field is extracted once,
+    and the typed values are computed once before the reason is derived.
+    """
+    cols = schemas.BRONZE_COLUMNS
     text = F.col("value").cast("string")
-    valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    doc = F.when(valid, F.try_parse_json(text))
-    staged = messages.withColumn("_utf8", valid).withColumn("_doc", doc)
-    d = F.col("_doc")
-    f = {c: C.field(d, c) for c in schemas.BRONZE_COLUMNS}
-
-    missing = None
-    for c in schemas.BRONZE_COLUMNS:
-        if c == "flair":
-            continue
-        cond = f[c].isNull()
-        missing = cond if missing is None else missing | cond
-    null_required = None
-    for c in REQUIRED_NON_NULL:
-        cond = C.is_json_null(f[c])
-        null_required = cond if null_required is None else null_required | cond
+    staged = messages.select("*", F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"))
+    staged = staged.select("*", F.when(F.col("_utf8"), F.try_parse_json(text)).alias("_doc"))
+    staged = staged.select("*", C.kind(F.col("_doc")).alias("_doc_kind"))
+    staged = C.staged_fields(staged, "_doc", cols, "_m")
+
+    def v(c: str) -> Column:
+        return F.col(f"_mv_{c}")
+
+    def k(c: str) -> Column:
+        return F.col(f"_mk_{c}")
+
+    values = {c: F.when(C.is_text(v(c), k(c)), C.as_text(v(c))) for c in TEXT_FIELDS}
+    values["score"] = _whole_int(v("score"), k("score"))
+    values["num_comments"] = _whole_int(v("num_comments"), k("num_comments"))
+    values["upvote_ratio"] = _ratio(v("upvote_ratio"), k("upvote_ratio"))
+    for flag in ("over_18", "is_video"):
+        values[flag] = F.when(C.is_boolean(v(flag), k(flag)), F.try_variant_get(v(flag), "$", "boolean"))
+    values["created_utc"] = _iso_time(v("created_utc"), k("created_utc"))
+    values["fetched_at"] = _iso_time(v("fetched_at"), k("fetched_at"))
+    typed = staged.select(
+        "*", *[values[c].cast(schemas.BRONZE[c].dataType).alias(f"_t_{c}") for c in cols]
+    )
+
+    def t(c: str) -> Column:
+        return F.col(f"_t_{c}")
+
+    missing = reduce(lambda a, b: a | b, [v(c).isNull() for c in cols if c != "flair"])
+    null_required = reduce(lambda a, b: a | b, [k(c) == "VOID" for c in REQUIRED_NON_NULL])
 
     def nullable(c: str, ok: Column) -> Column:
-        return f[c].isNull() | C.is_json_null(f[c]) | ok
-
-    values = {c: F.when(C.is_text(f[c]), C.as_text(f[c])) for c in TEXT_FIELDS}
-    values["score"] = _whole_int(f["score"])
-    values["num_comments"] = _whole_int(f["num_comments"])
-    values["upvote_ratio"] = _ratio(f["upvote_ratio"])
-    values["over_18"] = F.when(C.is_boolean(f["over_18"]), F.try_variant_get(f["over_18"], "$", "boolean"))
-    values["is_video"] = F.when(C.is_boolean(f["is_video"]), F.try_variant_get(f["is_video"], "$", "boolean"))
-    values["created_utc"] = _iso_time(f["created_utc"])
-    values["fetched_at"] = _iso_time(f["fetched_at"])
-
-    good_type = C.is_text(f["post_id"]) & C.is_text(f["subreddit"]) & C.is_text(f["title"])
-    good_type = good_type & values["fetched_at"].isNotNull()
+        return v(c).isNull() | (k(c) == "VOID") | ok
+
+    good_type = C.is_text(v("post_id"), k("post_id")) & C.is_text(v("subreddit"), k("subreddit"))
+    good_type = good_type & C.is_text(v("title"), k("title")) & t("fetched_at").isNotNull()
     for c in ("author", "permalink", "url", "domain", "flair"):
-        good_type = good_type & nullable(c, C.is_text(f[c]))
+        good_type = good_type & nullable(c, C.is_text(v(c), k(c)))
     for c in ("score", "num_comments", "upvote_ratio", "created_utc", "over_18", "is_video"):
-        good_type = good_type & nullable(c, values[c].isNotNull())
+        good_type = good_type & nullable(c, t(c).isNotNull())
 
     reason = (
         F.when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~C.is_object(d), F.lit("not_json"))
+        .when(~C.is_object(F.col("_doc"), F.col("_doc_kind")), F.lit("not_json"))
         .when(missing, F.lit("missing_key"))
         .when(null_required, F.lit("null_required"))
         .when(~good_type, F.lit("bad_type"))
     )
-    return staged.select(
-        *[F.col(c) for c in messages.columns],
-        *[values[c].cast(schemas.BRONZE[c].dataType).alias(c) for c in schemas.BRONZE_COLUMNS],
-        reason.alias("reason"),
+    return fence(
+        typed.select(
+            *[F.col(c) for c in messages.columns],
+            *[t(c).alias(c) for c in cols],
+            reason.alias("reason"),
+        )
     )
 
 
@@ -138,7 +151,7 @@ def first_arrivals(decoded: DataFrame, cols: list[str] | None = None) -> DataFra
     re-published copies of a hot key combine map-side before the shuffle.
     """
     cols = cols or schemas.BRONZE_COLUMNS
-    rest = [c for c in cols if c not in ("post_id", "fetched_at")]
+    rest = [c for c in cols if c not in ("post_id", "fetched_at", "partition", "offset")]
     first = F.min(F.struct("partition", "offset", *rest)).alias("_first")
     return decoded.groupBy("post_id", "fetched_at").agg(first).select(
         "post_id",

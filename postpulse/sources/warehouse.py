@@ -100,7 +100,7 @@ class Warehouse:
         return out
 
     def _appended_bronze(self) -> DataFrame:
-        schema = schemas.BRONZE.add("fetch_date", "date")
+        schema = schemas.BRONZE_PARTITIONED
         return (
             self.spark.read.schema(schema)
             .option("basePath", self.bronze_path)
@@ -129,7 +129,7 @@ class Warehouse:
                 )
             )
         if storage.exists(self.spark, self.bronze_path):
-            schema = schemas.BRONZE.add("fetch_date", "date")
+            schema = schemas.BRONZE_PARTITIONED
             parts.append(
                 self.spark.read.schema(schema)
                 .option("basePath", self.bronze_path)
@@ -155,15 +155,26 @@ class Warehouse:
             .parquet(self.bronze_path)
         )
 
-    def publish(self, silver: DataFrame | None = None, gold: DataFrame | None = None) -> tuple[int, int]:
+    def _next_version(self) -> int:
+        used = [self._latest_commit()[0]]
+        for layer in ("silver", "gold"):
+            for name in storage.child_names(self.spark, f"{self.root}/{layer}"):
+                if name.startswith("v="):
+                    used.append(int(name[2:]))
+        return max(used) + 1
+
+    def publish(self, silver: DataFrame | None = None, gold=None) -> tuple[int, int]:
         """Write new Silver and/or Gold versions, then publish both with one marker.
 
-        A layer passed as None keeps its current version. The new folders
-        are written completely before the marker appears, and the inputs
-        may be read from the current versions: those are never touched.
+        ``gold`` may be a DataFrame or a function of the freshly written
+        Silver, so Gold is computed from the stored rows rather than by
+        re-running Silver's plan. A layer passed as None keeps its current
+        version. The new folders are complete before the marker appears, and
+        the inputs may be read from the current versions: those are never
+        touched.
         """
-        n, s, g = self._latest_commit()
-        n += 1
+        s, g = self.versions()
+        n = self._next_version()
         if silver is not None:
             s = n
             silver.select(*schemas.SILVER_COLUMNS).write.mode("errorifexists").parquet(
@@ -171,8 +182,9 @@ class Warehouse:
             )
         if gold is not None:
             g = n
+            rows = gold(self._read_layer("silver", schemas.SILVER, s)) if callable(gold) else gold
             (
-                gold.select(*schemas.GOLD_COLUMNS)
+                rows.select(*schemas.GOLD_COLUMNS)
                 .withColumn("bucket_date", F.to_date("bucket_start"))
                 .write.mode("errorifexists")
                 .partitionBy("bucket_date")
