@@ -66,3 +66,31 @@ def matches_any_rule(title: Column | str) -> Column:
     for _, topic_hints in TOPIC_RULES:
         hints = hints + topic_hints
     return contains_any(folded_title(title), hints)
+
+
+def _sql_any(text: str, hints: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"contains({text}, '{h}')" for h in hints) + ")"
+
+
+def sentiment_sql(title: str) -> str:
+    """The sentiment rule as SQL text (DuckDB and Spark SQL)."""
+    text = f"lower(coalesce({title}, ''))"
+    return (
+        f"CASE WHEN {_sql_any(text, NEGATIVE_HINTS)} THEN 'negative' "
+        f"WHEN {_sql_any(text, POSITIVE_HINTS)} THEN 'positive' ELSE 'neutral' END"
+    )
+
+
+def topic_sql(title: str) -> str:
+    """The topic rule as SQL text (DuckDB and Spark SQL)."""
+    text = f"lower(coalesce({title}, ''))"
+    arms = " ".join(f"WHEN {_sql_any(text, hints)} THEN '{label}'" for label, hints in TOPIC_RULES)
+    return f"CASE {arms} ELSE 'other' END"
+
+
+def any_rule_sql(title: str) -> str:
+    text = f"lower(coalesce({title}, ''))"
+    hints = NEGATIVE_HINTS + POSITIVE_HINTS
+    for _, topic_hints in TOPIC_RULES:
+        hints = hints + topic_hints
+    return _sql_any(text, hints)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.operators.rollups import HOURLY_ROLLUP_SQL
+from postpulse.operators.snapshots import LATEST_SNAPSHOT_SQL
 
 # Silver columns a newer snapshot updates; all others keep their first value.
 MOVING = ("score", "num_comments", "upvote_ratio")
@@ -109,3 +111,35 @@ def apply_tags(silver: DataFrame, results: DataFrame) -> DataFrame:
             for c in schemas.SILVER_COLUMNS
         ]
     )
+
+
+# Reference SQL (DuckDB) over the input tables.
+
+SILVER_UPSERT_SQL = f"""
+WITH b AS ({LATEST_SNAPSHOT_SQL})
+SELECT coalesce(s.post_id, b.post_id) AS post_id,
+       CASE WHEN s.post_id IS NULL THEN b.subreddit ELSE s.subreddit END AS subreddit,
+       CASE WHEN s.post_id IS NULL THEN b.title ELSE s.title END AS title,
+       CASE WHEN s.post_id IS NULL THEN b.author ELSE s.author END AS author,
+       CASE WHEN b.post_id IS NULL THEN s.score ELSE b.score END AS score,
+       CASE WHEN b.post_id IS NULL THEN s.num_comments ELSE b.num_comments END AS num_comments,
+       CASE WHEN b.post_id IS NULL THEN s.upvote_ratio ELSE b.upvote_ratio END AS upvote_ratio,
+       CASE WHEN s.post_id IS NULL THEN b.domain ELSE s.domain END AS domain,
+       s.sentiment, s.topic_tag,
+       CASE WHEN s.post_id IS NULL THEN b.created_utc ELSE s.created_utc END AS created_utc,
+       CASE WHEN b.post_id IS NULL THEN s.last_seen_at ELSE b.fetched_at END AS last_seen_at
+FROM silver_posts s FULL OUTER JOIN b ON s.post_id = b.post_id
+WHERE s.post_id IS NOT NULL OR (b.subreddit IS NOT NULL AND b.title IS NOT NULL)
+"""
+
+GOLD_UPSERT_SQL = f"""
+WITH r AS ({HOURLY_ROLLUP_SQL})
+SELECT * FROM r
+UNION ALL
+SELECT g.* FROM gold_hourly g ANTI JOIN r USING (bucket_start, subreddit)
+"""
+
+FROZEN_GOLD_BUCKETS_SQL = f"""
+WITH r AS ({HOURLY_ROLLUP_SQL})
+SELECT g.* FROM gold_hourly g ANTI JOIN r USING (bucket_start, subreddit)
+"""

@@ -127,3 +127,42 @@ def replay_audit(messages: DataFrame, stored: DataFrame) -> DataFrame:
         "rejected",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("copies", "conflicts", "already_stored", "new")],
     )
+
+
+def _constraint_sql(layer: str, table: str) -> str:
+    required, key = LAYER_RULES[layer]
+    nulls = " UNION ALL ".join(
+        f"SELECT '{layer}' AS layer, 'null' AS rule, '{c}' AS \"column\", count_if({c} IS NULL) AS violations "
+        f"FROM {table}"
+        for c in required
+    )
+    cols = ", ".join(key)
+    dups = (
+        f"SELECT '{layer}', 'duplicate_key', NULL, count(*) "
+        f"FROM (SELECT {cols} FROM {table} GROUP BY ALL HAVING count(*) > 1)"
+    )
+    return f"{nulls} UNION ALL {dups}"
+
+
+# Reference SQL (DuckDB) over the input tables.
+CONSTRAINT_CHECK_SQL = f"""
+SELECT * FROM (
+  {_constraint_sql("bronze", "bronze_snapshots")}
+  UNION ALL {_constraint_sql("silver", "silver_posts")}
+  UNION ALL {_constraint_sql("gold", "gold_hourly")}
+) WHERE violations > 0
+"""
+
+GOLD_BUCKET_CHECK_SQL = """
+SELECT bucket_start, subreddit, problem FROM (
+  SELECT bucket_start, subreddit,
+    CASE
+      WHEN bucket_start IS NULL OR bucket_start <> date_trunc('hour', bucket_start) THEN 'not_hour'
+      WHEN post_count IS NULL OR post_count < 1 THEN 'bad_count'
+      WHEN avg_score IS NULL OR median_score IS NULL OR avg_comments IS NULL THEN 'null_measure'
+      WHEN pct_positive < 0 OR pct_positive > 1 THEN 'bad_share'
+      WHEN avg_comments < 0 THEN 'negative_comments'
+    END AS problem
+  FROM gold_hourly
+) WHERE problem IS NOT NULL
+"""

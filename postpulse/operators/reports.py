@@ -226,3 +226,74 @@ def table_query(spark, layers: dict[str, DataFrame], sql: str, params: list | tu
     if len(names) != len(params):
         raise ValueError(f"the query has {len(names)} parameters but {len(params)} were given")
     return spark.sql(text, args=dict(zip(names, params)))
+
+
+# Reference SQL (DuckDB) over the input tables, with the jobs' defaults:
+# as_of is Silver's newest last_seen_at, a 24-hour window, and the first five
+# communities of the sorted list.
+_RECENT = """
+WITH params AS (SELECT max(last_seen_at) AS as_of FROM silver_posts),
+sel AS (SELECT DISTINCT subreddit FROM silver_posts ORDER BY subreddit LIMIT 5),
+recent AS (
+  SELECT s.* FROM silver_posts s, params
+  WHERE s.last_seen_at >= params.as_of - INTERVAL 24 HOUR
+    AND s.subreddit IN (SELECT subreddit FROM sel)
+)
+"""
+
+RECENT_FILTER_SQL = _RECENT + "SELECT * FROM recent"
+
+HEADLINE_METRICS_SQL = _RECENT + """
+SELECT count(*) AS posts, avg(score) AS avg_score, avg(num_comments) AS avg_comments,
+       avg(CASE WHEN sentiment = 'positive' THEN 1.0 ELSE 0.0 END)::DOUBLE AS pct_pos
+FROM recent
+"""
+
+HEADLINE_FORMAT_SQL = f"""
+SELECT CAST(posts AS VARCHAR) AS posts,
+       CAST(CAST(round_even(avg_score, 0) AS BIGINT) AS VARCHAR) AS avg_score,
+       CAST(CAST(round_even(avg_comments, 0) AS BIGINT) AS VARCHAR) AS avg_comments,
+       CAST(CAST(round_even(pct_pos * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS pct_pos
+FROM ({HEADLINE_METRICS_SQL})
+"""
+
+SENTIMENT_MIX_SQL = _RECENT + """
+SELECT subreddit, sentiment, count(*) AS n FROM recent
+WHERE sentiment IS NOT NULL GROUP BY 1, 2
+"""
+
+SENTIMENT_PIVOT_SQL = f"""
+SELECT subreddit,
+       sum(CASE WHEN sentiment = 'negative' THEN n ELSE 0 END)::BIGINT AS negative,
+       sum(CASE WHEN sentiment = 'neutral' THEN n ELSE 0 END)::BIGINT AS neutral,
+       sum(CASE WHEN sentiment = 'positive' THEN n ELSE 0 END)::BIGINT AS positive
+FROM ({SENTIMENT_MIX_SQL}) GROUP BY subreddit
+"""
+
+COMMUNITY_LIST_SQL = "SELECT DISTINCT subreddit FROM silver_posts ORDER BY subreddit"
+
+DEFAULT_COMMUNITIES_SQL = COMMUNITY_LIST_SQL + " LIMIT 5"
+
+HOURLY_SERIES_SQL = """
+WITH params AS (SELECT max(last_seen_at) AS as_of FROM silver_posts),
+sel AS (SELECT DISTINCT subreddit FROM silver_posts ORDER BY subreddit LIMIT 5)
+SELECT g.bucket_start, g.subreddit, g.post_count, g.avg_score
+FROM gold_hourly g, params
+WHERE g.bucket_start >= params.as_of - INTERVAL 24 HOUR
+  AND g.subreddit IN (SELECT subreddit FROM sel)
+ORDER BY g.bucket_start, g.subreddit
+"""
+
+TOP_POSTS_SQL = _RECENT + """
+SELECT post_id, subreddit, title, author, score, num_comments, sentiment, topic_tag, last_seen_at
+FROM recent ORDER BY score DESC NULLS LAST, post_id LIMIT 25
+"""
+
+TOP_PER_COMMUNITY_SQL = """
+WITH params AS (SELECT max(last_seen_at) AS as_of FROM silver_posts)
+SELECT subreddit, CAST(rk AS INTEGER) AS rank, post_id, score, created_utc FROM (
+  SELECT s.*, row_number() OVER (
+    PARTITION BY subreddit ORDER BY score DESC NULLS LAST, post_id) AS rk
+  FROM silver_posts s, params WHERE s.created_utc >= params.as_of - INTERVAL 24 HOUR
+) WHERE rk <= 25
+"""

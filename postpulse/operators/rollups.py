@@ -106,3 +106,27 @@ def gold_silver_reconcile(silver: DataFrame, gold: DataFrame) -> DataFrame:
         F.coalesce("gold_buckets", F.lit(0)).cast("bigint").alias("gold_buckets"),
     )
     return j.withColumn("excess", F.col("gold_posts") - F.col("silver_posts"))
+
+
+# Reference SQL (DuckDB) over the input tables.
+HOURLY_ROLLUP_SQL = """
+SELECT date_trunc('hour', last_seen_at) AS bucket_start, subreddit,
+       CAST(count(*) AS INTEGER) AS post_count,
+       sum(score)::DOUBLE / count(score) AS avg_score,
+       quantile_cont(score, 0.5) AS median_score,
+       sum(num_comments)::DOUBLE / count(num_comments) AS avg_comments,
+       avg(CASE WHEN sentiment = 'positive' THEN 1.0 ELSE 0.0 END)::DOUBLE AS pct_positive
+FROM silver_posts
+GROUP BY 1, 2
+"""
+
+GOLD_SILVER_RECONCILE_SQL = """
+WITH s AS (SELECT subreddit, count(*) AS n FROM silver_posts GROUP BY 1),
+     g AS (SELECT subreddit, sum(post_count) AS p, count(*) AS b FROM gold_hourly GROUP BY 1)
+SELECT coalesce(s.subreddit, g.subreddit) AS subreddit,
+       coalesce(s.n, 0)::BIGINT AS silver_posts,
+       coalesce(g.p, 0)::BIGINT AS gold_posts,
+       coalesce(g.b, 0)::BIGINT AS gold_buckets,
+       (coalesce(g.p, 0) - coalesce(s.n, 0))::BIGINT AS excess
+FROM s FULL OUTER JOIN g ON s.subreddit = g.subreddit
+"""

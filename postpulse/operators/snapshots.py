@@ -221,3 +221,92 @@ def rising_posts(bronze: DataFrame, as_of, hours_back: int = 24, top: int = 25)
         .orderBy(F.desc("gain"), F.asc("post_id"))
         .limit(top)
     )
+
+
+# Reference SQL (DuckDB) over the input tables. Where the semantics allow any
+# of several tied rows, the SQL names the row these operators pick: the one
+# that sorts last field by field, NULLs lowest.
+_BRONZE_TIEBREAK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in schemas.BRONZE_COLUMNS if c not in ("post_id", "fetched_at")
+)
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT {", ".join(schemas.BRONZE_COLUMNS)}
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY post_id ORDER BY fetched_at DESC, {_BRONZE_TIEBREAK}) AS rn
+  FROM bronze_snapshots
+) WHERE rn = 1
+"""
+
+SILVER_PROJECT_SQL = f"""
+SELECT post_id, subreddit, title, author, score, num_comments, upvote_ratio, domain,
+       CAST(NULL AS VARCHAR) AS sentiment, CAST(NULL AS VARCHAR) AS topic_tag,
+       created_utc, fetched_at AS last_seen_at
+FROM ({LATEST_SNAPSHOT_SQL}) WHERE subreddit IS NOT NULL AND title IS NOT NULL
+"""
+
+BRONZE_DUPLICATE_KEYS_SQL = """
+SELECT post_id, fetched_at, sum(n) AS rows, count(*) AS versions
+FROM (SELECT *, count(*) AS n FROM bronze_snapshots GROUP BY ALL)
+GROUP BY post_id, fetched_at HAVING sum(n) >= 2
+"""
+
+POST_LIFETIME_SQL = """
+SELECT post_id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+       count(*) AS snapshots, max(score) AS peak_score,
+       (array_agg(score ORDER BY fetched_at DESC))[1] AS last_score
+FROM (SELECT post_id, fetched_at, max(score) AS score FROM bronze_snapshots GROUP BY ALL)
+GROUP BY post_id
+"""
+
+TITLE_EDIT_HISTORY_SQL = """
+SELECT post_id, CAST(count(*) AS INTEGER) AS versions,
+       arg_min(title, (first_at, title)) AS first_title,
+       arg_max(title, (last_at, title)) AS last_title
+FROM (SELECT post_id, title, min(fetched_at) AS first_at, max(fetched_at) AS last_at
+      FROM bronze_snapshots WHERE title IS NOT NULL GROUP BY ALL)
+GROUP BY post_id HAVING count(*) >= 2
+"""
+
+STALE_TITLES_SQL = """
+WITH newest AS (
+  SELECT post_id, arg_max(title, (fetched_at, title)) AS latest_title,
+         max(fetched_at) AS latest_fetched_at
+  FROM bronze_snapshots WHERE title IS NOT NULL GROUP BY post_id
+)
+SELECT s.post_id, s.title AS silver_title, n.latest_title, n.latest_fetched_at
+FROM silver_posts s JOIN newest n USING (post_id)
+WHERE s.title IS DISTINCT FROM n.latest_title
+"""
+
+COMMUNITY_DAILY_SQL = """
+SELECT day, subreddit, count(*) AS posts, sum(snaps) AS snapshots, max(score) AS max_score
+FROM (
+  SELECT CAST(fetched_at AS DATE) AS day, subreddit, post_id,
+         count(DISTINCT fetched_at) AS snaps, max(score) AS score
+  FROM bronze_snapshots WHERE subreddit IS NOT NULL GROUP BY ALL
+) GROUP BY day, subreddit
+"""
+
+RISING_POSTS_SQL = """
+WITH w AS (
+  SELECT * FROM bronze_snapshots
+  WHERE score IS NOT NULL
+    AND fetched_at >= (SELECT max(fetched_at) FROM bronze_snapshots) - INTERVAL 24 HOUR
+    AND fetched_at <= (SELECT max(fetched_at) FROM bronze_snapshots)
+), p AS (
+  SELECT post_id,
+         min(fetched_at) AS f0, max(fetched_at) AS f1,
+         (array_agg(score ORDER BY fetched_at, score))[1] AS first_score,
+         (array_agg(score ORDER BY fetched_at DESC, score DESC, subreddit DESC NULLS LAST))[1]
+           AS last_score,
+         (array_agg(subreddit ORDER BY fetched_at DESC, score DESC, subreddit DESC NULLS LAST))[1]
+           AS subreddit
+  FROM w GROUP BY post_id
+)
+SELECT post_id, subreddit, first_score, last_score,
+       CAST(last_score AS BIGINT) - first_score AS gain
+FROM p WHERE f0 < f1
+ORDER BY gain DESC, post_id LIMIT 25
+"""

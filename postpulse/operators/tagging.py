@@ -361,3 +361,55 @@ def tag_call_health(calls: DataFrame, key: str = "batch_id") -> DataFrame:
         "fallback_posts",
         F.coalesce("missing_posts", F.lit(0)).cast("bigint").alias("missing_posts"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables.
+RULE_SENTIMENT_SQL = f"SELECT post_id, {rules.sentiment_sql('title')} AS sentiment FROM silver_posts"
+
+RULE_TOPIC_SQL = f"SELECT post_id, {rules.topic_sql('title')} AS topic FROM silver_posts"
+
+RULE_TAGS_SQL = (
+    f"SELECT post_id, {rules.sentiment_sql('title')} AS sentiment, "
+    f"{rules.topic_sql('title')} AS topic_tag FROM silver_posts"
+)
+
+RULE_COVERAGE_SQL = f"""
+SELECT titles, matched, CASE WHEN titles > 0 THEN matched / titles END AS share
+FROM (SELECT count(*) AS titles, count_if({rules.any_rule_sql('title')}) AS matched FROM silver_posts)
+"""
+
+OFF_LIST_LABELS_SQL = """
+SELECT post_id, sentiment, topic_tag,
+       coalesce(sentiment NOT IN ('positive', 'neutral', 'negative'), false) AS sentiment_off,
+       coalesce(topic_tag NOT IN ('tooling', 'career', 'showcase', 'news', 'question', 'other'), false)
+         AS topic_off
+FROM silver_posts
+WHERE sentiment NOT IN ('positive', 'neutral', 'negative')
+   OR topic_tag NOT IN ('tooling', 'career', 'showcase', 'news', 'question', 'other')
+"""
+
+UNTAGGED_BACKLOG_SQL = """
+SELECT post_id, title FROM silver_posts
+WHERE sentiment IS NULL OR topic_tag IS NULL ORDER BY post_id LIMIT 200
+"""
+
+TAG_BACKLOG_SQL = f"""
+WITH pick AS ({UNTAGGED_BACKLOG_SQL})
+SELECT s.post_id, s.subreddit, s.title, s.author, s.score, s.num_comments, s.upvote_ratio, s.domain,
+       CASE WHEN p.post_id IS NOT NULL THEN {rules.sentiment_sql('s.title')} ELSE s.sentiment END
+         AS sentiment,
+       CASE WHEN p.post_id IS NOT NULL THEN {rules.topic_sql('s.title')} ELSE s.topic_tag END
+         AS topic_tag,
+       s.created_utc, s.last_seen_at
+FROM silver_posts s LEFT JOIN pick p ON s.post_id = p.post_id
+"""
+
+BACKLOG_DRAIN_SQL = """
+WITH b AS (
+  SELECT (row_number() OVER (ORDER BY post_id) - 1) // 200 + 1 AS cycle
+  FROM silver_posts WHERE sentiment IS NULL OR topic_tag IS NULL
+), c AS (SELECT CAST(cycle AS INTEGER) AS cycle, count(*) AS tagged FROM b GROUP BY 1)
+SELECT cycle, tagged,
+       ((SELECT count(*) FROM b) - sum(tagged) OVER (ORDER BY cycle))::BIGINT AS remaining
+FROM c
+"""

@@ -85,3 +85,16 @@ def gold_history_replay(bronze: DataFrame, cycle_minutes: int = CYCLE_MINUTES) -
         F.max(F.struct("_end", *measures)).alias("_m")
     )
     return final.select("bucket_start", "subreddit", *[F.col(f"_m.{m}").alias(m) for m in measures])
+
+
+# Reference SQL (DuckDB) over the input tables: one refresh's Silver.
+REFRESH_CYCLE_SQL = f"""
+WITH m AS ({merges.SILVER_UPSERT_SQL})
+SELECT post_id, subreddit, title, author, score, num_comments, upvote_ratio, domain,
+       CASE WHEN sentiment IS NULL OR topic_tag IS NULL THEN {rules.sentiment_sql('title')}
+            ELSE sentiment END AS sentiment,
+       CASE WHEN sentiment IS NULL OR topic_tag IS NULL THEN {rules.topic_sql('title')}
+            ELSE topic_tag END AS topic_tag,
+       created_utc, last_seen_at
+FROM m
+"""

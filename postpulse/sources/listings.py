@@ -272,3 +272,9 @@ def listing_union(responses: DataFrame, communities: str | list[str]) -> DataFra
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))
     )
     return repeated.select(*schemas.BRONZE_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the input tables.
+FAILED_RESPONSE_FILTER_SQL = """
+SELECT * FROM listing_responses WHERE status IS NULL OR NOT (status BETWEEN 400 AND 599)
+"""
