@@ -92,41 +92,44 @@ def replay_audit(messages: DataFrame, stored: DataFrame) -> DataFrame:
     when an earlier one has its key but no earlier one its payload.
     """
     classified = M.classify(messages)
-    accepted = classified.where(F.col("reason").isNull())
+    rejected = F.col("reason").isNotNull()
+    # Rejected messages get a key of their own, so the key windows never
+    # gather them into one group; the log is parsed once.
+    k1 = F.when(rejected, F.format_string("\u0000%d:%d", "partition", "offset")).otherwise(F.col("post_id"))
+    k2 = F.when(~rejected, F.col("fetched_at"))
     payload = F.struct(*[F.col(c) for c in schemas.BRONZE_COLUMNS])
     pos = F.struct("partition", "offset")
+    keyed = classified.select(
+        "partition",
+        rejected.alias("_rejected"),
+        k1.alias("post_id"),
+        k2.alias("fetched_at"),
+        payload.alias("_payload"),
+        pos.alias("_pos"),
+    )
     by_key = Window.partitionBy(*schemas.BRONZE_KEY)
     by_payload = Window.partitionBy(*schemas.BRONZE_KEY, "_payload")
     stored_keys = stored.select(*schemas.BRONZE_KEY).distinct().withColumn("_stored", F.lit(True))
     keyed = (
-        accepted.select(*schemas.BRONZE_KEY, payload.alias("_payload"), pos.alias("_pos"), "partition")
-        .withColumn("_kfirst", F.min("_pos").over(by_key))
+        keyed.withColumn("_kfirst", F.min("_pos").over(by_key))
         .withColumn("_pfirst", F.min("_pos").over(by_payload))
         .join(stored_keys, schemas.BRONZE_KEY, "left")
     )
     kind = (
-        F.when(F.col("_pos") != F.col("_pfirst"), F.lit("copy"))
+        F.when(F.col("_rejected"), F.lit("rejected"))
+        .when(F.col("_pos") != F.col("_pfirst"), F.lit("copy"))
         .when(F.col("_pos") != F.col("_kfirst"), F.lit("conflict"))
         .when(F.col("_stored").isNotNull(), F.lit("already_stored"))
         .otherwise(F.lit("new"))
     )
-    accepted_counts = keyed.groupBy("partition").agg(
+    return keyed.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(kind == "rejected").alias("rejected"),
         F.count_if(kind == "copy").alias("copies"),
         F.count_if(kind == "conflict").alias("conflicts"),
         F.count_if(kind == "already_stored").alias("already_stored"),
         F.count_if(kind == "new").alias("new"),
     )
-    all_counts = classified.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    out = all_counts.join(accepted_counts, "partition", "left")
-    return out.select(
-        "partition",
-        "messages",
-        "rejected",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("copies", "conflicts", "already_stored", "new")],
-    )
 
 
 def _constraint_sql(layer: str, table: str) -> str:

@@ -85,6 +85,7 @@ def with_previous(df: DataFrame, key: str, order: str, cols: list[str]) -> DataF
     data, found over one summary row per (key, hour).
     """
     hour = F.date_trunc("hour", F.col(order))
+    df = df.where(F.col(key).isNotNull())
     staged = df.withColumn("_hour", hour)
     inner = Window.partitionBy(key, "_hour").orderBy(order)
     staged = staged.select(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +72,17 @@ def stage_listings(spark: SparkSession, responses: DataFrame, target: str) -> Da
     """Parse landed responses once: kept posts go to ``target/posts``
     partitioned by fetch date, rejects to ``target/rejects``. Returns the
     stored posts."""
-    (
-        L.listing_ingest(responses)
-        .withColumn("fetch_date", F.to_date("fetched_at"))
-        .write.partitionBy("fetch_date")
-        .parquet(f"{target}/posts")
-    )
-    L.listing_rejects(responses).write.parquet(f"{target}/rejects")
+    classified = L.classify_children(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            L.kept_posts(classified)
+            .withColumn("fetch_date", F.to_date("fetched_at"))
+            .write.partitionBy("fetch_date")
+            .parquet(f"{target}/posts")
+        )
+        L.listing_rejects(responses, classified).write.parquet(f"{target}/rejects")
+    finally:
+        classified.unpersist()
     return (
         spark.read.schema(schemas.BRONZE_PARTITIONED)
         .parquet(f"{target}/posts")

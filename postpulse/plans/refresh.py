@@ -53,25 +53,29 @@ def gold_history_replay(bronze: DataFrame, cycle_minutes: int = CYCLE_MINUTES) -
     slot_us = cycle_minutes * 60 * 1_000_000
     slot = F.floor(F.unix_micros("fetched_at") / F.lit(slot_us)).cast("bigint")
     per_slot = (
-        bronze.withColumn("_slot", slot)
+        bronze.where(F.col("post_id").isNotNull())
+        .withColumn("_slot", slot)
         .groupBy("post_id", "_slot")
         .agg(F.max(F.struct("fetched_at", "subreddit", "title", "score", "num_comments")).alias("_s"))
     )
     valid = F.col("_s.subreddit").isNotNull() & F.col("_s.title").isNotNull()
-    entry = per_slot.groupBy("post_id").agg(
-        F.min(F.when(valid, F.struct("_slot", F.col("_s.subreddit").alias("sub"), F.col("_s.title").alias("title")))).alias(
-            "_e"
-        )
-    ).where(F.col("_e").isNotNull())
-    states = per_slot.join(entry, "post_id").where(F.col("_slot") >= F.col("_e._slot"))
-    next_slot = F.lead("_slot").over(Window.partitionBy("post_id").orderBy("_slot"))
+    entry_state = F.struct("_slot", F.col("_s.subreddit").alias("sub"), F.col("_s.title").alias("title"))
+    whole_post = Window.partitionBy("post_id")
+    in_order = Window.partitionBy("post_id").orderBy("_slot")
+    states = per_slot.select(
+        "post_id",
+        "_slot",
+        "_s",
+        F.min(F.when(valid, entry_state)).over(whole_post).alias("_e"),
+        F.lead("_slot").over(in_order).alias("_next"),
+    ).where(F.col("_e").isNotNull() & (F.col("_slot") >= F.col("_e._slot")))
     states = states.select(
         F.date_trunc("hour", F.col("_s.fetched_at")).alias("bucket_start"),
         F.col("_e.sub").alias("subreddit"),
         F.col("_s.score").alias("score"),
         F.col("_s.num_comments").alias("num_comments"),
         (rules.sentiment_of(F.col("_e.title")) == "positive").alias("_positive"),
-        F.coalesce(next_slot, F.lit(_NEVER)).alias("_end"),
+        F.coalesce(F.col("_next"), F.lit(_NEVER)).alias("_end"),
     )
     per_end = states.groupBy("bucket_start", "subreddit", "_end").agg(
         F.count(F.lit(1)).cast("int").alias("post_count"),

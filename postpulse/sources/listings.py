@@ -195,14 +195,30 @@ def malformed_filter(responses: DataFrame) -> DataFrame:
     )
 
 
+def kept_posts(classified: DataFrame) -> DataFrame:
+    """Posts from the output of :func:`classify_children`."""
+    return classified.where(F.col("reject_reason").isNull()).select(*_post_columns())
+
+
+def child_rejects(classified: DataFrame) -> DataFrame:
+    """Rejected children from the output of :func:`classify_children`."""
+    return classified.where(F.col("reject_reason").isNotNull()).select(
+        "subreddit",
+        "fetched_at",
+        "status",
+        "position",
+        F.when(F.col("_id_is_text"), F.col("post_id")).alias("post_id"),
+        F.col("reject_reason").alias("reason"),
+    )
+
+
 def listing_ingest(responses: DataFrame) -> DataFrame:
     """Typed post snapshots from landed responses: failed responses, bad
     bodies and children that break a rule give nothing."""
-    kids = classify_children(responses)
-    return kids.where(F.col("reject_reason").isNull()).select(*_post_columns())
+    return kept_posts(classify_children(responses))
 
 
-def listing_rejects(responses: DataFrame) -> DataFrame:
+def listing_rejects(responses: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """One row per response or child that cannot become a post, with a reason.
 
     A response is rejected as 'http_error' (status 4xx or 5xx) or 'bad_body'
@@ -233,19 +249,9 @@ def listing_rejects(responses: DataFrame) -> DataFrame:
             "reason",
         )
     )
-    bad_children = (
-        classify_children(responses)
-        .where(F.col("reject_reason").isNotNull())
-        .select(
-            "subreddit",
-            "fetched_at",
-            "status",
-            "position",
-            F.when(F.col("_id_is_text"), F.col("post_id")).alias("post_id"),
-            F.col("reject_reason").alias("reason"),
-        )
-    )
-    return bad_response.unionByName(bad_children)
+    if classified is None:
+        classified = classify_children(responses)
+    return bad_response.unionByName(child_rejects(classified))
 
 
 def split_communities(communities: str | list[str] | None) -> list[str] | None:
