@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import coerce as C
-from postpulse.functions.plan import fence
+from postpulse.functions.plan import fence, spread
 
 PERMALINK_PREFIX = "https://reddit.com"
 
@@ -90,7 +90,7 @@ def classify_children(responses: DataFrame) -> DataFrame:
     Each JSON path is extracted once into a column; the field rules then
     read those columns.
     """
-    good = failed_response_filter(responses)
+    good = spread(failed_response_filter(responses))
     parsed = _parsed(good).withColumn("_doc_kind", C.kind(F.col("_doc")))
     kids = _children(parsed.where(C.is_object(F.col("_doc"), F.col("_doc_kind"))))
     kids = kids.select(

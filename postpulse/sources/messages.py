@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import coerce as C
-from postpulse.functions.plan import fence
+from postpulse.functions.plan import fence, spread
 
 # JSON options that keep the snapshot key exact: NULL fields are written as
 # null, and times keep microseconds and a numeric UTC offset.
@@ -70,7 +70,7 @@ def classify(messages: DataFrame) -> DataFrame:
     """
     cols = schemas.BRONZE_COLUMNS
     text = F.col("value").cast("string")
-    staged = messages.select("*", F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"))
+    staged = spread(messages).select("*", F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"))
     staged = staged.select("*", F.when(F.col("_utf8"), F.try_parse_json(text)).alias("_doc"))
     staged = staged.select("*", C.kind(F.col("_doc")).alias("_doc_kind"))
     staged = C.staged_fields(staged, "_doc", cols, "_m")
