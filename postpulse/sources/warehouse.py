@@ -85,6 +85,14 @@ class Warehouse:
     def gold(self) -> DataFrame:
         return self._read_layer("gold", schemas.GOLD, self.versions()[1])
 
+    def pending(self) -> DataFrame:
+        """Newest snapshots of posts that cannot enter Silver yet (no snapshot
+        with a community and title), kept with the Silver version they go with."""
+        path = self._version_path("pending", self.versions()[0])
+        if not storage.is_complete(self.spark, path):
+            return self.spark.createDataFrame([], schemas.BRONZE)
+        return self.spark.read.schema(schemas.BRONZE).parquet(path)
+
     def bronze(self) -> DataFrame:
         """All stored snapshots: the attached table plus every appended row."""
         parts = []
@@ -163,7 +171,9 @@ class Warehouse:
                     used.append(int(name[2:]))
         return max(used) + 1
 
-    def publish(self, silver: DataFrame | None = None, gold=None) -> tuple[int, int]:
+    def publish(
+        self, silver: DataFrame | None = None, gold=None, pending: DataFrame | None = None
+    ) -> tuple[int, int]:
         """Write new Silver and/or Gold versions, then publish both with one marker.
 
         ``gold`` may be a DataFrame or a function of the freshly written
@@ -190,6 +200,12 @@ class Warehouse:
                 .partitionBy("bucket_date")
                 .parquet(self._version_path("gold", g))
             )
+        if pending is not None:
+            if silver is None:
+                raise ValueError("pending rows are published with a new Silver version")
+            pending.select(*schemas.BRONZE_COLUMNS).write.mode("errorifexists").parquet(
+                self._version_path("pending", s)
+            )
         storage.make_dirs(self.spark, f"{self._commits}/c={n}.s={s}.g={g}")
         return s, g
 

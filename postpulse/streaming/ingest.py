@@ -117,19 +117,51 @@ class BronzeIngest:
         """Merge Silver from the stored rows of the batch's keys, newer only,
         rule-tag untagged posts, upsert Gold, and publish both together.
 
-        The stored rows (not just the newly appended ones) feed the merge, so
-        a retry after a failure between the Bronze and Silver writes still
-        merges them.
+        The stored rows of the batch's keys (not just the newly appended
+        ones) feed the merge, so a retry after a failure between the Bronze
+        and Silver writes still merges them; the batch's accepted rows join
+        them, so a post whose stored copy lacks a title can still enter
+        Silver from an accepted message.
         """
-        wh = self.warehouse
         keys = firsts.select(*schemas.BRONZE_KEY)
-        stored = wh.bronze_for_dates(dates).join(keys, schemas.BRONZE_KEY, "left_semi")
-        latest = snapshots.latest_snapshot(stored)
-        with wh.single_writer():
-            gold_before = wh.gold()
-            merged = merges.silver_upsert(wh.silver(), latest, only_newer=True)
-            tagged = tagging.tag_backlog(merged, limit=None)
-            wh.publish(silver=tagged, gold=lambda fresh: refresh.refresh_gold(gold_before, fresh))
+        stored = self.warehouse.bronze_for_dates(dates).join(keys, schemas.BRONZE_KEY, "left_semi")
+        rows = stored.unionByName(firsts.select(*schemas.BRONZE_COLUMNS))
+        merge_and_publish(self.warehouse, rows, firsts.select("post_id").distinct())
+
+
+def merge_and_publish(warehouse: Warehouse, rows: DataFrame, touched: DataFrame | None) -> None:
+    """Merge stored snapshot rows into Silver, rule-tag, upsert Gold, and
+    publish Silver, Gold and the pending rows together.
+
+    ``rows`` are stored snapshots of the posts being merged; ``touched``
+    holds their post ids (None means every post: a full catch-up).
+    """
+    with warehouse.single_writer():
+        gold_before = warehouse.gold()
+        pending = warehouse.pending()
+        if touched is None:
+            carried, kept = pending, pending.limit(0)
+        else:
+            carried = pending.join(touched, "post_id", "left_semi")
+            kept = pending.join(touched, "post_id", "left_anti")
+        latest = snapshots.latest_with_titled(rows.unionByName(carried))
+        merged, still_pending = merges.silver_merge_pending(warehouse.silver(), latest)
+        tagged = tagging.tag_backlog(merged, limit=None)
+        warehouse.publish(
+            silver=tagged,
+            gold=lambda fresh: refresh.refresh_gold(gold_before, fresh),
+            pending=kept.unionByName(still_pending),
+        )
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Merge all of Bronze into Silver (newer snapshots only), tag, upsert Gold.
+
+    Each micro-batch merges only the posts it touches, which keeps Silver
+    equal to the newest stored snapshot of every post only if that held
+    before the stream started; this establishes it.
+    """
+    merge_and_publish(warehouse, warehouse.bronze(), None)
 
 
 def bronze_ingest_stream(
@@ -142,7 +174,10 @@ def bronze_ingest_stream(
     interval: str | None = None,
 ):
     """Stream messages into Bronze (and, with ``refresh_layers``, keep Silver
-    and Gold current after each micro-batch)."""
+    and Gold current after each micro-batch, starting from a catch-up merge
+    of what Bronze already holds)."""
+    if refresh_layers:
+        catch_up(warehouse)
     writer = source.writeStream.foreachBatch(BronzeIngest(warehouse, quarantine, refresh_layers))
     return _run(writer, checkpoint, available_now, interval)
 

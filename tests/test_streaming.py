@@ -125,3 +125,25 @@ def test_snapshot_dedup_stream_restarts_without_double_counting(spark, sf001):
     assert sorted(got.select(*ingest.DEDUP_COLUMNS).collect()) == want
     rate = ingest.snapshot_rate(got)
     assert rate.agg(F.sum("snapshots")).first()[0] == len(want)
+
+
+def test_stream_refresh_matches_newest_snapshots(spark, sf001):
+    """Brute force: each post's newest snapshot over stored Bronze plus the
+    accepted stream, where newer than its Silver row."""
+    from postpulse.operators import snapshots
+    from postpulse.plans import jobs
+
+    got = {r.post_id: tuple(r)[1:] for r in jobs.stream_refresh(spark, sf001).collect()}
+    bronze = T.bronze(spark, sf001)
+    firsts = M.first_arrivals(M.decode(T.messages(spark, sf001))).select(*schemas.BRONZE_COLUMNS)
+    appended = firsts.join(bronze.select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti")
+    latest = {r.post_id: r for r in snapshots.latest_snapshot(bronze.unionByName(appended)).collect()}
+    silver = {r.post_id: r for r in T.silver(spark, sf001).collect()}
+    expected = {}
+    for pid in set(silver) | {r.post_id for r in firsts.select("post_id").distinct().collect()}:
+        s, b = silver.get(pid), latest.get(pid)
+        if s is not None and (b is None or b.fetched_at <= s.last_seen_at):
+            expected[pid] = (s.score, s.num_comments, s.upvote_ratio, s.last_seen_at)
+        else:
+            expected[pid] = (b.score, b.num_comments, b.upvote_ratio, b.fetched_at)
+    assert got == expected
