@@ -70,7 +70,8 @@ def classify(messages: DataFrame) -> DataFrame:
     """
     cols = schemas.BRONZE_COLUMNS
     text = F.col("value").cast("string")
-    staged = spread(messages).select("*", F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"))
+    # A missing value is not invalid UTF-8: it is an empty message (not_json).
+    staged = spread(messages).select("*", F.coalesce(F.is_valid_utf8(text), F.lit(True)).alias("_utf8"))
     staged = staged.select("*", F.when(F.col("_utf8"), F.try_parse_json(text)).alias("_doc"))
     staged = staged.select("*", C.kind(F.col("_doc")).alias("_doc_kind"))
     staged = C.staged_fields(staged, "_doc", cols, "_m")
