@@ -10,6 +10,7 @@ warehouse is reported on as of its last refresh.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -29,6 +30,9 @@ from postpulse.sources.warehouse import Warehouse
 from postpulse.streaming import ingest
 
 
+log = logging.getLogger("postpulse")
+
+
 def _newest(df: DataFrame, column: str):
     """The greatest value of a time column (one-row aggregate)."""
     return df.agg(F.max(column)).first()[0]
@@ -128,7 +132,10 @@ def listing_publish(
     M.publish(M.encode(posts).select("key", "value"), target or f"{work}/topic", sink=sink)
     counts = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("queued"))
     counts.write.parquet(f"{work}/fetch_counts")
-    return spark.read.parquet(f"{work}/fetch_counts")
+    counts = spark.read.parquet(f"{work}/fetch_counts")
+    for row in counts.orderBy("subreddit").collect():
+        log.info("fetched and queued %d posts from %s", row.queued, row.subreddit)
+    return counts
 
 
 # -- messages ---------------------------------------------------------------
@@ -143,6 +150,7 @@ def message_publish(spark: SparkSession, folder: str, sink: str = "parquet", tar
         target or fresh_dir(spark, "message_publish"),
         sink=sink,
     )
+    log.info("queued %d messages", queued)
     return spark.createDataFrame([(queued,)], "queued bigint")
 
 
@@ -522,6 +530,7 @@ def tag_writeback(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_on(spark, folder, "tag_writeback")
     calls = T.tag_calls(spark, folder)
     wh.publish(silver=tagging.tag_writeback(wh.silver(), calls))
+    log.info("applied %d tag results", tagging.tag_with_fallback(calls).count())
     return wh.silver()
 
 
@@ -529,7 +538,10 @@ def tag_backlog(spark: SparkSession, folder: str, limit: int | None = 200) -> Da
     """Rule-tag up to ``limit`` backlog posts, written as a new Silver version."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "tag_backlog")
-    wh.publish(silver=tagging.tag_backlog(wh.silver(), limit))
+    silver = wh.silver()
+    chosen = tagging.untagged_backlog(silver, limit).count()
+    wh.publish(silver=tagging.tag_backlog(silver, limit))
+    log.info("tagged %d posts by the keyword rules", chosen)
     return wh.silver()
 
 

@@ -83,20 +83,43 @@ _FIELDS = (
 
 
 def classify_children(responses: DataFrame) -> DataFrame:
-    """Every child of every usable response with its normalised fields and
-    the reason it cannot become a post (``reject_reason``, as the ingest
-    sees it) or is skipped as malformed (``skip_reason``).
+    """Every landed response, parsed once: one row per child of a usable
+    response, with its normalised fields and the reason it cannot become a
+    post (``reject_reason``, as the ingest sees it) or is skipped as
+    malformed (``skip_reason``); and one row without a position for each
+    response that has no children, with ``response_reason`` 'http_error' or
+    'bad_body' when it is rejected as a whole.
 
     Each JSON path is extracted once into a column; the field rules then
     read those columns.
     """
-    good = spread(failed_response_filter(responses))
-    parsed = _parsed(good).withColumn("_doc_kind", C.kind(F.col("_doc")))
-    kids = _children(parsed.where(C.is_object(F.col("_doc"), F.col("_doc_kind"))))
+    http_error = F.coalesce(is_http_error(), F.lit(False))
+    parsed = (
+        spread(responses)
+        .select("*", http_error.alias("_http_error"))
+        .select("*", F.when(~F.col("_http_error"), F.try_parse_json("body")).alias("_doc"))
+        .select("*", C.kind(F.col("_doc")).alias("_doc_kind"))
+    )
+    doc = F.col("_doc")
+    data = C.field(doc, "data")
+    children = C.field(data, "children")
+    unreachable = (data.isNotNull() & ~C.is_object(data)) | (children.isNotNull() & ~C.is_array(children))
+    response_reason = F.when(F.col("_http_error"), F.lit("http_error")).when(
+        ~C.is_object(doc, F.col("_doc_kind")) | unreachable, F.lit("bad_body")
+    )
+    parsed = parsed.select("*", response_reason.alias("response_reason"))
+    kids_array = F.when(
+        F.col("response_reason").isNull(), F.try_variant_get(doc, "$.data.children", "array<variant>")
+    )
+    kids = parsed.select(
+        "subreddit", "fetched_at", "status", "response_reason",
+        F.posexplode_outer(kids_array).alias("position", "_child"),
+    )
     kids = kids.select(
         "subreddit",
         "fetched_at",
         "status",
+        "response_reason",
         F.col("position").cast("int").alias("position"),
         "_child",
         C.kind(F.col("_child")).alias("_child_kind"),
@@ -150,6 +173,7 @@ def classify_children(responses: DataFrame) -> DataFrame:
         "subreddit",
         "fetched_at",
         "status",
+        "response_reason",
         "position",
         C.is_object(F.col("_child"), F.col("_child_kind")).alias("_child_obj"),
         C.is_object(F.col("_data"), F.col("_data_kind")).alias("_data_obj"),
@@ -176,6 +200,10 @@ def classify_children(responses: DataFrame) -> DataFrame:
     return fence(staged.withColumn("reject_reason", reason).withColumn("skip_reason", skip))
 
 
+def _children_of_good(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("response_reason").isNull() & F.col("position").isNotNull())
+
+
 def _post_columns() -> list[Column]:
     return [F.col(c) for c in schemas.BRONZE_COLUMNS]
 
@@ -183,13 +211,13 @@ def _post_columns() -> list[Column]:
 def post_normalize(responses: DataFrame) -> DataFrame:
     """Field rules applied to each child whose ``data`` object has an ``id``
     key and passes the coercions; a null title stays NULL here."""
-    kids = classify_children(responses)
+    kids = _children_of_good(classify_children(responses))
     return kids.where(F.col("_child_obj") & F.col("skip_reason").isNull()).select(*_post_columns())
 
 
 def malformed_filter(responses: DataFrame) -> DataFrame:
     """Object children skipped as malformed, with 'no_id' or 'bad_field'."""
-    kids = classify_children(responses)
+    kids = _children_of_good(classify_children(responses))
     return kids.where(F.col("_child_obj") & F.col("skip_reason").isNotNull()).select(
         "subreddit", "fetched_at", "position", F.col("skip_reason").alias("reason")
     )
@@ -197,12 +225,12 @@ def malformed_filter(responses: DataFrame) -> DataFrame:
 
 def kept_posts(classified: DataFrame) -> DataFrame:
     """Posts from the output of :func:`classify_children`."""
-    return classified.where(F.col("reject_reason").isNull()).select(*_post_columns())
+    return _children_of_good(classified).where(F.col("reject_reason").isNull()).select(*_post_columns())
 
 
 def child_rejects(classified: DataFrame) -> DataFrame:
     """Rejected children from the output of :func:`classify_children`."""
-    return classified.where(F.col("reject_reason").isNotNull()).select(
+    return _children_of_good(classified).where(F.col("reject_reason").isNotNull()).select(
         "subreddit",
         "fetched_at",
         "status",
@@ -212,6 +240,18 @@ def child_rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def response_rejects(classified: DataFrame) -> DataFrame:
+    """Rejected responses from the output of :func:`classify_children`."""
+    return classified.where(F.col("response_reason").isNotNull()).select(
+        "subreddit",
+        "fetched_at",
+        "status",
+        F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("string").alias("post_id"),
+        F.col("response_reason").alias("reason"),
+    )
+
+
 def listing_ingest(responses: DataFrame) -> DataFrame:
     """Typed post snapshots from landed responses: failed responses, bad
     bodies and children that break a rule give nothing."""
@@ -227,31 +267,9 @@ def listing_rejects(responses: DataFrame, classified: DataFrame | None = None) -
     gives nothing. Children are rejected as 'bad_child', 'no_id' or
     'bad_field'.
     """
-    doc = F.col("_doc")
-    data = C.field(doc, "data")
-    kids = C.field(data, "children")
-    unreachable = (data.isNotNull() & ~C.is_object(data)) | (kids.isNotNull() & ~C.is_array(kids))
-    bad_response = (
-        _parsed(responses)
-        .withColumn(
-            "reason",
-            F.when(is_http_error(), F.lit("http_error")).when(
-                ~C.is_object(doc) | unreachable, F.lit("bad_body")
-            ),
-        )
-        .where(F.col("reason").isNotNull())
-        .select(
-            "subreddit",
-            "fetched_at",
-            "status",
-            F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("string").alias("post_id"),
-            "reason",
-        )
-    )
     if classified is None:
         classified = classify_children(responses)
-    return bad_response.unionByName(child_rejects(classified))
+    return response_rejects(classified).unionByName(child_rejects(classified))
 
 
 def split_communities(communities: str | list[str] | None) -> list[str] | None:
