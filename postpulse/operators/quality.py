@@ -90,47 +90,53 @@ def replay_audit(messages: DataFrame, stored: DataFrame) -> DataFrame:
     "Earlier" is over the whole log. A message is a copy when an earlier
     accepted message has its key and the same parsed payload, a conflict
     when an earlier one has its key but no earlier one its payload.
+
+    Only counts per partition are needed, so nothing is joined back to the
+    messages: per partition, copies are the accepted messages minus the
+    first arrivals of each (key, payload), conflicts are those first
+    arrivals minus the first arrivals of each key, and the key firsts split
+    into stored and new. Every step is an aggregation combined map-side, so
+    a key re-published any number of times never gathers in one task.
     """
     classified = M.classify(messages)
-    rejected = F.col("reason").isNotNull()
-    # Rejected messages get a key of their own, so the key windows never
-    # gather them into one group; the log is parsed once.
-    k1 = F.when(rejected, F.format_string("\u0000%d:%d", "partition", "offset")).otherwise(F.col("post_id"))
-    k2 = F.when(~rejected, F.col("fetched_at"))
     payload = F.struct(*[F.col(c) for c in schemas.BRONZE_COLUMNS])
-    pos = F.struct("partition", "offset")
-    keyed = classified.select(
-        "partition",
-        rejected.alias("_rejected"),
-        k1.alias("post_id"),
-        k2.alias("fetched_at"),
-        payload.alias("_payload"),
-        pos.alias("_pos"),
+    per_partition = classified.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    by_key = Window.partitionBy(*schemas.BRONZE_KEY)
-    by_payload = Window.partitionBy(*schemas.BRONZE_KEY, "_payload")
+    accepted = classified.where(F.col("reason").isNull())
+    payload_firsts = accepted.groupBy(*schemas.BRONZE_KEY, payload.alias("_payload")).agg(
+        F.min(F.struct("partition", "offset")).alias("_first")
+    )
+    key_firsts = payload_firsts.groupBy(*schemas.BRONZE_KEY).agg(F.min("_first").alias("_first"))
     stored_keys = stored.select(*schemas.BRONZE_KEY).distinct().withColumn("_stored", F.lit(True))
-    keyed = (
-        keyed.withColumn("_kfirst", F.min("_pos").over(by_key))
-        .withColumn("_pfirst", F.min("_pos").over(by_payload))
-        .join(stored_keys, schemas.BRONZE_KEY, "left")
+    key_counts = (
+        key_firsts.join(stored_keys, schemas.BRONZE_KEY, "left")
+        .groupBy(F.col("_first.partition").alias("partition"))
+        .agg(
+            F.count(F.lit(1)).alias("_key_firsts"),
+            F.count_if(F.col("_stored").isNotNull()).alias("already_stored"),
+        )
     )
-    kind = (
-        F.when(F.col("_rejected"), F.lit("rejected"))
-        .when(F.col("_pos") != F.col("_pfirst"), F.lit("copy"))
-        .when(F.col("_pos") != F.col("_kfirst"), F.lit("conflict"))
-        .when(F.col("_stored").isNotNull(), F.lit("already_stored"))
-        .otherwise(F.lit("new"))
+    payload_counts = payload_firsts.groupBy(F.col("_first.partition").alias("partition")).agg(
+        F.count(F.lit(1)).alias("_payload_firsts")
     )
-    return keyed.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(kind == "rejected").alias("rejected"),
-        F.count_if(kind == "copy").alias("copies"),
-        F.count_if(kind == "conflict").alias("conflicts"),
-        F.count_if(kind == "already_stored").alias("already_stored"),
-        F.count_if(kind == "new").alias("new"),
+    accepted_counts = accepted.groupBy("partition").agg(F.count(F.lit(1)).alias("_accepted"))
+    joined = (
+        per_partition.join(accepted_counts, "partition", "left")
+        .join(payload_counts, "partition", "left")
+        .join(key_counts, "partition", "left")
+        .na.fill(0, ["_accepted", "_payload_firsts", "_key_firsts", "already_stored"])
+    )
+    return joined.select(
+        "partition",
+        "messages",
+        "rejected",
+        (F.col("_accepted") - F.col("_payload_firsts")).alias("copies"),
+        (F.col("_payload_firsts") - F.col("_key_firsts")).alias("conflicts"),
+        F.col("already_stored").cast("bigint").alias("already_stored"),
+        (F.col("_key_firsts") - F.col("already_stored")).alias("new"),
     )
-
 
 def _constraint_sql(layer: str, table: str) -> str:
     required, key = LAYER_RULES[layer]

@@ -123,21 +123,17 @@ def drain_plan(silver: DataFrame, limit: int = 200) -> DataFrame:
     return ranked.select("post_id", (F.floor(F.col("_rank") / limit) + 1).cast("int").alias("cycle"))
 
 
-def drain_report(plan: DataFrame) -> DataFrame:
-    """Per cycle: posts tagged and backlog posts left after it."""
+def drain_report(plan: DataFrame, limit: int = 200) -> DataFrame:
+    """Per cycle: posts tagged and backlog posts left after it.
+
+    Every cycle but the last tags exactly ``limit`` posts, so the backlog
+    left after cycle i is the total minus i * limit (never below zero); the
+    total is a one-row aggregate joined by broadcast.
+    """
     per_cycle = plan.groupBy("cycle").agg(F.count(F.lit(1)).alias("tagged"))
     total = plan.agg(F.count(F.lit(1)).alias("_total"))
-    from pyspark.sql import Window
-
-    upto = Window.orderBy("cycle").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        per_cycle.crossJoin(F.broadcast(total))
-        .select(
-            "cycle",
-            "tagged",
-            (F.col("_total") - F.sum("tagged").over(upto)).alias("remaining"),
-        )
-    )
+    left = F.greatest(F.col("_total") - F.col("cycle").cast("bigint") * int(limit), F.lit(0))
+    return per_cycle.crossJoin(F.broadcast(total)).select("cycle", "tagged", left.cast("bigint").alias("remaining"))
 
 
 # -- requests and model calls -------------------------------------------

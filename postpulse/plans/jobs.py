@@ -38,6 +38,12 @@ def _newest(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
+def _fetch_dates(rows: DataFrame) -> list:
+    """Distinct UTC fetch dates of a load: a short list that prunes the
+    Bronze partitions an admission check must read."""
+    return [r[0] for r in rows.select(F.to_date("fetched_at")).distinct().collect()]
+
+
 def _attached(folder: str) -> dict[str, str]:
     return {
         "bronze": T.table_path(folder, T.BRONZE),
@@ -174,8 +180,12 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """Batch load of the message log into Bronze; returns the whole Bronze."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "bronze_append")
-    decoded = M.decode(T.messages(spark, folder))
-    wh.append_bronze(M.new_snapshots(decoded, wh.bronze()).select(*schemas.BRONZE_COLUMNS))
+    firsts = M.first_arrivals(M.decode(T.messages(spark, folder))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = wh.bronze_for_dates(_fetch_dates(firsts)).select(*schemas.BRONZE_KEY)
+        wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti").select(*schemas.BRONZE_COLUMNS))
+    finally:
+        firsts.unpersist()
     return wh.bronze()
 
 
@@ -185,7 +195,8 @@ def bronze_backfill(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_on(spark, folder, "bronze_backfill")
     posts = stage_listings(spark, T.listings(spark, folder), f"{wh.root}/staging")
     firsts = snapshots.bronze_dedup(posts)
-    wh.append_bronze(firsts.join(wh.bronze().select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti"))
+    stored = wh.bronze_for_dates(_fetch_dates(posts)).select(*schemas.BRONZE_KEY)
+    wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti"))
     return wh._appended_bronze()
 
 
@@ -550,8 +561,8 @@ def backlog_drain(spark: SparkSession, folder: str, limit: int = 200) -> DataFra
 
     The cycle that tags each backlog post is known up front (see
     :func:`tagging.drain_plan`), so the cycles run as one job: the rows each
-    cycle changes are written as one partition per cycle, next to the final
-    Silver, instead of rewriting Silver once per cycle.
+    cycle changes are written once with their cycle number, next to the
+    final Silver, instead of rewriting Silver once per cycle.
     """
     use_utc(spark)
     wh = warehouse_on(spark, folder, "backlog_drain")
@@ -560,9 +571,9 @@ def backlog_drain(spark: SparkSession, folder: str, limit: int = 200) -> DataFra
     plan.write.parquet(f"{wh.root}/_drain_plan")
     plan = spark.read.parquet(f"{wh.root}/_drain_plan")
     changed = tagging.tag_backlog(silver, limit=None).join(plan, "post_id")
-    changed.write.partitionBy("cycle").parquet(f"{wh.root}/_drain_cycles")
+    changed.sortWithinPartitions("cycle").write.parquet(f"{wh.root}/_drain_cycles")
     wh.publish(silver=tagging.tag_backlog(silver, limit=None))
-    return tagging.drain_report(plan)
+    return tagging.drain_report(plan, limit)
 
 
 def model_tag_backlog(

@@ -182,9 +182,10 @@ def publish(
     ``sink='kafka'`` writes to a broker (``target`` is the bootstrap
     servers) with all-replica acknowledgement, idempotence, Snappy and a
     50 ms linger; the broker's key partitioner keeps equal keys together.
-    Any other sink writes an offline topic folder at ``target``: messages
-    are hash-partitioned by key into ``partitions`` partition folders, so
-    every message with one key lies in one partition.
+    Any other sink writes an offline topic folder at ``target``: a message's
+    partition is a hash of its key modulo ``partitions``, written as one
+    folder per partition, so every message with one key lies in one
+    partition however many tasks write.
     """
     obs = Observation("published")
     counted = messages.observe(obs, F.count(F.lit(1)).alias("queued"))
@@ -206,7 +207,6 @@ def publish(
         part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
         (
             counted.select("key", "value", F.lit(topic).alias("topic"), part.alias("partition"))
-            .repartition(partitions, "partition")
             .write.mode("append")
             .partitionBy("partition")
             .format(sink)

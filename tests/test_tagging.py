@@ -89,7 +89,7 @@ def test_backlog_cap_and_drain(spark):
     capped = tagging.tag_backlog(s, limit=4)
     still = [r.post_id for r in tagging.untagged_backlog(capped, None).collect()]
     assert still == backlog[4:]
-    report = tagging.drain_report(tagging.drain_plan(s, 4)).orderBy("cycle").collect()
+    report = tagging.drain_report(tagging.drain_plan(s, 4), 4).orderBy("cycle").collect()
     assert [(r.cycle, r.tagged, r.remaining) for r in report] == [
         (i + 1, min(4, len(backlog) - 4 * i), max(0, len(backlog) - 4 * (i + 1)))
         for i in range((len(backlog) + 3) // 4)
