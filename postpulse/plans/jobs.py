@@ -131,10 +131,9 @@ def listing_publish(
     if communities is None:
         communities = _all_communities(responses)
     work = fresh_dir(spark, "listing_publish")
-    names = L.split_communities(communities)
-    wanted = responses.where(F.col("subreddit").isin(*names)) if names else responses.limit(0)
-    staged = stage_listings(spark, wanted, work)
-    posts = L.listing_union(wanted, communities) if names and len(set(names)) != len(names) else staged
+    names = L.split_communities(communities) or []
+    staged = stage_listings(spark, L.select_communities(responses, names), work)
+    posts = L.repeat_by_selection(staged, names)
     M.publish(M.encode(posts).select("key", "value"), target or f"{work}/topic", sink=sink)
     counts = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("queued"))
     counts.write.parquet(f"{work}/fetch_counts")

@@ -281,24 +281,35 @@ def split_communities(communities: str | list[str] | None) -> list[str] | None:
     return communities.split(",")
 
 
-def listing_union(responses: DataFrame, communities: str | list[str]) -> DataFrame:
-    """Posts of the configured communities, concatenated with duplicates kept.
+def _selection(spark, names: list[str]) -> DataFrame:
+    """Each listed community with how often it is listed."""
+    listed = spark.createDataFrame([(n,) for n in names], "subreddit string")
+    return listed.groupBy("subreddit").agg(F.count(F.lit(1)).alias("_times"))
 
-    A name listed twice contributes its posts twice; names match exactly.
-    """
-    names = split_communities(communities)
+
+def select_communities(responses: DataFrame, names: list[str]) -> DataFrame:
+    """Landed responses of the listed communities (exact names)."""
+    if not names:
+        return responses.limit(0)
+    return responses.join(F.broadcast(_selection(responses.sparkSession, names)), "subreddit", "left_semi")
+
+
+def repeat_by_selection(posts: DataFrame, names: list[str]) -> DataFrame:
+    """Each post once per time its community is listed; unlisted communities drop."""
     if not names:
-        return listing_ingest(responses.limit(0))
-    wanted = responses.sparkSession.createDataFrame([(n,) for n in names], "subreddit string")
-    posts = listing_ingest(responses.join(F.broadcast(wanted.distinct()), "subreddit", "left_semi"))
-    times = wanted.groupBy("subreddit").agg(F.count(F.lit(1)).alias("_times"))
-    repeated = posts.join(F.broadcast(times), "subreddit").withColumn(
+        return posts.limit(0)
+    times = F.broadcast(_selection(posts.sparkSession, names))
+    repeated = posts.join(times, "subreddit").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))
     )
     return repeated.select(*schemas.BRONZE_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the input tables.
-FAILED_RESPONSE_FILTER_SQL = """
-SELECT * FROM listing_responses WHERE status IS NULL OR NOT (status BETWEEN 400 AND 599)
-"""
+def listing_union(responses: DataFrame, communities: str | list[str]) -> DataFrame:
+    """Posts of the configured communities, concatenated with duplicates kept.
+
+    A name listed twice contributes its posts twice; names match exactly.
+    The selection is a parameter list, so it is broadcast.
+    """
+    names = split_communities(communities) or []
+    return repeat_by_selection(listing_ingest(select_communities(responses, names)), names)
