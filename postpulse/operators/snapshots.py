@@ -242,6 +242,30 @@ def rising_posts(bronze: DataFrame, as_of, hours_back: int = 24, top: int = 25)
     )
 
 
+def capture_delay(bronze: DataFrame) -> DataFrame:
+    """Per community: how soon after creation posts are first captured.
+
+    A post's first capture is its earliest stored snapshot (ties resolve to
+    the smallest community, then creation time, NULLs lowest); its delay is
+    that fetch time minus its creation time, in seconds (negative when the
+    clocks disagree). Posts whose first snapshot lacks a community or a
+    creation time are left out. Per community: posts, exact median and mean
+    delay.
+    """
+    first = bronze.groupBy("post_id").agg(
+        F.min(F.struct("fetched_at", "subreddit", "created_utc")).alias("_f")
+    )
+    delay = (F.unix_micros(F.col("_f.fetched_at")) - F.unix_micros(F.col("_f.created_utc"))) / 1_000_000
+    captured = first.where(F.col("_f.subreddit").isNotNull() & F.col("_f.created_utc").isNotNull()).select(
+        F.col("_f.subreddit").alias("subreddit"), delay.alias("delay")
+    )
+    return captured.groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.median("delay").cast("double").alias("median_delay_seconds"),
+        F.avg("delay").alias("avg_delay_seconds"),
+    )
+
+
 # Reference SQL (DuckDB) over the input tables. Where the semantics allow any
 # of several tied rows, the SQL names the row these operators pick: the one
 # that sorts last field by field, NULLs lowest.
@@ -329,3 +353,17 @@ SELECT post_id, subreddit, first_score, last_score,
 FROM p WHERE f0 < f1
 ORDER BY gain DESC, post_id LIMIT 25
 """
+
+CAPTURE_DELAY_SQL = """
+WITH f AS (
+  SELECT post_id, subreddit, created_utc, fetched_at, row_number() OVER (
+    PARTITION BY post_id ORDER BY fetched_at, subreddit NULLS FIRST, created_utc NULLS FIRST) AS rn
+  FROM bronze_snapshots
+), d AS (
+  SELECT subreddit, (epoch_us(fetched_at) - epoch_us(created_utc)) / 1000000.0 AS delay
+  FROM f WHERE rn = 1 AND subreddit IS NOT NULL AND created_utc IS NOT NULL
+)
+SELECT subreddit, count(*) AS posts, quantile_cont(delay, 0.5)::DOUBLE AS median_delay_seconds,
+       avg(delay)::DOUBLE AS avg_delay_seconds
+FROM d GROUP BY subreddit
+"""

@@ -74,6 +74,10 @@ def malformed_filter(spark: SparkSession, folder: str) -> DataFrame:
     return L.malformed_filter(T.listings(use_utc(spark), folder))
 
 
+def poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    return L.poll_health(T.listings(use_utc(spark), folder))
+
+
 def listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_rejects(T.listings(use_utc(spark), folder))
 
@@ -337,6 +341,10 @@ def stale_titles(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.stale_titles(T.silver(spark, folder), T.bronze(spark, folder))
 
 
+def capture_delay(spark: SparkSession, folder: str) -> DataFrame:
+    return snapshots.capture_delay(T.bronze(use_utc(spark), folder))
+
+
 def community_daily(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.community_daily(T.bronze(use_utc(spark), folder))
 

@@ -313,3 +313,35 @@ def listing_union(responses: DataFrame, communities: str | list[str]) -> DataFra
     """
     names = split_communities(communities) or []
     return repeat_by_selection(listing_ingest(select_communities(responses, names)), names)
+
+
+def poll_health(responses: DataFrame) -> DataFrame:
+    """Per UTC day and community: landed polls, HTTP errors, bad bodies,
+    idle polls (a usable body without children), children seen and posts
+    kept. A response landed twice counts twice, as its posts do in the ingest.
+
+    One pass over the classified children: a response with children has
+    exactly one child at position 0, and one without children has a single
+    row without a position.
+    """
+    pos = F.col("position")
+    return (
+        classify_children(responses)
+        .withColumn("day", F.to_date("fetched_at"))
+        .groupBy("day", "subreddit")
+        .agg(
+            F.count_if((pos == 0) | pos.isNull()).alias("polls"),
+            F.count_if(F.col("response_reason") == "http_error").alias("http_errors"),
+            F.count_if(F.col("response_reason") == "bad_body").alias("bad_bodies"),
+            F.count_if(pos.isNull() & F.col("response_reason").isNull()).alias("idle_polls"),
+            F.count(pos).alias("children"),
+            F.count_if(pos.isNotNull() & F.col("reject_reason").isNull()).alias("posts"),
+        )
+    )
+
+
+
+# Reference SQL (DuckDB) over the input tables.
+FAILED_RESPONSE_FILTER_SQL = """
+SELECT * FROM listing_responses WHERE status IS NULL OR NOT (status BETWEEN 400 AND 599)
+"""
