@@ -147,3 +147,14 @@ def test_stream_refresh_matches_newest_snapshots(spark, sf001):
         else:
             expected[pid] = (b.score, b.num_comments, b.upvote_ratio, b.fetched_at)
     assert got == expected
+
+
+def test_mirror_stream_holds_every_message_once_across_restarts(spark, sf001):
+    log = LogFolder(spark, sf001, 3).land(1)
+    work = fresh_dir(spark, "mirror")
+    for parts in (1, 2, 3, 3):
+        log.land(parts)
+        ingest.mirror_stream(ingest.message_source(spark, log.path), f"{work}/topic", f"{work}/ck")
+    out = spark.read.schema(schemas.MESSAGE).parquet(f"{work}/topic")
+    keys = [(r.partition, r.offset) for r in out.select("partition", "offset").collect()]
+    assert len(keys) == len(set(keys)) == T.messages(spark, sf001).count()
