@@ -59,26 +59,32 @@ def warehouse_on(spark: SparkSession, folder: str, label: str) -> Warehouse:
 
 # -- listings ---------------------------------------------------------------
 def listing_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per child of every parseable listing body, with its position, kind and text id, before any field rule."""
     return L.listing_scan(T.listings(use_utc(spark), folder))
 
 
 def failed_response_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed responses that are not HTTP errors, unchanged, so one failing community does not stop the others."""
     return L.failed_response_filter(T.listings(use_utc(spark), folder))
 
 
 def post_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing children with an id, after the field rules and coercions; a null title stays NULL here."""
     return L.post_normalize(T.listings(use_utc(spark), folder))
 
 
 def malformed_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Object children skipped as malformed ('no_id' or 'bad_field'), so their siblings survive."""
     return L.malformed_filter(T.listings(use_utc(spark), folder))
 
 
 def poll_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and community: polls landed, HTTP errors, bad bodies, idle polls, children seen and posts kept."""
     return L.poll_health(T.listings(use_utc(spark), folder))
 
 
 def listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine rows for responses and children that cannot become posts, each with one reason."""
     return L.listing_rejects(T.listings(use_utc(spark), folder))
 
 
@@ -105,6 +111,7 @@ def stage_listings(spark: SparkSession, responses: DataFrame, target: str) -> Da
 
 
 def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed post snapshots from landed listings, staged partitioned by fetch date with rejects quarantined."""
     use_utc(spark)
     return stage_listings(spark, T.listings(spark, folder), fresh_dir(spark, "listing_ingest"))
 
@@ -115,6 +122,7 @@ def _all_communities(responses: DataFrame) -> str:
 
 
 def listing_union(spark: SparkSession, folder: str, communities: str | None = None) -> DataFrame:
+    """Posts of a comma-separated community list (default: every community present), duplicates kept."""
     responses = T.listings(use_utc(spark), folder)
     if communities is None:
         communities = _all_communities(responses)
@@ -149,10 +157,12 @@ def listing_publish(
 
 # -- messages ---------------------------------------------------------------
 def message_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Bronze row as a keyed message: UTF-8 post id key, full post record as UTF-8 JSON value."""
     return M.encode(T.bronze(use_utc(spark), folder))
 
 
 def message_publish(spark: SparkSession, folder: str, sink: str = "parquet", target: str | None = None) -> DataFrame:
+    """Publish every Bronze row as a message (offline topic folder by default); returns the count queued."""
     use_utc(spark)
     queued = M.publish(
         M.encode(T.bronze(spark, folder)).select("key", "value"),
@@ -164,14 +174,17 @@ def message_publish(spark: SparkSession, folder: str, sink: str = "parquet", tar
 
 
 def message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted messages of the log as typed snapshots with their partition and offset."""
     return M.decode(T.messages(use_utc(spark), folder))
 
 
 def message_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that cannot become snapshots, with the first failing reason."""
     return M.rejects(T.messages(use_utc(spark), folder))
 
 
 def new_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """First arrivals of accepted snapshot keys not yet stored in Bronze, with their position in the log."""
     use_utc(spark)
     decoded = M.decode(T.messages(spark, folder))
     return M.new_snapshots(decoded, T.bronze(spark, folder)).select(
@@ -204,6 +217,7 @@ def bronze_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Create missing layers on a warehouse whose existing content is the folder's layers; row count per layer."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "warehouse_init")
     wh.init()
@@ -216,6 +230,7 @@ def _log_pattern(folder: str) -> str:
 
 
 def message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Mirror the message log through a checkpointed stream; returns every message exactly once."""
     use_utc(spark)
     work = fresh_dir(spark, "message_stream")
     source = ingest.message_source(spark, _log_pattern(folder))
@@ -224,6 +239,7 @@ def message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into Bronze (rejects quarantined); returns the rows the stream appended."""
     use_utc(spark)
     wh = Warehouse(spark, fresh_dir(spark, "stream_bronze_ingest"), attached={"bronze": T.table_path(folder, T.BRONZE)})
     source = ingest.message_source(spark, _log_pattern(folder))
@@ -232,6 +248,7 @@ def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into Bronze while keeping Silver and Gold current; returns Silver's moving columns."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "stream_refresh")
     source = ingest.message_source(spark, _log_pattern(folder))
@@ -242,6 +259,7 @@ def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the log into one row per snapshot key, first arrival winning; returns the table."""
     use_utc(spark)
     work = fresh_dir(spark, "stream_snapshot_dedup")
     source = ingest.message_source(spark, _log_pattern(folder))
@@ -250,16 +268,19 @@ def stream_snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_snapshot_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct snapshots and posts per community and fetch hour, from the streamed key table."""
     return ingest.snapshot_rate(stream_snapshot_dedup(spark, folder))
 
 
 # -- quality ----------------------------------------------------------------
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of each layer's required columns and keys, counted per rule."""
     use_utc(spark)
     return quality.constraint_check(T.bronze(spark, folder), T.silver(spark, folder), T.gold(spark, folder))
 
 
 def bronze_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze keys stored more than once, with how many rows and distinct rows."""
     return snapshots.bronze_duplicate_keys(T.bronze(use_utc(spark), folder))
 
 
@@ -279,21 +300,25 @@ def bronze_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_bucket_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold buckets breaking their invariants, with the first failing check."""
     return quality.gold_bucket_check(T.gold(use_utc(spark), folder))
 
 
 def late_messages(spark: SparkSession, folder: str, min_delay_hours: float = 1) -> DataFrame:
+    """Accepted messages published at least ``min_delay_hours`` after their fetch, with the delay in seconds."""
     use_utc(spark)
     accepted = M.classify(T.messages(spark, folder)).where(F.col("reason").isNull())
     return quality.late_messages(accepted, min_delay_hours)
 
 
 def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log partition: messages, rejects, re-published copies, conflicts, keys already stored, new keys."""
     use_utc(spark)
     return quality.replay_audit(T.messages(spark, folder), T.bronze(spark, folder))
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Work per stage: posts fetched and messages accepted per community, and tag results."""
     use_utc(spark)
     fetched = (
         L.listing_ingest(T.listings(spark, folder))
@@ -317,39 +342,48 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- snapshots --------------------------------------------------------------
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest stored snapshot of each post."""
     return snapshots.latest_snapshot(T.bronze(use_utc(spark), folder))
 
 
 def silver_project(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver as built from Bronze on an empty warehouse: newest snapshot per post, tags empty."""
     return snapshots.silver_project(T.bronze(use_utc(spark), folder))
 
 
 def post_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and comment change between consecutive distinct snapshots of each post."""
     return snapshots.post_trajectory(T.bronze(use_utc(spark), folder))
 
 
 def post_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post: first and last fetch, distinct fetches, peak score and last score."""
     return snapshots.post_lifetime(T.bronze(use_utc(spark), folder))
 
 
 def title_edit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts whose title changed across snapshots, with their first and last title."""
     return snapshots.title_edit_history(T.bronze(use_utc(spark), folder))
 
 
 def stale_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver posts whose stored title differs from the newest snapshot's title."""
     use_utc(spark)
     return snapshots.stale_titles(T.silver(spark, folder), T.bronze(spark, folder))
 
 
 def capture_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community: how many seconds after creation posts are first captured."""
     return snapshots.capture_delay(T.bronze(use_utc(spark), folder))
 
 
 def community_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and community: distinct posts, distinct snapshots and the best score."""
     return snapshots.community_daily(T.bronze(use_utc(spark), folder))
 
 
 def rising_posts(spark: SparkSession, folder: str, as_of=None, hours_back: int = 24) -> DataFrame:
+    """The 25 posts whose score grew most inside a trailing window (default: the newest fetch time)."""
     use_utc(spark)
     bronze = T.bronze(spark, folder)
     as_of = as_of or _newest(bronze, "fetched_at")
@@ -367,22 +401,27 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of last-seen time and community: count, mean and exact median score, mean comments, positive share."""
     return rollups.hourly_rollup(T.silver(use_utc(spark), folder))
 
 
 def hourly_rollup_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly roll-up with a sketched median, for very large buckets."""
     return rollups.hourly_rollup_approx(T.silver(use_utc(spark), folder))
 
 
 def score_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched 50th, 90th and 99th percentile of current scores per community."""
     return rollups.score_quantiles_approx(T.silver(use_utc(spark), folder))
 
 
 def distinct_posts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and community of the log: estimated distinct posts and exact accepted messages."""
     return rollups.distinct_posts_approx(M.decode(T.messages(use_utc(spark), folder)))
 
 
 def heavy_posts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts holding at least one percent of the accepted messages, with their counts and shares."""
     return rollups.heavy_posts(M.decode(T.messages(use_utc(spark), folder)))
 
 
@@ -395,11 +434,13 @@ def gold_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frozen_gold_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold buckets the current Silver no longer produces, left as earlier merges wrote them."""
     use_utc(spark)
     return merges.frozen_buckets(T.gold(spark, folder), rollups.hourly_rollup(T.silver(spark, folder)))
 
 
 def gold_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per community: Silver rows against the post count Gold holds, and the excess."""
     use_utc(spark)
     return rollups.gold_silver_reconcile(T.silver(spark, folder), T.gold(spark, folder))
 
@@ -413,6 +454,7 @@ def refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_history_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold as 15-minute refresh cycles over all of Bronze would have left it, from an empty warehouse."""
     return refresh.gold_history_replay(T.bronze(use_utc(spark), folder))
 
 
@@ -424,40 +466,49 @@ def _report_inputs(spark: SparkSession, folder: str, as_of):
 
 
 def recent_filter(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """Silver rows seen within the trailing window in the selected communities."""
     silver, as_of = _report_inputs(spark, folder, as_of)
     return reports.recent_filter(silver, as_of, hours_back, communities)
 
 
 def headline_metrics(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """One row over the recent window: posts, mean score, mean comments, positive share."""
     return reports.headline_metrics(recent_filter(spark, folder, as_of, hours_back, communities))
 
 
 def headline_format(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """The headline metrics as display text: whole numbers (halves to even) and a percentage."""
     return reports.headline_format(headline_metrics(spark, folder, as_of, hours_back, communities))
 
 
 def sentiment_mix(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """Posts per community and stored sentiment in the recent window, untagged posts left out."""
     return reports.sentiment_mix(recent_filter(spark, folder, as_of, hours_back, communities))
 
 
 def sentiment_pivot(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """The sentiment mix as a community-by-label matrix of the allowed labels."""
     return reports.sentiment_pivot(sentiment_mix(spark, folder, as_of, hours_back, communities))
 
 
 def community_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct communities of Silver in binary ascending order."""
     return reports.community_list(T.silver(use_utc(spark), folder))
 
 
 def default_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five communities of the sorted list: the dashboard's default selection."""
     return reports.default_communities(T.silver(use_utc(spark), folder))
 
 
 def hourly_series(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """Gold buckets starting in the recent window for the selection, oldest first."""
     silver, as_of = _report_inputs(spark, folder, as_of)
     return reports.hourly_series(T.gold(spark, folder), silver, as_of, hours_back, communities)
 
 
 def hourly_volume_pivot(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """Hour-by-community matrix of summed Gold post counts in the recent window, empty cells 0."""
     silver, as_of = _report_inputs(spark, folder, as_of)
     if communities is None:
         communities = [r[0] for r in reports.default_communities(silver).collect()]
@@ -466,10 +517,12 @@ def hourly_volume_pivot(spark, folder, as_of=None, hours_back=24, communities=No
 
 
 def top_posts(spark, folder, as_of=None, hours_back=24, communities=None) -> DataFrame:
+    """The 25 highest-scoring posts of the recent window, NULL scores last, ties by post id."""
     return reports.top_posts(recent_filter(spark, folder, as_of, hours_back, communities))
 
 
 def top_per_community(spark, folder, as_of=None, limit=25, time_window="day") -> DataFrame:
+    """Per community, the top posts by score among posts created in a trailing period."""
     silver, as_of = _report_inputs(spark, folder, as_of)
     return reports.top_per_community(silver, as_of, limit, time_window)
 
@@ -485,6 +538,7 @@ LIMIT 25
 
 
 def table_query(spark, folder, sql: str | None = None, params=None, as_of=None, hours_back=24) -> DataFrame:
+    """Read-only SQL over the layers with positional parameters (default: the dashboard's top-posts query)."""
     silver, as_of = _report_inputs(spark, folder, as_of)
     layers = {"bronze": T.bronze(spark, folder), "silver": silver, "gold": T.gold(spark, folder)}
     if sql is None:
@@ -497,48 +551,59 @@ def table_query(spark, folder, sql: str | None = None, params=None, as_of=None,
 
 # -- tagging ----------------------------------------------------------------
 def rule_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword-rule sentiment of every Silver title."""
     silver = T.silver(use_utc(spark), folder)
     return silver.select("post_id", rules.sentiment_of("title").alias("sentiment"))
 
 
 def rule_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword-rule topic of every Silver title."""
     silver = T.silver(use_utc(spark), folder)
     return silver.select("post_id", rules.topic_of("title").alias("topic"))
 
 
 def rule_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Both keyword-rule tags of every Silver title; stored tags are ignored."""
     return tagging.rule_tags(T.silver(use_utc(spark), folder))
 
 
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of Silver titles holding at least one keyword hint."""
     return tagging.rule_coverage(T.silver(use_utc(spark), folder))
 
 
 def off_list_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver posts whose stored tags fall outside the allowed label sets."""
     return tagging.off_list_labels(T.silver(use_utc(spark), folder))
 
 
 def untagged_backlog(spark: SparkSession, folder: str, limit: int | None = 200) -> DataFrame:
+    """Posts with a missing tag in post id order, up to ``limit`` (None: all)."""
     return tagging.untagged_backlog(T.silver(use_utc(spark), folder), limit)
 
 
 def tag_requests(spark: SparkSession, folder: str, batch_size: int = 50) -> DataFrame:
+    """The whole backlog packed into JSON model requests of ``batch_size`` posts, in post id order."""
     return tagging.tag_requests(T.silver(use_utc(spark), folder), batch_size)
 
 
 def tag_response_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per result of every usable recorded model answer, values as given."""
     return tagging.tag_response_parse(T.tag_calls(use_utc(spark), folder))
 
 
 def tag_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Model tags of usable answers and rule tags for every post of a failed call."""
     return tagging.tag_with_fallback(T.tag_calls(use_utc(spark), folder))
 
 
 def model_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: results on their own batch's titles and how often they agree with the rules."""
     return tagging.model_rule_agreement(T.tag_calls(use_utc(spark), folder))
 
 
 def tag_call_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model: calls by outcome, posts requested, fallen back to rules, and left unanswered."""
     return tagging.tag_call_health(T.tag_calls(use_utc(spark), folder))
 
 
