@@ -99,14 +99,25 @@ def replay_audit(messages: DataFrame, stored: DataFrame) -> DataFrame:
     a key re-published any number of times never gathers in one task.
     """
     classified = M.classify(messages)
+    accepted = F.col("reason").isNull()
     payload = F.struct(*[F.col(c) for c in schemas.BRONZE_COLUMNS])
-    per_partition = classified.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    # The log is parsed once: every count below is a roll-up of this grain,
+    # and Spark reuses its shuffle for both roll-ups.
+    grain = classified.groupBy(
+        "partition",
+        accepted.alias("_ok"),
+        *[F.when(accepted, F.col(c)).alias(c) for c in schemas.BRONZE_KEY],
+        F.when(accepted, payload).alias("_payload"),
+    ).agg(F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_offset"))
+    per_partition = grain.groupBy("partition").agg(
+        F.sum("_n").alias("messages"),
+        F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), F.lit(0)).alias("rejected"),
+        F.coalesce(F.sum(F.when(F.col("_ok"), F.col("_n"))), F.lit(0)).alias("_accepted"),
     )
-    accepted = classified.where(F.col("reason").isNull())
-    payload_firsts = accepted.groupBy(*schemas.BRONZE_KEY, payload.alias("_payload")).agg(
-        F.min(F.struct("partition", "offset")).alias("_first")
+    payload_firsts = (
+        grain.where(F.col("_ok"))
+        .groupBy(*schemas.BRONZE_KEY, "_payload")
+        .agg(F.min(F.struct("partition", F.col("_offset").alias("offset"))).alias("_first"))
     )
     key_firsts = payload_firsts.groupBy(*schemas.BRONZE_KEY).agg(F.min("_first").alias("_first"))
     stored_keys = stored.select(*schemas.BRONZE_KEY).distinct().withColumn("_stored", F.lit(True))
@@ -121,12 +132,10 @@ def replay_audit(messages: DataFrame, stored: DataFrame) -> DataFrame:
     payload_counts = payload_firsts.groupBy(F.col("_first.partition").alias("partition")).agg(
         F.count(F.lit(1)).alias("_payload_firsts")
     )
-    accepted_counts = accepted.groupBy("partition").agg(F.count(F.lit(1)).alias("_accepted"))
     joined = (
-        per_partition.join(accepted_counts, "partition", "left")
-        .join(payload_counts, "partition", "left")
+        per_partition.join(payload_counts, "partition", "left")
         .join(key_counts, "partition", "left")
-        .na.fill(0, ["_accepted", "_payload_firsts", "_key_firsts", "already_stored"])
+        .na.fill(0, ["_payload_firsts", "_key_firsts", "already_stored"])
     )
     return joined.select(
         "partition",
