@@ -81,14 +81,14 @@ def heavy_posts(snapshots: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Posts holding at least ``min_share`` of all messages.
 
     Counts are exact: per-post partial counts are combined map-side, so the
-    hot post costs one row per task, and the total is a one-row aggregate.
+    hot post costs one row per task. The total is a scalar subquery over the
+    same per-post counts, so Spark reuses their shuffle instead of reading
+    the input again.
     """
-    total = snapshots.agg(F.count(F.lit(1)).alias("_total"))
     per_post = snapshots.groupBy("post_id").agg(F.count(F.lit(1)).alias("messages"))
-    return (
-        per_post.crossJoin(F.broadcast(total))
-        .where(F.col("messages") >= F.lit(min_share) * F.col("_total"))
-        .select("post_id", "messages", (F.col("messages") / F.col("_total")).alias("share"))
+    total = per_post.select(F.sum("messages")).scalar()
+    return per_post.where(F.col("messages") >= F.lit(min_share) * total).select(
+        "post_id", "messages", (F.col("messages") / total).alias("share")
     )
 
 

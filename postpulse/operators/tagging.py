@@ -128,12 +128,12 @@ def drain_report(plan: DataFrame, limit: int = 200) -> DataFrame:
 
     Every cycle but the last tags exactly ``limit`` posts, so the backlog
     left after cycle i is the total minus i * limit (never below zero); the
-    total is a one-row aggregate joined by broadcast.
+    total is a scalar subquery over the per-cycle counts.
     """
     per_cycle = plan.groupBy("cycle").agg(F.count(F.lit(1)).alias("tagged"))
-    total = plan.agg(F.count(F.lit(1)).alias("_total"))
-    left = F.greatest(F.col("_total") - F.col("cycle").cast("bigint") * int(limit), F.lit(0))
-    return per_cycle.crossJoin(F.broadcast(total)).select("cycle", "tagged", left.cast("bigint").alias("remaining"))
+    total = per_cycle.select(F.sum("tagged")).scalar()
+    left = F.greatest(total - F.col("cycle").cast("bigint") * int(limit), F.lit(0))
+    return per_cycle.select("cycle", "tagged", left.cast("bigint").alias("remaining"))
 
 
 # -- requests and model calls -------------------------------------------
