@@ -266,6 +266,47 @@ def capture_delay(bronze: DataFrame) -> DataFrame:
     )
 
 
+
+def community_trend(bronze: DataFrame) -> DataFrame:
+    """Per UTC fetch day and community: posts seen, posts seen for the first
+    time, and the exact median and mean score change of the posts seen.
+
+    A post's value for a day is its newest snapshot fetched that day (ties
+    resolve to the higher score, then the larger community, NULLs lowest);
+    its change is that score minus its value on the previous day it was
+    seen, so a post seen for the first time has no change. The day's
+    community is that newest snapshot's; days whose snapshot lacks one, and
+    snapshots without a fetch time, are left out. Changes involving a NULL
+    score are left out of the median and mean.
+
+    Each post is first reduced to one row per day by an aggregation that
+    combines map-side, so the window that pairs consecutive days holds only
+    a post's days, however many snapshots a hot post has.
+    """
+    day = F.to_date("fetched_at")
+    daily = (
+        bronze.where(F.col("fetched_at").isNotNull())
+        .groupBy("post_id", day.alias("day"))
+        .agg(F.max(F.struct("fetched_at", "score", "subreddit")).alias("_d"))
+    )
+    by_post = Window.partitionBy("post_id").orderBy("day")
+    changes = daily.select(
+        "day",
+        F.col("_d.subreddit").alias("subreddit"),
+        (F.col("_d.score") - F.lag("_d.score").over(by_post)).alias("change"),
+        F.lag("day").over(by_post).isNull().alias("_first"),
+    )
+    return (
+        changes.where(F.col("subreddit").isNotNull())
+        .groupBy("day", "subreddit")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.count_if("_first").alias("new_posts"),
+            F.median("change").cast("double").alias("median_score_change"),
+            F.avg("change").alias("avg_score_change"),
+        )
+    )
+
 # Reference SQL (DuckDB) over the input tables. Where the semantics allow any
 # of several tied rows, the SQL names the row these operators pick: the one
 # that sorts last field by field, NULLs lowest.
@@ -367,3 +408,20 @@ SELECT subreddit, count(*) AS posts, quantile_cont(delay, 0.5)::DOUBLE AS median
        avg(delay)::DOUBLE AS avg_delay_seconds
 FROM d GROUP BY subreddit
 """
+
+COMMUNITY_TREND_SQL = """
+WITH d AS (
+  SELECT post_id, CAST(fetched_at AS DATE) AS day, score, subreddit, row_number() OVER (
+    PARTITION BY post_id, CAST(fetched_at AS DATE)
+    ORDER BY fetched_at DESC, score DESC NULLS LAST, subreddit DESC NULLS LAST) AS rn
+  FROM bronze_snapshots WHERE fetched_at IS NOT NULL
+), c AS (
+  SELECT day, subreddit,
+         score - lag(score) OVER (PARTITION BY post_id ORDER BY day) AS change,
+         lag(day) OVER (PARTITION BY post_id ORDER BY day) IS NULL AS is_first
+  FROM d WHERE rn = 1
+)
+SELECT day, subreddit, count(*) AS posts, count(*) FILTER (WHERE is_first) AS new_posts,
+       quantile_cont(change, 0.5)::DOUBLE AS median_score_change, avg(change)::DOUBLE AS avg_score_change
+FROM c WHERE subreddit IS NOT NULL GROUP BY day, subreddit
+"""

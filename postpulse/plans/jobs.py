@@ -377,6 +377,11 @@ def capture_delay(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.capture_delay(T.bronze(use_utc(spark), folder))
 
 
+def community_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and community: posts seen, first-time posts, and the median and mean day-over-day score change."""
+    return snapshots.community_trend(T.bronze(use_utc(spark), folder))
+
+
 def community_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day and community: distinct posts, distinct snapshots and the best score."""
     return snapshots.community_daily(T.bronze(use_utc(spark), folder))

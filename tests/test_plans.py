@@ -12,7 +12,7 @@ LAZY_JOBS = [
     "listing_union", "message_encode", "message_decode", "message_rejects", "new_snapshots",
     "constraint_check", "bronze_duplicate_keys", "gold_bucket_check", "late_messages", "replay_audit",
     "stage_counts", "latest_snapshot", "silver_project", "post_trajectory", "post_lifetime",
-    "title_edit_history", "stale_titles", "community_daily", "capture_delay", "poll_health", "rising_posts", "hourly_rollup",
+    "title_edit_history", "stale_titles", "community_daily", "community_trend", "capture_delay", "poll_health", "rising_posts", "hourly_rollup",
     "hourly_rollup_approx", "score_quantiles_approx", "distinct_posts_approx", "heavy_posts_approx",
     "frozen_gold_buckets", "gold_silver_reconcile", "gold_history_replay", "recent_filter",
     "headline_metrics", "headline_format", "sentiment_mix", "sentiment_pivot", "community_list",

@@ -20,6 +20,7 @@ CASES = [
     ("stale_titles", jobs.stale_titles, snapshots.STALE_TITLES_SQL, False),
     ("community_daily", jobs.community_daily, snapshots.COMMUNITY_DAILY_SQL, False),
     ("capture_delay", jobs.capture_delay, snapshots.CAPTURE_DELAY_SQL, False),
+    ("community_trend", jobs.community_trend, snapshots.COMMUNITY_TREND_SQL, False),
     ("rising_posts", jobs.rising_posts, snapshots.RISING_POSTS_SQL, True),
     ("silver_upsert", jobs.silver_upsert, merges.SILVER_UPSERT_SQL, False),
     ("gold_upsert", jobs.gold_upsert, merges.GOLD_UPSERT_SQL, False),
