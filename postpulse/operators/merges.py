@@ -8,6 +8,8 @@ overwrites an older value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,36 @@ def silver_upsert(silver: DataFrame, latest: DataFrame, only_newer: bool = False
     )
 
 
+
+def silver_changelog(silver: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows a merge of ``latest`` into Silver inserts or changes, with
+    the four moving measures before and after.
+
+    Follows :func:`silver_upsert`: a post absent from Silver is an insert
+    when its snapshot has a community and a title; a known post is an update
+    when its score, num_comments, upvote_ratio or last-seen time would
+    change, compared NULL-safely so a measure turning NULL counts. Silver
+    rows without a snapshot never change, so only posts with a snapshot are
+    looked up: a left join on ``post_id`` with one row per post on each side.
+    """
+    pairs = [(c, c) for c in MOVING] + [("last_seen_at", "fetched_at")]
+    s = silver.select(
+        "post_id", *[F.col(old).alias(f"_s_{old}") for old, _ in pairs], F.lit(True).alias("_in_s")
+    )
+    j = latest.join(s, "post_id", "left")
+    known = F.col("_in_s").isNotNull()
+    differs = reduce(lambda a, b: a | b, [~F.col(f"_s_{old}").eqNullSafe(F.col(new)) for old, new in pairs])
+    insert = ~known & F.col("subreddit").isNotNull() & F.col("title").isNotNull()
+    return j.where(insert | (known & differs)).select(
+        "post_id",
+        F.when(known, F.lit("update")).otherwise(F.lit("insert")).alias("change"),
+        *[
+            col
+            for old, new in pairs
+            for col in (F.col(f"_s_{old}").alias(f"old_{old}"), F.col(new).alias(f"new_{old}"))
+        ],
+    )
+
 def silver_merge_pending(silver: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Incremental merge that lets a post enter Silver from any titled snapshot.
 
@@ -167,6 +199,21 @@ FROM silver_posts s FULL OUTER JOIN b ON s.post_id = b.post_id
 WHERE s.post_id IS NOT NULL OR (b.subreddit IS NOT NULL AND b.title IS NOT NULL)
 """
 
+SILVER_CHANGELOG_SQL = f"""
+WITH b AS ({LATEST_SNAPSHOT_SQL})
+SELECT b.post_id, CASE WHEN s.post_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       s.score AS old_score, b.score AS new_score,
+       s.num_comments AS old_num_comments, b.num_comments AS new_num_comments,
+       s.upvote_ratio AS old_upvote_ratio, b.upvote_ratio AS new_upvote_ratio,
+       s.last_seen_at AS old_last_seen_at, b.fetched_at AS new_last_seen_at
+FROM b LEFT JOIN silver_posts s ON s.post_id = b.post_id
+WHERE (s.post_id IS NULL AND b.subreddit IS NOT NULL AND b.title IS NOT NULL)
+   OR (s.post_id IS NOT NULL AND (s.score IS DISTINCT FROM b.score
+       OR s.num_comments IS DISTINCT FROM b.num_comments
+       OR s.upvote_ratio IS DISTINCT FROM b.upvote_ratio
+       OR s.last_seen_at IS DISTINCT FROM b.fetched_at))
+"""
+
 GOLD_UPSERT_SQL = f"""
 WITH r AS ({HOURLY_ROLLUP_SQL})
 SELECT * FROM r

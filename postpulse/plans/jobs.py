@@ -405,6 +405,12 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return wh.silver()
 
 
+def silver_changelog(spark: SparkSession, folder: str) -> DataFrame:
+    """The Silver rows the next merge from Bronze inserts or changes, with old and new moving measures."""
+    use_utc(spark)
+    return merges.silver_changelog(T.silver(spark, folder), snapshots.latest_snapshot(T.bronze(spark, folder)))
+
+
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of last-seen time and community: count, mean and exact median score, mean comments, positive share."""
     return rollups.hourly_rollup(T.silver(use_utc(spark), folder))

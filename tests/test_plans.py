@@ -19,7 +19,7 @@ LAZY_JOBS = [
     "default_communities", "hourly_series", "hourly_volume_pivot", "top_posts", "top_per_community",
     "rule_sentiment", "rule_topic", "rule_tags", "rule_coverage", "off_list_labels", "untagged_backlog",
     "tag_requests", "tag_response_parse", "tag_with_fallback", "model_rule_agreement", "tag_call_health",
-    "backlog_drain", "refresh_cycle", "silver_upsert", "gold_upsert", "tag_writeback", "tag_backlog",
+    "backlog_drain", "refresh_cycle", "silver_upsert", "silver_changelog", "gold_upsert", "tag_writeback", "tag_backlog",
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     ("community_trend", jobs.community_trend, snapshots.COMMUNITY_TREND_SQL, False),
     ("rising_posts", jobs.rising_posts, snapshots.RISING_POSTS_SQL, True),
     ("silver_upsert", jobs.silver_upsert, merges.SILVER_UPSERT_SQL, False),
+    ("silver_changelog", jobs.silver_changelog, merges.SILVER_CHANGELOG_SQL, False),
     ("gold_upsert", jobs.gold_upsert, merges.GOLD_UPSERT_SQL, False),
     ("frozen_gold_buckets", jobs.frozen_gold_buckets, merges.FROZEN_GOLD_BUCKETS_SQL, False),
     ("hourly_rollup", jobs.hourly_rollup, rollups.HOURLY_ROLLUP_SQL, False),
