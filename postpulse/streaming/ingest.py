@@ -14,6 +14,7 @@ writes nothing twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,14 +145,19 @@ def merge_and_publish(warehouse: Warehouse, rows: DataFrame, touched: DataFrame
         else:
             carried = pending.join(touched, "post_id", "left_semi")
             kept = pending.join(touched, "post_id", "left_anti")
-        latest = snapshots.latest_with_titled(rows.unionByName(carried))
-        merged, still_pending = merges.silver_merge_pending(warehouse.silver(), latest)
-        tagged = tagging.tag_backlog(merged, limit=None)
-        warehouse.publish(
-            silver=tagged,
-            gold=lambda fresh: refresh.refresh_gold(gold_before, fresh),
-            pending=kept.unionByName(still_pending),
-        )
+        # Silver and the pending rows are both written from the newest
+        # snapshots; keeping them computes that reduction once, not per write.
+        latest = snapshots.latest_with_titled(rows.unionByName(carried)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged, still_pending = merges.silver_merge_pending(warehouse.silver(), latest)
+            tagged = tagging.tag_backlog(merged, limit=None)
+            warehouse.publish(
+                silver=tagged,
+                gold=lambda fresh: refresh.refresh_gold(gold_before, fresh),
+                pending=kept.unionByName(still_pending),
+            )
+        finally:
+            latest.unpersist()
 
 
 def catch_up(warehouse: Warehouse) -> None:
