@@ -104,6 +104,24 @@ def sentiment_pivot(mix: DataFrame) -> DataFrame:
     return mix.groupBy("subreddit").agg(*cells)
 
 
+def sentiment_trend(silver: DataFrame) -> DataFrame:
+    """Per UTC day of last sighting and community: Silver rows, one count per
+    allowed label, `other` for labels off the list and `untagged` for none.
+
+    The label counts add up to `posts`. One grouped aggregation: partial
+    counts are combined map-side, so the shuffle carries one row per
+    (task, day, community) whatever the skew of a community.
+    """
+    labels = sorted(schemas.ALLOWED_SENTIMENTS)
+    sentiment = F.col("sentiment")
+    return silver.groupBy(F.to_date("last_seen_at").alias("day"), "subreddit").agg(
+        F.count(F.lit(1)).alias("posts"),
+        *[F.count(F.when(sentiment == label, 1)).alias(label) for label in labels],
+        F.count(F.when(~sentiment.isin(*labels), 1)).alias("other"),
+        F.count(F.when(sentiment.isNull(), 1)).alias("untagged"),
+    )
+
+
 def hourly_series(
     gold: DataFrame,
     silver: DataFrame,
@@ -270,6 +288,16 @@ SELECT subreddit,
 FROM ({SENTIMENT_MIX_SQL}) GROUP BY subreddit
 """
 
+SENTIMENT_TREND_SQL = """
+SELECT CAST(last_seen_at AS DATE) AS day, subreddit, count(*) AS posts,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment NOT IN ('negative', 'neutral', 'positive')) AS other,
+       count(*) FILTER (WHERE sentiment IS NULL) AS untagged
+FROM silver_posts GROUP BY 1, 2
+"""
+
 COMMUNITY_LIST_SQL = "SELECT DISTINCT subreddit FROM silver_posts ORDER BY subreddit"
 
 DEFAULT_COMMUNITIES_SQL = COMMUNITY_LIST_SQL + " LIMIT 5"

@@ -502,6 +502,11 @@ def sentiment_pivot(spark, folder, as_of=None, hours_back=24, communities=None)
     return reports.sentiment_pivot(sentiment_mix(spark, folder, as_of, hours_back, communities))
 
 
+def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and community: Silver posts last seen that day, counted per sentiment label."""
+    return reports.sentiment_trend(T.silver(use_utc(spark), folder))
+
+
 def community_list(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct communities of Silver in binary ascending order."""
     return reports.community_list(T.silver(use_utc(spark), folder))

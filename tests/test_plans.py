@@ -15,7 +15,7 @@ LAZY_JOBS = [
     "title_edit_history", "stale_titles", "community_daily", "community_trend", "capture_delay", "poll_health", "rising_posts", "hourly_rollup",
     "hourly_rollup_approx", "score_quantiles_approx", "distinct_posts_approx", "heavy_posts_approx",
     "frozen_gold_buckets", "gold_silver_reconcile", "gold_history_replay", "recent_filter",
-    "headline_metrics", "headline_format", "sentiment_mix", "sentiment_pivot", "community_list",
+    "headline_metrics", "headline_format", "sentiment_mix", "sentiment_pivot", "sentiment_trend", "community_list",
     "default_communities", "hourly_series", "hourly_volume_pivot", "top_posts", "top_per_community",
     "rule_sentiment", "rule_topic", "rule_tags", "rule_coverage", "off_list_labels", "untagged_backlog",
     "tag_requests", "tag_response_parse", "tag_with_fallback", "model_rule_agreement", "tag_call_health",

@@ -34,6 +34,7 @@ CASES = [
     ("headline_format", jobs.headline_format, reports.HEADLINE_FORMAT_SQL, False),
     ("sentiment_mix", jobs.sentiment_mix, reports.SENTIMENT_MIX_SQL, False),
     ("sentiment_pivot", jobs.sentiment_pivot, reports.SENTIMENT_PIVOT_SQL, False),
+    ("sentiment_trend", jobs.sentiment_trend, reports.SENTIMENT_TREND_SQL, False),
     ("community_list", jobs.community_list, reports.COMMUNITY_LIST_SQL, True),
     ("default_communities", jobs.default_communities, reports.DEFAULT_COMMUNITIES_SQL, True),
     ("hourly_series", jobs.hourly_series, reports.HOURLY_SERIES_SQL, True),
