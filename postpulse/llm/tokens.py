@@ -16,7 +16,7 @@ import numpy as np
 KEPT_UNITS = 500_000
 
 # Unicode white space, as the tokenizer's own pattern has it.
-SPACE = r"\t-\r \x85\xa0  -     　"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
