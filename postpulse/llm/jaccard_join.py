@@ -4,10 +4,13 @@ Two documents link when their sets of distinct n-grams have a Jaccard
 similarity of at least ``percent`` hundredths, tested in whole numbers.
 
 1. Equal sets are one set from here on, represented by their smallest id.
-2. Linked sets differ in few n-grams, so of slightly more slices than that of
-   the hash range they hold at least one slice in common. Sets with a common
-   slice form families: unrelated texts do not meet, however many common
-   words or passages they share. Short sets use single n-grams for slices.
+2. Linked sets differ in few n-grams. The hash range is cut into more slices
+   than that, so most slices hold no difference. ``SLICES`` of them are
+   compared, those with fewer than ``LEAST`` n-grams left out: of pairs that
+   just reach the similarity, fewer than one in 10^7 agree in none. Sets with
+   a common slice form families; common words or a shared passage rarely bring
+   unrelated texts together. Short sets use single n-grams for slices and miss
+   nothing.
 3. A family's sets, most frequent n-gram first, go into a prefix tree. Each
    set walks the tree, counting its overlap once for all sets that begin
    alike, and leaves out branches whose remaining length cannot reach the
@@ -34,12 +37,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.components import components
+from postpulse.llm.id_filter import may_be_in
 from postpulse.llm.texts import stored, table, text_of
 
 WORDS = 5
 PERCENT = 80
 BLOCK = 1_000_000
 SINGLE_UP_TO = 40
+SLICES = 64
+LEAST = 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "id bigint, n bigint, sum bigint, mix bigint, slices array<bigint>"
 
@@ -92,10 +98,12 @@ def slices(grams: np.ndarray, percent: int) -> list[int]:
             found = mixed(grams[: apart + 1] + salt)
         else:
             place = mixed(grams) % np.uint64(apart + 1)
-            order = np.argsort(place, kind="stable")
+            taken = np.flatnonzero(place < SLICES)
+            order = taken[np.argsort(place[taken], kind="stable")]
             place = place[order]
-            first = np.flatnonzero(np.diff(place, prepend=np.uint64(apart + 1)))
-            found = mixed(np.add.reduceat(mixed(grams[order] * ODD), first) + salt + place[first])
+            first = np.flatnonzero(np.diff(place, prepend=np.uint64(SLICES)))
+            full = np.diff(first, append=len(place)) >= LEAST
+            found = mixed(np.add.reduceat(mixed(grams[order] * ODD), first) + salt + place[first])[full]
         keys += found.view("int64").tolist()
     return keys
 
@@ -125,7 +133,6 @@ def tree_links(sets: list[list[int]], percent: int) -> list[tuple[int, int]]:
     """Links that connect what the similarity connects among ``sets``, which
     are distinct and sorted in one order."""
     root, parent, links = Node([], 0, 0), list(range(len(sets))), []
-    root.least, root.alike = 1 << 60, False
 
     def top(i: int) -> int:
         while parent[i] != i:
@@ -135,20 +142,29 @@ def tree_links(sets: list[list[int]], percent: int) -> list[tuple[int, int]]:
 
     for item, own in enumerate(sets):
         n = len(own)
-        walk = [(root, 0, 0, 0)]
+        walk = [(child, 0, 0, 0) for child in root.below.values()]
         while walk:
             node, at, same, depth = walk.pop()
-            if node.alike and top(node.some) == top(item):
+            if node.most * 100 < percent * n or n * 100 < percent * node.least or node.alike and top(node.some) == top(item):
                 continue
             run = node.run
+            # So many n-grams of a set below may be missing from this one.
+            spare = node.most - -(-percent * (n + node.least) // (100 + percent))
             if own[at : at + len(run)] == run:
                 at, same = at + len(run), same + len(run)
             else:
+                lost = depth - same
                 for gram in run:
+                    if lost > spare:
+                        break
                     while at < n and own[at] < gram:
                         at += 1
                     if at < n and own[at] == gram:
                         at, same = at + 1, same + 1
+                    else:
+                        lost += 1
+                if lost > spare:
+                    continue
             depth += len(run)
             reach = same + min(n - at, node.most - depth)
             if (100 + percent) * reach < percent * (n + node.least):
@@ -218,7 +234,8 @@ def link_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text", wor
     placed = sized.join(parts, "family").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     meeting = placed.select("id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    grouped = texts.join(meeting, "id").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "id")
+    likely, _ = may_be_in(texts, F.col("id"), families.select("id"))
+    grouped = likely.join(meeting, "id").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j", "id")
     links = grouped.mapInPandas(partial(join_families, words=words, percent=percent), "a bigint, b bigint")
 
     joined = components(links).withColumnRenamed("id", "first")
@@ -229,9 +246,13 @@ def link_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text", wor
 def keep_first(docs: DataFrame, id_: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each component, that of its smallest id. Rows
     with a null id stay."""
-    first = link_documents(docs, id_, text).filter("id = component").select("id").distinct()
-    kept = docs.join(first, F.col(id_).cast("long") == F.col("id"), "left_semi").dropDuplicates([id_])
-    return kept.unionByName(docs.filter(F.col(id_).isNull()))
+    linked = link_documents(docs, id_, text).filter("id IS NOT NULL").groupBy("id").agg(F.min("component").alias("component"), F.count("*").alias("rows"))
+    linked = stored(linked, "linked")
+    number = F.col(id_).cast("long")
+    # Only rows that may have to go are shuffled.
+    doubtful, sure = may_be_in(docs, number, linked.filter("id != component OR rows > 1").select("id"))
+    kept = doubtful.join(linked.filter("id = component").select(F.col("id").alias("_first")), number == F.col("_first"), "left_semi")
+    return sure.unionByName(kept.dropDuplicates([id_]))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
