@@ -9,7 +9,7 @@ column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INT_MIN = -(2**31)
@@ -20,6 +20,25 @@ EPOCH_MIN = -62135596800
 EPOCH_MAX = 253402300799
 
 
+# A decimal number as text, the way Python's float() reads it.
+NUMBER_TEXT = r"(?i)^\s*[+-]?((\d+(\.\d*)?|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*$"
+
+
+def whole_json(text: Column | str) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else, or NULL.
+
+    ``try_parse_json`` stops after the first value. Inside brackets, whatever
+    follows the value becomes a second element or breaks the array; only text
+    that closes the bracket itself gets through, and as an object's member it
+    does not. Of a repeated key, the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col(text) if isinstance(text, str) else text
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    closes = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}"))).isNull()
+    return F.when((F.size(items) == 1) & ~(F.contains(text, F.lit("]")) & closes), F.get(items, F.lit(0)))
+
+
 def field(v: Column, name: str) -> Column:
     """The VARIANT at ``$.name`` (SQL NULL when the key is absent)."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -75,7 +94,8 @@ def loose_int(v: Column) -> Column:
 
 def loose_double(v: Column) -> Column:
     """Python ``float(x)``: numbers, booleans and numeric text; else NULL."""
-    return F.try_variant_get(v, "$", "double")
+    text = F.try_variant_get(v, "$", "string")
+    return F.when(~is_text(v) | text.rlike(NUMBER_TEXT), F.try_variant_get(v, "$", "double"))
 
 
 def truthy(v: Column, k: Column | None = None) -> Column:

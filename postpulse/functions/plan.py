@@ -16,17 +16,3 @@ def fence(df: DataFrame) -> DataFrame:
     stay above the one evaluation of every column.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage at least one partition per core.
-
-    A small input (one file, one row group) scans as a single partition, so a
-    parse after it would run in one task. When the scan has fewer partitions
-    than the session's default parallelism, rows are spread round-robin;
-    a large input already has more partitions and passes through untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -10,6 +10,7 @@ discover them.
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,56 +195,38 @@ def top_per_community(silver: DataFrame, as_of, limit: int = 25, time_window: st
     )
 
 
-# View names the dashboard's SQL uses.
-VIEW_NAMES = {
-    "bronze": "bronze_reddit_posts",
-    "silver": "silver_reddit_posts",
-    "gold": "gold_subreddit_hourly",
-}
+VIEW_NAMES = {"bronze": "bronze_snapshots", "silver": "silver_posts", "gold": "gold_hourly"}
+
+# What may hold a question mark that is no parameter, and the parameter itself.
+_SQL_PIECE = re.compile(r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|\?""", re.DOTALL)
 
 
 def named_markers(sql: str) -> tuple[str, list[str]]:
-    """Replace each positional ``?`` outside quotes and comments with a named
-    marker ``:_pN``.
+    """``sql`` with each positional ``?`` as a named marker, and their names:
+    PySpark 4.1 binds five or more positional arguments out of order."""
+    names: list[str] = []
 
-    PySpark 4.1 binds five or more positional arguments out of order, so
-    positional parameters are passed to Spark by name instead.
-    """
-    out, names = [], []
-    quote = None
-    i = 0
-    while i < len(sql):
-        ch = sql[i]
-        if quote:
-            out.append(ch)
-            if ch == quote:
-                quote = None
-        elif ch in ("'", '"', "`"):
-            quote = ch
-            out.append(ch)
-        elif sql.startswith("--", i):
-            end = sql.find("\n", i)
-            end = len(sql) if end < 0 else end
-            out.append(sql[i:end])
-            i = end
-            continue
-        elif ch == "?":
-            names.append(f"_p{len(names)}")
-            out.append(f":{names[-1]}")
-        else:
-            out.append(ch)
-        i += 1
-    return "".join(out), names
+    def named(piece: re.Match) -> str:
+        if piece[0] != "?":
+            return piece[0]
+        names.append(f"_p{len(names)}")
+        return f":{names[-1]}"
+
+    return _SQL_PIECE.sub(named, sql), names
 
 
 def table_query(spark, layers: dict[str, DataFrame], sql: str, params: list | tuple = ()) -> DataFrame:
-    """Read-only SQL over the layers with positional ``?`` parameters."""
+    """Read-only SQL over the layers with positional ``?`` parameters.
+
+    The text is run as a subquery, where only a query parses: statements that
+    write or change anything are refused before they run.
+    """
     for layer, df in layers.items():
         df.createOrReplaceTempView(VIEW_NAMES[layer])
-    text, names = named_markers(sql)
+    text, names = named_markers(sql.strip().removesuffix(";"))
     if len(names) != len(params):
         raise ValueError(f"the query has {len(names)} parameters but {len(params)} were given")
-    return spark.sql(text, args=dict(zip(names, params)))
+    return spark.sql(f"SELECT * FROM (\n{text}\n)", args=dict(zip(names, params)))
 
 
 # Reference SQL (DuckDB) over the input tables, with the jobs' defaults:

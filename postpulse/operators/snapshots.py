@@ -28,10 +28,16 @@ def _newest(by: list[str], order: str, cols: list[str], df: DataFrame) -> DataFr
     )
 
 
-def latest_snapshot(bronze: DataFrame) -> DataFrame:
-    """The newest stored snapshot of each post, all 15 Bronze columns."""
-    out = _newest(["post_id"], "fetched_at", schemas.BRONZE_COLUMNS, bronze)
-    return out.select(*schemas.BRONZE_COLUMNS)
+# What Silver keeps of a snapshot.
+SILVER_INPUTS = (
+    "post_id", "subreddit", "title", "author", "score", "num_comments", "upvote_ratio", "domain", "created_utc", "fetched_at",
+)
+
+
+def latest_snapshot(bronze: DataFrame, columns: tuple[str, ...] = tuple(schemas.BRONZE_COLUMNS)) -> DataFrame:
+    """The given columns of the newest stored snapshot of each post; no
+    others are read."""
+    return _newest(["post_id"], "fetched_at", list(columns), bronze).select(*columns)
 
 
 DESCRIPTIVE = ("subreddit", "title", "author", "domain", "created_utc")
@@ -75,13 +81,12 @@ def to_silver_rows(latest: DataFrame) -> DataFrame:
 
 def silver_project(bronze: DataFrame) -> DataFrame:
     """Silver as built from Bronze on an empty warehouse."""
-    return to_silver_rows(latest_snapshot(bronze))
+    return to_silver_rows(latest_snapshot(bronze, SILVER_INPUTS))
 
 
 def bronze_dedup(bronze: DataFrame) -> DataFrame:
     """One whole stored row per snapshot key (post_id, fetched_at)."""
-    out = _newest(["post_id", "fetched_at"], "score", schemas.BRONZE_COLUMNS, bronze)
-    return out.select(*schemas.BRONZE_COLUMNS)
+    return _newest(["post_id", "fetched_at"], "score", bronze.columns, bronze).select(*bronze.columns)
 
 
 def bronze_duplicate_keys(bronze: DataFrame) -> DataFrame:
@@ -132,7 +137,7 @@ def with_previous(df: DataFrame, key: str, order: str, cols: list[str]) -> DataF
 
 def post_trajectory(bronze: DataFrame) -> DataFrame:
     """Score and comment growth between consecutive snapshots of each post."""
-    snaps = bronze_dedup(bronze).select("post_id", "fetched_at", "score", "num_comments")
+    snaps = bronze_dedup(bronze.select("post_id", "fetched_at", "score", "num_comments"))
     prev = with_previous(snaps, "post_id", "fetched_at", ["score", "num_comments"])
     return prev.select(
         "post_id",

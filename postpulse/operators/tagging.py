@@ -23,7 +23,6 @@ from postpulse.operators.indexing import with_row_index
 from postpulse.operators.merges import apply_tags
 
 # Largest capped backlog that is joined back to Silver by broadcast.
-BROADCAST_ROWS = 100_000
 
 # Instruction sent along with each request; it names the allowed labels.
 INSTRUCTION = (
@@ -94,8 +93,6 @@ def tag_backlog(silver: DataFrame, limit: int | None = 200) -> DataFrame:
             ]
         )
     picked = untagged_backlog(silver, limit).select("post_id", F.lit(True).alias("_pick"))
-    if int(limit) <= BROADCAST_ROWS:
-        picked = F.broadcast(picked)
     j = silver.join(picked, "post_id", "left")
     chosen = F.col("_pick").isNotNull()
     return j.select(
@@ -163,8 +160,10 @@ def call_model(
     requests: DataFrame,
     model: Callable[[], Callable[[str, str], str]],
     model_name: str,
+    tasks: int = 32,
 ) -> DataFrame:
-    """Answer every request with a user-supplied text model.
+    """Answer every request with a user-supplied text model, in up to
+    ``tasks`` tasks: the requests are few and small, and the calls are slow.
 
     ``model`` is a factory called once per partition; the handle it returns
     takes (instruction, request JSON) and returns the model's text. A call
@@ -195,7 +194,7 @@ def call_model(
                 }
             )
 
-    return requests.select("batch_no", "request").mapInPandas(answer, RESPONSE_DDL)
+    return requests.select("batch_no", "request").repartition(tasks, "batch_no").mapInPandas(answer, RESPONSE_DDL)
 
 
 # -- answers ------------------------------------------------------------
@@ -210,7 +209,7 @@ def _result_ok(x: Column) -> Column:
 
 def classify_calls(calls: DataFrame) -> DataFrame:
     """Each recorded call with its outcome: 'usable', 'empty' or 'failed'."""
-    doc = F.try_parse_json("response")
+    doc = C.whole_json("response")
     staged = calls.withColumn("_doc", doc)
     d = F.col("_doc")
     results = C.field(d, "results")

@@ -400,7 +400,7 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge Bronze's newest snapshots into Silver, written as a new version."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "silver_upsert")
-    merged = merges.silver_upsert(wh.silver(), snapshots.latest_snapshot(wh.bronze()))
+    merged = merges.silver_upsert(wh.silver(), snapshots.latest_snapshot(wh.bronze(), snapshots.SILVER_INPUTS))
     wh.publish(silver=merged)
     return wh.silver()
 
@@ -408,7 +408,7 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def silver_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver rows the next merge from Bronze inserts or changes, with old and new moving measures."""
     use_utc(spark)
-    return merges.silver_changelog(T.silver(spark, folder), snapshots.latest_snapshot(T.bronze(spark, folder)))
+    return merges.silver_changelog(T.silver(spark, folder), snapshots.latest_snapshot(T.bronze(spark, folder), snapshots.SILVER_INPUTS))
 
 
 def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -543,25 +543,27 @@ def top_per_community(spark, folder, as_of=None, limit=25, time_window="day") ->
     return reports.top_per_community(silver, as_of, limit, time_window)
 
 
-# The dashboard's top-posts query, with positional parameters.
-TOP_POSTS_QUERY = """
-SELECT subreddit, title, author, score, num_comments, sentiment, topic_tag, last_seen_at
-FROM silver_reddit_posts
-WHERE last_seen_at >= ? AND subreddit IN ({marks})
-ORDER BY score DESC NULLS LAST, post_id
-LIMIT 25
+# How each community's recent posts compare with what Gold holds of it.
+COMMUNITY_PULSE_QUERY = """
+WITH usual AS (
+  SELECT subreddit, sum(post_count * avg_score) / sum(post_count) AS usual_score
+  FROM gold_hourly WHERE bucket_start < ? GROUP BY subreddit
+)
+SELECT s.subreddit, count(*) AS posts, avg(s.score) AS score, max(u.usual_score) AS usual_score
+FROM silver_posts s LEFT JOIN usual u ON u.subreddit = s.subreddit
+WHERE s.last_seen_at >= ?
+GROUP BY s.subreddit
+ORDER BY s.subreddit
 """
 
 
 def table_query(spark, folder, sql: str | None = None, params=None, as_of=None, hours_back=24) -> DataFrame:
-    """Read-only SQL over the layers with positional parameters (default: the dashboard's top-posts query)."""
+    """Read-only SQL over the layers with positional parameters (default: each community's recent scores beside its usual ones)."""
     silver, as_of = _report_inputs(spark, folder, as_of)
     layers = {"bronze": T.bronze(spark, folder), "silver": silver, "gold": T.gold(spark, folder)}
     if sql is None:
-        selected = [r[0] for r in reports.default_communities(silver).collect()]
         cutoff = as_of - timedelta(hours=hours_back)
-        sql = TOP_POSTS_QUERY.format(marks=", ".join("?" for _ in selected))
-        params = [cutoff, *selected]
+        sql, params = COMMUNITY_PULSE_QUERY, [cutoff, cutoff]
     return reports.table_query(spark, layers, sql, params or [])
 
 

@@ -15,7 +15,7 @@ _NEVER = 1 << 62
 def refresh_silver(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Silver after one cycle: merged from the newest snapshots, then every
     row with a missing tag rule-tagged (no cap)."""
-    merged = merges.silver_upsert(silver, snapshots.latest_snapshot(bronze))
+    merged = merges.silver_upsert(silver, snapshots.latest_snapshot(bronze, snapshots.SILVER_INPUTS))
     return tagging.tag_backlog(merged, limit=None)
 
 
@@ -27,13 +27,13 @@ def refresh_gold(gold: DataFrame, tagged_silver: DataFrame) -> DataFrame:
 def refresh_cycle(warehouse) -> tuple[int, int]:
     """Run one refresh on a warehouse and publish Silver and Gold together.
 
-    Gold is rolled up from the Silver version just written, and one writer
-    marker keeps refreshes one at a time.
+    Gold is rolled up from the Silver version just written. If another job
+    publishes meanwhile, this one fails and can run again.
     """
-    with warehouse.single_writer():
-        gold_before = warehouse.gold()
-        silver = refresh_silver(warehouse.bronze(), warehouse.silver())
-        return warehouse.publish(silver=silver, gold=lambda fresh: refresh_gold(gold_before, fresh))
+    warehouse.begin()
+    gold_before = warehouse.gold()
+    silver = refresh_silver(warehouse.bronze(), warehouse.silver())
+    return warehouse.publish(silver=silver, gold=lambda fresh: refresh_gold(gold_before, fresh))
 
 
 def gold_history_replay(bronze: DataFrame, cycle_minutes: int = CYCLE_MINUTES) -> DataFrame:

@@ -100,4 +100,4 @@ ALLOWED_SENTIMENTS = ("positive", "neutral", "negative")
 ALLOWED_TOPICS = ("tooling", "career", "showcase", "news", "question", "other")
 
 # The message topic posts are published to.
-POST_TOPIC = "reddit_posts"
+POST_TOPIC = "posts"

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import coerce as C
-from postpulse.functions.plan import fence, spread
+from postpulse.functions.plan import fence
 
 PERMALINK_PREFIX = "https://reddit.com"
 
@@ -52,7 +52,7 @@ def failed_response_filter(responses: DataFrame) -> DataFrame:
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("_doc", F.try_parse_json("body"))
+    return responses.withColumn("_doc", C.whole_json("body"))
 
 
 def _children(parsed: DataFrame) -> DataFrame:
@@ -95,9 +95,8 @@ def classify_children(responses: DataFrame) -> DataFrame:
     """
     http_error = F.coalesce(is_http_error(), F.lit(False))
     parsed = (
-        spread(responses)
-        .select("*", http_error.alias("_http_error"))
-        .select("*", F.when(~F.col("_http_error"), F.try_parse_json("body")).alias("_doc"))
+        responses.select("*", http_error.alias("_http_error"))
+        .select("*", F.when(~F.col("_http_error"), C.whole_json("body")).alias("_doc"))
         .select("*", C.kind(F.col("_doc")).alias("_doc_kind"))
     )
     doc = F.col("_doc")

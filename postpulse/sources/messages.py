@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import coerce as C
-from postpulse.functions.plan import fence, spread
+from postpulse.functions.plan import fence
 
 # JSON options that keep the snapshot key exact: NULL fields are written as
 # null, and times keep microseconds and a numeric UTC offset.
@@ -51,7 +51,7 @@ def _iso_time(v: Column, k: Column) -> Column:
 
 def _whole_int(v: Column, k: Column) -> Column:
     """A whole number or whole-number text within 32 bits, else NULL."""
-    num = F.try_variant_get(v, "$", "decimal(38,6)")
+    num = F.try_variant_get(v, "$", "decimal(38,28)")
     as_int = F.try_variant_get(v, "$", "int")
     from_number = F.when(C.is_number(v, k) & (num == F.floor(num)), as_int)
     from_text = F.when(C.is_text(v, k) & C.as_text(v).rlike(WHOLE_TEXT), as_int)
@@ -71,8 +71,8 @@ def classify(messages: DataFrame) -> DataFrame:
     cols = schemas.BRONZE_COLUMNS
     text = F.col("value").cast("string")
     # A missing value is not invalid UTF-8: it is an empty message (not_json).
-    staged = spread(messages).select("*", F.coalesce(F.is_valid_utf8(text), F.lit(True)).alias("_utf8"))
-    staged = staged.select("*", F.when(F.col("_utf8"), F.try_parse_json(text)).alias("_doc"))
+    staged = messages.select("*", F.coalesce(F.is_valid_utf8(text), F.lit(True)).alias("_utf8"))
+    staged = staged.select("*", F.when(F.col("_utf8"), C.whole_json(text)).alias("_doc"))
     staged = staged.select("*", C.kind(F.col("_doc")).alias("_doc_kind"))
     staged = C.staged_fields(staged, "_doc", cols, "_m")
 

@@ -7,6 +7,7 @@ through DataFrame readers and writers.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -40,13 +41,25 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
-def create_marker(spark: SparkSession, path: str) -> bool:
-    """Atomically create an empty file; False when it already exists."""
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file; False when it already exists."""
     fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.createNewFile(jpath))
-
-
-def remove_marker(spark: SparkSession, path: str) -> None:
-    """Remove a marker file this process created."""
+    try:
+        out = fs.create(jpath, False)
+    except Py4JJavaError:
+        if fs.exists(jpath):
+            return False
+        raise
+    out.write(bytearray(text.encode()))
+    out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     fs, jpath = _fs_and_path(spark, path)
-    fs.delete(jpath, False)
+    stream = fs.open(jpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

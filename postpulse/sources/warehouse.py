@@ -3,14 +3,17 @@
 Layout below the warehouse root::
 
     bronze/fetch_date=YYYY-MM-DD/...       append-only snapshots
-    silver/v=NNNNNNNN/...                  one immutable folder per version
-    gold/v=NNNNNNNN/bucket_date=.../...    one immutable folder per version
-    _commits/c=N.s=S.g=G                   marker: version N publishes S and G
+    silver/<folder>/...                    one immutable folder per version
+    gold/<folder>/bucket_date=.../...      one immutable folder per version
+    _commits/<number>                      names the folders of that version
 
 Parquet has no MERGE or UPDATE, so a keyed merge writes the whole new layer
 to a fresh version folder and then publishes it by creating a commit marker.
 Readers take the newest marker, so they never see a half-written layer and
-a job never overwrites what it is reading. Silver and Gold of one refresh
+a job never overwrites what it is reading. A job that read version N can only
+create marker N + 1, and only one job can: a second writer fails instead of
+undoing the first one's work. Folder names are unique, so what a dead run left
+behind is in nobody's way. Silver and Gold of one refresh
 are published by one marker, so readers see them together. A table format
 with MERGE (Delta Lake, Iceberg) would replace the full rewrite with an
 in-place merge; the operators above this module would not change.
@@ -22,8 +25,7 @@ version 0.
 
 from __future__ import annotations
 
-import re
-from contextlib import contextmanager
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,44 +34,46 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.sources import storage
 
-_COMMIT = re.compile(r"^c=(\d+)\.s=(\d+)\.g=(\d+)$")
-
 
 @dataclass
 class Warehouse:
     spark: SparkSession
     root: str
     attached: dict[str, str] = field(default_factory=dict)
+    base: int | None = field(default=None, init=False)
 
     # -- locations -----------------------------------------------------
     @property
     def bronze_path(self) -> str:
         return f"{self.root}/bronze"
 
-    def _version_path(self, layer: str, version: int) -> str:
-        return f"{self.root}/{layer}/v={version:08d}"
+    def _version_path(self, layer: str, version: str) -> str:
+        return f"{self.root}/{layer}/{version}"
 
     @property
     def _commits(self) -> str:
         return f"{self.root}/_commits"
 
     # -- commits -------------------------------------------------------
-    def _latest_commit(self) -> tuple[int, int, int]:
-        best = (0, 0, 0)
-        for name in storage.child_names(self.spark, self._commits):
-            m = _COMMIT.match(name)
-            if m:
-                best = max(best, tuple(int(g) for g in m.groups()))
-        return best
-
-    def versions(self) -> tuple[int, int]:
-        """Published (silver, gold) versions; 0 means the attached or empty layer."""
-        _, s, g = self._latest_commit()
-        return s, g
+    def begin(self) -> None:
+        """Start a job: what it reads from here on is what it builds upon."""
+        self.base = None
+
+    def versions(self) -> tuple[str, str]:
+        """Published (silver, gold) folders; "" means the attached or empty layer."""
+        numbers = sorted(map(int, storage.child_names(self.spark, self._commits)), reverse=True)
+        if self.base is None:
+            self.base = numbers[0] if numbers else 0
+        for number in numbers:
+            # A marker without text is of a run that died while it published.
+            if text := storage.read_text(self.spark, f"{self._commits}/{number:08d}"):
+                silver, gold = text.split("\n")
+                return silver, gold
+        return "", ""
 
     # -- reads ---------------------------------------------------------
-    def _read_layer(self, layer: str, schema, version: int) -> DataFrame:
-        if version == 0:
+    def _read_layer(self, layer: str, schema, version: str) -> DataFrame:
+        if not version:
             if layer in self.attached:
                 return self.spark.read.schema(schema).parquet(self.attached[layer])
             return self.spark.createDataFrame([], schema)
@@ -88,8 +92,9 @@ class Warehouse:
     def pending(self) -> DataFrame:
         """Newest snapshots of posts that cannot enter Silver yet (no snapshot
         with a community and title), kept with the Silver version they go with."""
-        path = self._version_path("pending", self.versions()[0])
-        if not storage.is_complete(self.spark, path):
+        version = self.versions()[0]
+        path = self._version_path("pending", version)
+        if not version or not storage.is_complete(self.spark, path):
             return self.spark.createDataFrame([], schemas.BRONZE)
         return self.spark.read.schema(schemas.BRONZE).parquet(path)
 
@@ -163,17 +168,9 @@ class Warehouse:
             .parquet(self.bronze_path)
         )
 
-    def _next_version(self) -> int:
-        used = [self._latest_commit()[0]]
-        for layer in ("silver", "gold"):
-            for name in storage.child_names(self.spark, f"{self.root}/{layer}"):
-                if name.startswith("v="):
-                    used.append(int(name[2:]))
-        return max(used) + 1
-
     def publish(
         self, silver: DataFrame | None = None, gold=None, pending: DataFrame | None = None
-    ) -> tuple[int, int]:
+    ) -> tuple[str, str]:
         """Write new Silver and/or Gold versions, then publish both with one marker.
 
         ``gold`` may be a DataFrame or a function of the freshly written
@@ -181,10 +178,12 @@ class Warehouse:
         re-running Silver's plan. A layer passed as None keeps its current
         version. The new folders are complete before the marker appears, and
         the inputs may be read from the current versions: those are never
-        touched.
+        touched. Fails if another job has published since this one first
+        read a layer.
         """
         s, g = self.versions()
-        n = self._next_version()
+        number = self.base + 1
+        n = f"v={number:08d}-{uuid.uuid4().hex[:12]}"
         if silver is not None:
             s = n
             silver.select(*schemas.SILVER_COLUMNS).write.mode("errorifexists").parquet(
@@ -206,7 +205,9 @@ class Warehouse:
             pending.select(*schemas.BRONZE_COLUMNS).write.mode("errorifexists").parquet(
                 self._version_path("pending", s)
             )
-        storage.make_dirs(self.spark, f"{self._commits}/c={n}.s={s}.g={g}")
+        if not storage.create_text(self.spark, f"{self._commits}/{number:08d}", f"{s}\n{g}"):
+            raise RuntimeError(f"another job published version {number} of {self.root}; run this one again")
+        self.begin()
         return s, g
 
     def init(self) -> DataFrame:
@@ -218,8 +219,8 @@ class Warehouse:
         if "bronze" not in self.attached and not storage.exists(self.spark, self.bronze_path):
             self.append_bronze(self.spark.createDataFrame([], schemas.BRONZE))
         s, g = self.versions()
-        need_silver = s == 0 and "silver" not in self.attached
-        need_gold = g == 0 and "gold" not in self.attached
+        need_silver = not s and "silver" not in self.attached
+        need_gold = not g and "gold" not in self.attached
         if need_silver or need_gold:
             self.publish(
                 silver=self.spark.createDataFrame([], schemas.SILVER) if need_silver else None,
@@ -231,15 +232,3 @@ class Warehouse:
             ("gold", self.gold().count()),
         ]
         return self.spark.createDataFrame(counts, "layer string, row_count bigint")
-
-    @contextmanager
-    def single_writer(self):
-        """Hold the warehouse's writer marker: one refresh at a time."""
-        storage.make_dirs(self.spark, self.root)
-        marker = f"{self.root}/_writer.lock"
-        if not storage.create_marker(self.spark, marker):
-            raise RuntimeError(f"another refresh holds {marker}")
-        try:
-            yield self
-        finally:
-            storage.remove_marker(self.spark, marker)

@@ -137,27 +137,27 @@ def merge_and_publish(warehouse: Warehouse, rows: DataFrame, touched: DataFrame
     ``rows`` are stored snapshots of the posts being merged; ``touched``
     holds their post ids (None means every post: a full catch-up).
     """
-    with warehouse.single_writer():
-        gold_before = warehouse.gold()
-        pending = warehouse.pending()
-        if touched is None:
-            carried, kept = pending, pending.limit(0)
-        else:
-            carried = pending.join(touched, "post_id", "left_semi")
-            kept = pending.join(touched, "post_id", "left_anti")
-        # Silver and the pending rows are both written from the newest
-        # snapshots; keeping them computes that reduction once, not per write.
-        latest = snapshots.latest_with_titled(rows.unionByName(carried)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merged, still_pending = merges.silver_merge_pending(warehouse.silver(), latest)
-            tagged = tagging.tag_backlog(merged, limit=None)
-            warehouse.publish(
-                silver=tagged,
-                gold=lambda fresh: refresh.refresh_gold(gold_before, fresh),
-                pending=kept.unionByName(still_pending),
-            )
-        finally:
-            latest.unpersist()
+    warehouse.begin()
+    gold_before = warehouse.gold()
+    pending = warehouse.pending()
+    if touched is None:
+        carried, kept = pending, pending.limit(0)
+    else:
+        carried = pending.join(touched, "post_id", "left_semi")
+        kept = pending.join(touched, "post_id", "left_anti")
+    # Silver and the pending rows are both written from the newest
+    # snapshots; keeping them computes that reduction once, not per write.
+    latest = snapshots.latest_with_titled(rows.unionByName(carried)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merged, still_pending = merges.silver_merge_pending(warehouse.silver(), latest)
+        tagged = tagging.tag_backlog(merged, limit=None)
+        warehouse.publish(
+            silver=tagged,
+            gold=lambda fresh: refresh.refresh_gold(gold_before, fresh),
+            pending=kept.unionByName(still_pending),
+        )
+    finally:
+        latest.unpersist()
 
 
 def catch_up(warehouse: Warehouse) -> None:

@@ -84,12 +84,28 @@ def test_two_cycle_history(spark):
     assert (sorted(wh.silver().collect()), sorted(wh.gold().collect())) == before
 
 
-def test_refresh_is_one_at_a_time(spark):
-    wh = Warehouse(spark, fresh_dir(spark, "lock"))
+def test_second_writer_from_the_same_version_fails(spark):
+    root = fresh_dir(spark, "writers")
+    first, second = Warehouse(spark, root), Warehouse(spark, root)
+    first.init()
+    silver = second.silver()
+    refresh.refresh_cycle(first)
+    with pytest.raises(RuntimeError, match="another job"):
+        second.publish(silver=silver)
+    second.begin()
+    second.publish(silver=second.silver())
+
+
+def test_refresh_runs_after_one_that_died(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "dead"))
     wh.init()
-    with wh.single_writer():
-        with pytest.raises(RuntimeError):
-            refresh.refresh_cycle(wh)
+
+    def dies(fresh):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        wh.publish(silver=wh.silver(), gold=dies)
+    refresh.refresh_cycle(Warehouse(spark, wh.root))
 
 
 def _none_low(v):
