@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.texts import text_of
-from postpulse.llm.tokens import token_bytes, tokenizer, tokenizer_definition
+from postpulse.llm.tokens import text_from, token_ids, tokenizer_definition
 
 TREE_IDS = 16_384
 LEARNED_ROLE = "assistant"
@@ -85,13 +85,13 @@ class Tree:
         self.path: list[tuple[tuple[str, str], int, int]] = []
         self.size = 0
 
-    def add(self, conv_id: int, turns: list[tuple[str, str]], definition: str) -> None:
+    def add(self, conv_id: int, turns: list[tuple[str, str]], definition: bytes) -> None:
         shared = 0
         while shared < min(len(turns), len(self.path)) and self.path[shared][0] == turns[shared]:
             shared += 1
         del self.path[shared:]
         for role, text in turns[shared:]:
-            parts = [np.frombuffer(token_bytes(p, definition), dtype="<u4") for p in (header(role), escape(text), END)]
+            parts = [token_ids(p, definition) for p in (header(role), escape(text), END)]
             start = self.path[-1][2] if self.path else 0
             length = sum(map(len, parts))
             attends: list[dict] = []
@@ -118,7 +118,7 @@ class Tree:
         }
 
 
-def grow(batches: Iterator[pd.DataFrame], definition: str, limit: int) -> Iterator[pd.DataFrame]:
+def grow(batches: Iterator[pd.DataFrame], definition: bytes, limit: int) -> Iterator[pd.DataFrame]:
     tree = Tree()
     for batch in batches:
         for conv_id, turns in zip(batch.conv_id, batch.turns):
@@ -132,14 +132,13 @@ def grow(batches: Iterator[pd.DataFrame], definition: str, limit: int) -> Iterat
         yield pd.DataFrame([tree.row()])
 
 
-def format_trees(rows: DataFrame, definition: str, limit: int = TREE_IDS) -> DataFrame:
+def format_trees(rows: DataFrame, definition: bytes, limit: int = TREE_IDS) -> DataFrame:
     """Trees of the conversations in ``rows`` (conv_id, turn, role, text)."""
     ordered = conversations(rows).orderBy("path", "conv_id").drop("path")
     return ordered.mapInPandas(partial(grow, definition=definition, limit=limit), TREES)
 
 
-def read(batches: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.DataFrame]:
-    text_from = lambda ids: tokenizer(definition).decode(ids.tolist(), skip_special_tokens=False)
+def read(batches: Iterator[pd.DataFrame], definition: bytes) -> Iterator[pd.DataFrame]:
     columns = [c.split()[0] for c in READ_BACK.split(", ")]
     for batch in batches:
         for tree in batch.itertuples():
@@ -153,16 +152,16 @@ def read(batches: Iterator[pd.DataFrame], definition: str) -> Iterator[pd.DataFr
                     ids = np.concatenate([tree.ids[a:b] for a, b in spans])
                     loss = np.concatenate([tree.loss_mask[a:b] for a, b in spans]).astype("int8")
                     edges = np.flatnonzero(np.diff(loss, prepend=0, append=0)).reshape(-1, 2)
-                    formatted = text_from(ids)
+                    formatted = text_from(ids, definition)
                     turns = [(role_of(r), unescape(t)) for r, t in TURN.findall(formatted)]
-                    learned = "".join(unescape(text_from(ids[a:b])) for a, b in edges)
+                    learned = "".join(unescape(text_from(ids[a:b], definition)) for a, b in edges)
                     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
                     known[at] = (len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(learned), digest(learned), len(formatted))
                 rows.append((leaf["conv_id"], *known[at]))
             yield pd.DataFrame(rows, columns=columns)
 
 
-def read_back(trees: DataFrame, definition: str) -> DataFrame:
+def read_back(trees: DataFrame, definition: bytes) -> DataFrame:
     """Per conversation, digests of its turns and of the text under the loss
     mask, both taken from the trees alone."""
     return trees.mapInPandas(partial(read, definition=definition), READ_BACK)

@@ -22,13 +22,14 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.texts import table, text_of
-from postpulse.llm.tokens import token_bytes, tokenizer_definition
+from postpulse.llm.tokens import token_ids, tokenizer_definition
 
 CAPACITY = 1024
 PIECE = 256
@@ -49,36 +50,33 @@ def balance(lengths: list[int], capacity: int) -> list[list[int]]:
 
 def difference(lengths: list[int], count: int) -> list[list[int]]:
     """Karmarkar-Karp: ``count`` windows with sums as equal as merging by the
-    largest imbalance makes them. Windows are chains of (item, rest)."""
-    heap = [(-n, i, [(0, None)] * (count - 1) + [(n, (i, None))]) for i, n in enumerate(lengths)]
+    largest imbalance makes them."""
+    # A partial partition is a row of window sums, smallest first, less the smallest.
+    sums = np.zeros((len(lengths), count), dtype=np.int64)
+    sums[:, -1] = lengths
+    heap = [(-n, i) for i, n in enumerate(lengths)]
     heapq.heapify(heap)
+    merges = []
     while len(heap) > 1:
-        _, tie, a = heapq.heappop(heap)
-        _, _, b = heapq.heappop(heap)
-        merged = sorted(((x + y, join(p, q)) for (x, p), (y, q) in zip(a, reversed(b))), key=lambda w: w[0])
-        least = merged[0][0]
-        merged = [(n - least, w) for n, w in merged]
-        heapq.heappush(heap, (-merged[-1][0], tie, merged))
-    return [unchain(w) for _, w in heap[0][2]] if heap else []
-
-
-def join(p, q):
-    return p if q is None else q if p is None else (p, q)
-
-
-def unchain(window) -> list[int]:
-    """The items of nested pairs; a leaf is (item, None)."""
-    items, open_ = [], [window] if window else []
-    while open_:
-        left, right = open_.pop()
-        if right is None:
-            items.append(left)
-        else:
-            open_ += [left, right]
-    return items
-
-
-def pack_batches(batches: Iterator[pd.DataFrame], definition: str, capacity: int, piece: int) -> Iterator[pd.DataFrame]:
+        a, b = heapq.heappop(heap)[1], heapq.heappop(heap)[1]
+        merged = sums[a] + sums[b, ::-1]
+        order = merged.argsort(kind="stable")
+        sums[a] = merged[order] - merged[order[0]]
+        merges.append((a, b, order))
+        heapq.heappush(heap, (-int(sums[a, -1]), a))
+    # Undo the merges from the last one on to learn where each window ended up.
+    place = np.tile(np.arange(count), (len(lengths), 1))
+    for a, b, order in reversed(merges):
+        before = np.empty(count, dtype=np.int64)
+        before[order] = place[a]
+        place[a], place[b] = before, before[::-1]
+    windows: list[list[int]] = [[] for _ in range(count)]
+    for item, window in enumerate(place[:, -1].tolist()):
+        windows[window].append(item)
+    return windows
+
+
+def pack_batches(batches: Iterator[pd.DataFrame], definition: bytes, capacity: int, piece: int) -> Iterator[pd.DataFrame]:
     columns = [c.split()[0] for c in SCHEMA.split(", ")]
     next_id = TaskContext.get().partitionId() << 40
     end = END_ID.to_bytes(4, "little")
@@ -90,14 +88,14 @@ def pack_batches(batches: Iterator[pd.DataFrame], definition: str, capacity: int
         nonlocal next_id
         for window in balance([p[2] for p in pieces], capacity):
             offset = 0
-            for i in sorted(window):
+            for i in window:
                 yield (*pieces[i], next_id, offset)
                 offset += pieces[i][2]
             next_id += 1
 
     for batch in batches:
         for doc_id, text in zip(batch.doc_id, batch.text):
-            ids = token_bytes(text, definition) + end
+            ids = token_ids(text, definition).tobytes() + end
             total, start = len(ids) // 4, 0
             while start < total:
                 length = min(capacity if total - start >= capacity else piece, total - start)
@@ -117,9 +115,9 @@ def pack_batches(batches: Iterator[pd.DataFrame], definition: str, capacity: int
     yield pd.DataFrame(list(packed()) if pieces else [], columns=columns)
 
 
-def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, piece: int = PIECE) -> DataFrame:
+def pack(docs: DataFrame, definition: bytes, capacity: int = CAPACITY, piece: int = PIECE) -> DataFrame:
     """Every piece of every document with its window (``sequence_id``) and
-    place in it. ``definition`` is the text of a tokenizer file."""
+    place in it. ``definition`` is the content of a rank file."""
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     return texts.mapInPandas(partial(pack_batches, definition=definition, capacity=capacity, piece=piece), SCHEMA)
 

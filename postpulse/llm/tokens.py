@@ -1,54 +1,47 @@
-"""Byte-level BPE ids, encoding each distinct unit of text once.
-
-The tokenizer never merges across the start of a word, so a text's ids are
-those of its units in a row. A worker keeps the units it has met, up to a
-fixed number, and hands only new ones to the tokenizer.
-"""
+"""Byte-level BPE ids of whole texts."""
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from functools import lru_cache
 
 import numpy as np
 
-KEPT_UNITS = 500_000
-
-# Unicode white space, as the tokenizer's own pattern has it.
+# How the vocabulary's texts are split before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# The encoder's pattern gives up on a million white-space characters in a row.
+# Such a run is one unit but for its last character, so it is encoded apart.
+LONG_TEXT = 500_000
+LONG_GAP = re.compile(f"([{SPACE}]{{1000,}}(?![^{SPACE}]))")
 
 
-def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
-    """The text of a tokenizer file in ``folder`` (default: TOKENIZER_DIR)."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
+    """The content of a rank file in ``folder`` (default: TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def tokenizer(definition: str):
-    from tokenizers import Tokenizer
+@lru_cache(maxsize=4)
+def tokenizer(definition: bytes, pattern: str = PATTERN):
+    from tiktoken import Encoding
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    loaded = Tokenizer.from_str(definition)
-    loaded.encode_special_tokens = True
-    return loaded
+    ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, definition.splitlines())}
+    return Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-@lru_cache(maxsize=2)
-def known_units(definition: str) -> dict[str, bytes]:
-    return {}
+def token_ids(text: str, definition: bytes) -> np.ndarray:
+    """The ids of ``text`` as little-endian 32-bit numbers."""
+    split = tokenizer(definition)
+    if len(text) < LONG_TEXT:
+        return split.encode_to_numpy(text).astype("<u4", copy=False)
+    whole = tokenizer(definition, r"\s+")
+    parts = [(whole if i % 2 else split).encode_to_numpy(part) for i, part in enumerate(LONG_GAP.split(text))]
+    return np.concatenate(parts).astype("<u4", copy=False)
 
 
-def token_bytes(text: str, definition: str) -> bytes:
-    """The ids of ``text`` as little-endian 32-bit numbers."""
-    units = UNIT.findall(text)
-    known = known_units(definition)
-    if len(known) > KEPT_UNITS:
-        known.clear()
-    new = [u for u in dict.fromkeys(units) if u not in known]
-    if new:
-        encoded = tokenizer(definition).encode_batch_fast(new, add_special_tokens=False)
-        known.update((u, np.array(e.ids, dtype="<u4").tobytes()) for u, e in zip(new, encoded))
-    return b"".join(map(known.__getitem__, units))
+def text_from(ids: np.ndarray, definition: bytes) -> str:
+    """The text that ``ids`` stand for."""
+    return tokenizer(definition).decode(ids.tolist())

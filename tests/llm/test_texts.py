@@ -1,13 +1,15 @@
 """Text operators against plain Python on small, odd rows made up here."""
 
 import hashlib
+import os
 import re
 import zlib
 
 import pytest
+from tokenizers import Tokenizer
 
 from postpulse.llm import licenses, packing, personal_data, quality, sentencepiece_words, sharding
-from postpulse.llm.tokens import tokenizer, tokenizer_definition
+from postpulse.llm.tokens import token_ids, tokenizer_definition
 
 TEXTS = [
     None, "", "   ", "one", "a b c a b c", "x\ny\nx\n\n \nx", "naïve été 日本語 \U0001f600 test", "word " * 400, "é" * 3000,
@@ -84,11 +86,25 @@ def test_sentencepiece_words_equal_the_library():
     assert [vocab.decode(i) for i in ids] == [t.replace("▁", " ") for t in texts]
 
 
-def test_packing_holds_every_id_once(docs):
+@pytest.fixture(scope="module")
+def plain_ids():
+    """The ids of a text by the tokenizers library, from the same vocabulary."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    return lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+def test_token_ids_equal_the_library(plain_ids):
+    spaces = ["a" + " " * 1_200_000 + "b", "\n" * 600_000, "x\u3000" + "\t " * 300_000 + "\n'll y", "word  " * 100_000]
+    for text in [t or "" for t in TEXTS] + spaces:
+        assert token_ids(text, tokenizer_definition()).tolist() == plain_ids(text), text[:20]
+
+
+def test_packing_holds_every_id_once(docs, plain_ids):
     definition = tokenizer_definition()
     rows = packing.pack(docs.repartition(2), definition).collect()
     for i, text in enumerate(TEXTS):
-        ids = [*tokenizer(definition).encode(text or "", add_special_tokens=False).ids, 0]
+        ids = [*plain_ids(text or ""), 0]
         at = 0
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
             part = b"".join(x.to_bytes(4, "little") for x in ids[at : at + r.length])
