@@ -22,9 +22,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,12 @@ class Vocabulary:
         self.scores = {piece: sp.get_score(i) for piece, i in self.ids.items()}
         self.byte_ids = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.raw = {i: piece.encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.longest = max(map(len, self.ids))
+        # Lengths, longest first, to try after three given characters.
+        lengths = defaultdict(lambda: {2, 1})
+        for piece in self.ids:
+            if len(piece) > 2:
+                lengths[piece[-3:]].add(len(piece))
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
         if any(MARK in piece.lstrip(MARK) for piece in self.ids):
             raise ValueError("the model has pieces that run across the start of a word")
         self.follows: dict[tuple[str, str], bool] = {}
@@ -70,31 +75,42 @@ class Vocabulary:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def fits(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` can follow ``before`` ("" at the start)."""
-        key = (before, piece)
-        known = self.follows.get(key)
-        if known is None:
-            if len(self.follows) > 2 * KEPT_WORDS:
-                self.follows.clear()
-            known = self.follows[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return known
+        """Work out whether ``piece`` can follow ``before`` ("" at the start)."""
+        if len(self.follows) > 2 * KEPT_WORDS:
+            self.follows.clear()
+        fits = self.merged(before + piece) == ([before, piece] if before else [piece])
+        self.follows[before, piece] = fits
+        return fits
 
     def learn(self, words: set[str]) -> None:
         """Encode new words along the trie of all of them."""
         path, states = "", [""]
+        lengths, known, follows = self.lengths.get, self.ids, self.follows
         for word in sorted(words):
-            del states[len(commonprefix((path, word))) + 1 :]
-            for end in range(len(states), len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self.fits(states[start], piece):
-                        states.append(piece)
-                        break
+            shared = 0
+            for a, b in zip(path, word):
+                if a != b:
+                    break
+                shared += 1
+            del states[shared + 1 :]
+            for end in range(shared + 1, len(word) + 1):
+                for length in lengths(word[max(0, end - 3) : end], (2, 1)):
+                    if length > end:
+                        continue
+                    piece, before = word[end - length : end], states[end - length]
+                    if length == 1 or piece in known:
+                        fits = follows.get((before, piece))
+                        if self.fits(before, piece) if fits is None else fits:
+                            states.append(piece)
+                            break
             path, end, ids = word, len(word), []
             while end:
                 piece = states[end]
                 i = self.ids.get(piece)
-                ids += [i] if i is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
+                if i is not None:
+                    ids.append(i)
+                else:
+                    ids += [self.byte_ids[b] for b in reversed(piece.encode())]
                 end -= len(piece)
             self.words[word] = ids[::-1]
 
