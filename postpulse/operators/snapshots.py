@@ -252,15 +252,16 @@ def capture_delay(bronze: DataFrame) -> DataFrame:
 
     A post's first capture is its earliest stored snapshot (ties resolve to
     the smallest community, then creation time, NULLs lowest); its delay is
-    that fetch time minus its creation time, in seconds (negative when the
-    clocks disagree). Posts whose first snapshot lacks a community or a
+    that fetch time minus its creation time, both in whole seconds (negative
+    when the clocks disagree), so that a community's median holds one count
+    for each second of delay, not one value for each post. Posts whose first snapshot lacks a community or a
     creation time are left out. Per community: posts, exact median and mean
     delay.
     """
     first = bronze.groupBy("post_id").agg(
         F.min(F.struct("fetched_at", "subreddit", "created_utc")).alias("_f")
     )
-    delay = (F.unix_micros(F.col("_f.fetched_at")) - F.unix_micros(F.col("_f.created_utc"))) / 1_000_000
+    delay = F.unix_seconds(F.col("_f.fetched_at")) - F.unix_seconds(F.col("_f.created_utc"))
     captured = first.where(F.col("_f.subreddit").isNotNull() & F.col("_f.created_utc").isNotNull()).select(
         F.col("_f.subreddit").alias("subreddit"), delay.alias("delay")
     )
@@ -406,7 +407,7 @@ WITH f AS (
     PARTITION BY post_id ORDER BY fetched_at, subreddit NULLS FIRST, created_utc NULLS FIRST) AS rn
   FROM bronze_snapshots
 ), d AS (
-  SELECT subreddit, (epoch_us(fetched_at) - epoch_us(created_utc)) / 1000000.0 AS delay
+  SELECT subreddit, floor(epoch(fetched_at)) - floor(epoch(created_utc)) AS delay
   FROM f WHERE rn = 1 AND subreddit IS NOT NULL AND created_utc IS NOT NULL
 )
 SELECT subreddit, count(*) AS posts, quantile_cont(delay, 0.5)::DOUBLE AS median_delay_seconds,

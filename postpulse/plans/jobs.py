@@ -116,17 +116,9 @@ def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return stage_listings(spark, T.listings(spark, folder), fresh_dir(spark, "listing_ingest"))
 
 
-def _all_communities(responses: DataFrame) -> str:
-    names = [r[0] for r in responses.select("subreddit").distinct().orderBy("subreddit").collect()]
-    return ",".join(names)
-
-
 def listing_union(spark: SparkSession, folder: str, communities: str | None = None) -> DataFrame:
     """Posts of a comma-separated community list (default: every community present), duplicates kept."""
-    responses = T.listings(use_utc(spark), folder)
-    if communities is None:
-        communities = _all_communities(responses)
-    return L.listing_union(responses, communities)
+    return L.listing_union(T.listings(use_utc(spark), folder), communities)
 
 
 def listing_publish(
@@ -140,10 +132,8 @@ def listing_publish(
     rejects), publish each as a keyed message, and report per community."""
     use_utc(spark)
     responses = T.listings(spark, folder)
-    if communities is None:
-        communities = _all_communities(responses)
     work = fresh_dir(spark, "listing_publish")
-    names = L.split_communities(communities) or []
+    names = L.split_communities(communities)
     staged = stage_listings(spark, L.select_communities(responses, names), work)
     posts = L.repeat_by_selection(staged, names)
     M.publish(M.encode(posts).select("key", "value"), target or f"{work}/topic", sink=sink)

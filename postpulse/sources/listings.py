@@ -286,15 +286,21 @@ def _selection(spark, names: list[str]) -> DataFrame:
     return listed.groupBy("subreddit").agg(F.count(F.lit(1)).alias("_times"))
 
 
-def select_communities(responses: DataFrame, names: list[str]) -> DataFrame:
-    """Landed responses of the listed communities (exact names)."""
+def select_communities(responses: DataFrame, names: list[str] | None) -> DataFrame:
+    """Landed responses of the listed communities (exact names); without a
+    list, those of every named community."""
+    if names is None:
+        return responses.where(F.col("subreddit").isNotNull())
     if not names:
         return responses.limit(0)
     return responses.join(F.broadcast(_selection(responses.sparkSession, names)), "subreddit", "left_semi")
 
 
-def repeat_by_selection(posts: DataFrame, names: list[str]) -> DataFrame:
-    """Each post once per time its community is listed; unlisted communities drop."""
+def repeat_by_selection(posts: DataFrame, names: list[str] | None) -> DataFrame:
+    """Each post once per time its community is listed; unlisted communities
+    drop. Without a list, every post once."""
+    if names is None:
+        return posts
     if not names:
         return posts.limit(0)
     times = F.broadcast(_selection(posts.sparkSession, names))
@@ -304,13 +310,13 @@ def repeat_by_selection(posts: DataFrame, names: list[str]) -> DataFrame:
     return repeated.select(*schemas.BRONZE_COLUMNS)
 
 
-def listing_union(responses: DataFrame, communities: str | list[str]) -> DataFrame:
-    """Posts of the configured communities, concatenated with duplicates kept.
+def listing_union(responses: DataFrame, communities: str | list[str] | None = None) -> DataFrame:
+    """Posts of the configured communities (default: all), concatenated with duplicates kept.
 
     A name listed twice contributes its posts twice; names match exactly.
     The selection is a parameter list, so it is broadcast.
     """
-    names = split_communities(communities) or []
+    names = split_communities(communities)
     return repeat_by_selection(listing_ingest(select_communities(responses, names)), names)
 
 
