@@ -3,12 +3,13 @@
 Every pair of neighbouring words of a text is joined, by hash, to the places
 where a license template has the same pair. A match at text word ``i`` and
 template word ``j`` is a vote for the diagonal ``i - j``: the place where the
-template would have to start. Votes are counted per diagonal; neighbouring
-diagonals, which a word added or left out pulls apart, are merged; a span
-counts when enough of its template's pairs stand there.
+template would have to start. Neighbouring diagonals, which a word added or
+left out pulls apart, are merged to spans.
 
 Short templates are the names of licenses and must be there in full. Notices
-are longer and may differ in some words.
+are longer and may differ in some words: a span holds one when enough of its
+template's pairs stand there, each counted once and in the template's order,
+among them one with the words that tell the license from others (``TELLING``).
 
 Defined results: a null or empty text has no words and no labels; repeated
 rows give repeated results; an empty table gives an empty result.
@@ -16,7 +17,7 @@ rows give repeated results; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.plan import fence
@@ -45,29 +46,70 @@ NOTICES = {
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
     "licensed under cc by nd": "cc-by-nd",
+    "licensed under cc by nc sa": "cc-by-nc-sa",
+    "licensed under cc by nc nd": "cc-by-nc-nd",
     "all rights reserved": "all-rights-reserved",
 }
 
+# Words, one or two in a row, without which a notice is one of another license.
+TELLING = {
+    "gpl-notice": "gnu general",
+    "gpl-work": "gnu general",
+    "apache-work": "apache",
+    "cc-by-nc": "by nc",
+    "cc-by-sa": "by sa",
+    "cc-by-nd": "by nd",
+    "cc-by-nc-sa": "nc sa",
+    "cc-by-nc-nd": "nc nd",
+}
+
 
 def template_pairs(spark: SparkSession, names: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """One row per template and pair of neighbouring words, ``j`` being the
-    place of the pair's first word."""
+    place of the pair's first word and ``telling`` whether it holds the words
+    that tell the license (every pair does where none are named)."""
     pairs = []
     for group, exact in ((names, True), (notices, False)):
         for phrase, label in group.items():
             words = phrase.split(" ")
-            pairs += [(label, exact, len(words) - 1, j, *pair) for j, pair in enumerate(zip(words, words[1:]))]
-    rows = spark.createDataFrame(pairs, "label string, exact boolean, pairs int, j int, first string, second string")
+            told = f" {TELLING[label]} " if label in TELLING else " "
+            pairs += [(label, exact, len(words) - 1, j, told in f" {a} {b} ", a, b) for j, (a, b) in enumerate(zip(words, words[1:]))]
+    rows = spark.createDataFrame(pairs, "label string, exact boolean, pairs int, j int, telling boolean, first string, second string")
     return rows.withColumn("hash", F.xxhash64("first", "second"))
 
 
+def longest_run(votes: Column, pairs: Column) -> Column:
+    """(length, first) of the most votes that follow each other both in the
+    text and in the template, no step drifting by more than ``DRIFT`` words,
+    with a telling pair among them; length 0 if there are none.
+
+    Only votes within reach of the next one are kept, so a long text costs its
+    length."""
+    none = F.struct(F.lit(0).alias("length"), F.lit(0).alias("first"))
+    reach = F.array().cast("array<struct<at:int,j:int,run:struct<length:int,first:int>,told:struct<length:int,first:int>>>")
+
+    def longer(run: Column, start: Column) -> Column:
+        return F.struct((run.length + 1).alias("length"), F.when(run.length > 0, run["first"]).otherwise(start).alias("first"))
+
+    def add(state: Column, vote: Column) -> Column:
+        before = F.filter(state.reach, lambda r: (r.at < vote.at) & (r.j < vote.j) & (F.abs(vote.at - vote.j - r.at + r.j) <= DRIFT))
+        run = longer(F.coalesce(F.array_max(F.transform(before, lambda r: r.run)), none), vote.at)
+        told = F.coalesce(F.array_max(F.transform(before, lambda r: r.told)), none)
+        told = F.when(vote.telling, run).when(told.length > 0, longer(told, vote.at)).otherwise(none)
+        near = F.filter(state.reach, lambda r: r.at >= vote.at - pairs - DRIFT)
+        here = F.struct(vote.at.alias("at"), vote.j.alias("j"), run.alias("run"), told.alias("told"))
+        return F.struct(F.greatest(state.best, told).alias("best"), F.concat(near, F.array(here)).alias("reach"))
+
+    return F.aggregate(F.array_sort(votes), F.struct(none.alias("best"), reach.alias("reach")), add, lambda state: state.best)
+
+
 def scan(docs: DataFrame, text: str = "text", carry: str = "*", names: dict[str, str] = NAMES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """Per row of ``docs``: its columns ``carry`` as struct ``document``,
     ``n_words`` and ``spans``, an array of (label, exact, first, share): where
     a template starts and how much of it stands there.
 
     The template table is broadcast: it is as large as the template texts.
-    What is shuffled is one row per document and one per diagonal with votes.
+    What is shuffled is one row per document and one per diagonal with its votes.
     """
     words = fence(
         docs.select(
@@ -86,22 +128,28 @@ def scan(docs: DataFrame, text: str = "text", carry: str = "*", names: dict[str,
     templates = F.broadcast(template_pairs(docs.sparkSession, names, notices)).alias("t")
     same = (F.col("p.hash") == F.col("t.hash")) & (F.col("p.first") == F.col("t.first")) & (F.col("p.second") == F.col("t.second"))
     votes = placed.alias("p").join(templates, same, "left").filter(F.col("label").isNotNull() | (F.col("at") == 0))
+    vote = F.struct((F.col("at") - 1).alias("at"), "j", "telling")
     diagonals = votes.groupBy("row", "document", "n_words", "label", "exact", "pairs", (F.col("at") - 1 - F.col("j")).alias("diagonal")).agg(
-        F.count("j").alias("votes"), F.min("j").alias("lowest")
+        F.collect_list(vote).alias("votes")
     )
     # A span starts where its template has no diagonal close before it.
     near = Window.partitionBy("row", "label").orderBy("diagonal")
     begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > DRIFT, F.lit(True)) | F.col("exact")
     spans = diagonals.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(near.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = spans.groupBy("row", "document", "n_words", "label", "exact", "pairs", "span").agg(
-        F.sum("votes").alias("votes"), F.min(F.col("diagonal") + F.col("lowest")).alias("first")
-    )
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
-    enough = F.when(F.col("exact"), share == 1.0).otherwise(share >= NOTICE_SHARE)
-    found = F.when(F.col("label").isNotNull() & enough, F.struct("label", "exact", "first", share.alias("share")))
-    return merged.groupBy("row").agg(
+    merged = spans.groupBy("row", "document", "n_words", "label", "exact", "pairs", "span").agg(F.flatten(F.collect_list("votes")).alias("votes"))
+    # The pairs of a name stand on one diagonal, so each is there once.
+    whole = F.struct(F.size("votes").alias("length"), F.array_min("votes.at").alias("first"))
+    least = F.when(F.col("exact"), F.col("pairs")).otherwise(F.ceil(F.col("pairs") * NOTICE_SHARE))
+    run = F.when(F.col("label").isNotNull() & (F.size("votes") >= least), F.when(F.col("exact"), whole).otherwise(longest_run(F.col("votes"), F.col("pairs"))))
+    merged = fence(merged.select("row", "document", "n_words", "label", "exact", "pairs", least.alias("least"), run.alias("run")))
+    share = F.col("run.length") / F.col("pairs")
+    found = F.when(F.col("run.length") >= F.col("least"), F.struct("label", "exact", "run.first", share.alias("share")))
+    scanned = merged.groupBy("row").agg(
         F.first("document").alias("document"), F.first("n_words").cast("long").alias("n_words"), F.collect_list(found).alias("spans")
-    ).drop("row")
+    )
+    # Where a longer label goes on from a shorter one, as cc-by-nc-sa from cc-by-nc, the notice is that of the longer.
+    goes_on = lambda s: F.exists("spans", lambda t: ~t.exact & (t["first"] == s["first"]) & F.startswith(t.label, F.concat(s.label, F.lit("-"))))
+    return scanned.select("document", "n_words", F.filter("spans", lambda s: s.exact | ~goes_on(s)).alias("spans"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,23 @@ def test_licenses(docs):
     assert "apache-work" in {s.label for s in got[9].spans}
 
 
+def test_notices_name_their_own_license(spark):
+    texts = {
+        "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc"},
+        "Licensed under CC BY-NC-SA 4.0.": {"cc-by", "cc-by-nc-sa"},
+        "licensed under the GNU General Public License, version 3.": {"gpl", "gpl-work"},
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": set(),
+        "to any person " * 20: set(),
+        "reserved rights " * 3 + "all rights": set(),
+        "obtaining a copy of this software free of charge to any person permission is hereby granted": set(),
+        "word " * 50 + "Permission is hereby granted, free of charge, to any person getting a copy of this software and the associated documentation files": {"mit-notice"},
+    }
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.spans for r in licenses.scan(frame).select("document.doc_id", "spans").collect()}
+    assert {t: {s.label for s in got[i]} for i, t in enumerate(texts)} == texts
+    assert [s["first"] for s in got[len(texts) - 1]] == [50]
+
+
 def test_personal_data(docs):
     found = {r.document.doc_id: r for r in personal_data.find(docs).collect()}
     spans = lambda i, kind: [TEXTS[i][s.start : s.end] for s in found[i][kind]]
