@@ -4,13 +4,11 @@ Two documents link when their sets of distinct n-grams have a Jaccard
 similarity of at least ``percent`` hundredths, tested in whole numbers.
 
 1. Equal sets are one set from here on, represented by their smallest id.
-2. Linked sets differ in few n-grams. The hash range is cut into more slices
-   than that, so most slices hold no difference. ``SLICES`` of them are
-   compared, those with fewer than ``LEAST`` n-grams left out: of pairs that
-   just reach the similarity, fewer than one in 10^7 agree in none. Sets with
-   a common slice form families; common words or a shared passage rarely bring
-   unrelated texts together. Short sets use single n-grams for slices and miss
-   nothing.
+2. All n-grams have one order, those that many texts hold coming last. Linked
+   sets differ in so few n-grams that, near their starts, they always have
+   ``RUN`` neighbours in common with nothing between them (``run_keys``). Sets
+   with a common run form families, so no link is missed; common words or a
+   shared passage rarely bring unrelated texts together.
 3. A family's sets, most frequent n-gram first, go into a prefix tree. Each
    set walks the tree, counting its overlap once for all sets that begin
    alike, and leaves out branches whose remaining length cannot reach the
@@ -43,11 +41,11 @@ from postpulse.llm.texts import stored, table, text_of
 WORDS = 5
 PERCENT = 80
 BLOCK = 1_000_000
-SINGLE_UP_TO = 40
-SLICES = 64
-LEAST = 3
+RUN = 3
+SAMPLE = 0.01
+FREQUENT = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
-SETS = "id bigint, n bigint, sum bigint, mix bigint, slices array<bigint>"
+SETS = "id bigint, n bigint, sum bigint, mix bigint, runs array<bigint>"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -73,50 +71,56 @@ def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
     return sets
 
 
-def size_class(n: int, percent: int) -> tuple[int, int, int]:
-    """Number, first size and first size beyond the class of sets of size n."""
-    low, number = 1, 0
-    while True:
-        high = low * 100 * 100 // (percent * percent) + 2
-        if n < high:
-            return number, low, high
-        low, number = high, number + 1
+def run_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> list[int]:
+    """Hashes of runs of neighbours at the start of the set; two sets that
+    reach the similarity always share one.
 
-
-def slices(grams: np.ndarray, percent: int) -> list[int]:
-    """Hashes of the set's slices, under its own size class and, where it can
-    link with a set of the next class, under that one too."""
+    Let c n-grams be common and d differ. Each differing one breaks at most
+    RUN - 1 runs of common neighbours, so one of the first (RUN - 1) * d + 1 is
+    whole, if there are as many. With the set's own differing n-grams before
+    it, it starts at most RUN * (100 - percent) hundredths into either set.
+    Where sets are too small for that, or the similarity too low, single
+    n-grams serve as runs; sizes between get both.
+    """
     n, keys = len(grams), []
-    number, _, high = size_class(n, percent)
-    classes = [(number, high)]
-    if n * 100 >= high * percent:
-        classes.append((number + 1, size_class(high, percent)[2]))
-    for number, high in classes:
-        apart = (100 - percent) * (high - 1) // percent + 1
-        salt = mixed(np.array([number], dtype="uint64"))
-        if high <= SINGLE_UP_TO:
-            found = mixed(grams[: apart + 1] + salt)
-        else:
-            place = mixed(grams) % np.uint64(apart + 1)
-            taken = np.flatnonzero(place < SLICES)
-            order = taken[np.argsort(place[taken], kind="stable")]
-            place = place[order]
-            first = np.flatnonzero(np.diff(place, prepend=np.uint64(SLICES)))
-            full = np.diff(first, append=len(place)) >= LEAST
-            found = mixed(np.add.reduceat(mixed(grams[order] * ODD), first) + salt + place[first])[full]
-        keys += found.view("int64").tolist()
+    late = np.isin(grams, frequent)
+    grams = np.concatenate([grams[~late], grams[late]])
+    slack = percent - (RUN - 1) * (100 - percent)
+    for width, fits in ((1, n * slack < 100 * RUN), (RUN, n * slack >= RUN * percent)):
+        if fits:
+            starts = min(width * (100 - percent) * n // 100, n - width) + 1
+            found = np.full(starts, width, dtype="uint64")
+            for k in range(width):
+                found = mixed(found * ODD + grams[k : k + starts])
+            keys += found.view("int64").tolist()
     return keys
 
 
-def describe(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
+def describe(batches: Iterator[pd.DataFrame], words: int, percent: int, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at : at + 500]
             rows = []
             for id_, grams in zip(part.id, ngram_sets(list(part.text), words)):
                 sums = [int(x.sum(dtype="uint64").astype("int64")) for x in (grams, mixed(grams * ODD))]
-                rows.append((id_, len(grams), *sums, slices(grams, percent) if len(grams) else []))
-            yield pd.DataFrame(rows, columns=["id", "n", "sum", "mix", "slices"])
+                rows.append((id_, len(grams), *sums, run_keys(grams, percent, frequent) if len(grams) else []))
+            yield pd.DataFrame(rows, columns=["id", "n", "sum", "mix", "runs"])
+
+
+def list_ngrams(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for at in range(0, len(batch), 500):
+            sets = ngram_sets(list(batch.text.iloc[at : at + 500]), words)
+            yield pd.DataFrame({"gram": np.concatenate(sets).view("int64")})
+
+
+def frequent_ngrams(texts: DataFrame, words: int) -> np.ndarray:
+    """Up to ``FREQUENT`` n-grams that several texts of a sample hold. They only
+    set the order of n-grams: any order gives the same links, this one
+    smaller families."""
+    grams = texts.select("text").sample(SAMPLE, seed=1).mapInPandas(partial(list_ngrams, words=words), "gram bigint")
+    often = grams.groupBy("gram").count().filter("count > 2").orderBy(F.desc("count"), "gram").limit(FREQUENT)
+    return often.select("gram").toPandas().gram.to_numpy(dtype="int64").view("uint64")
 
 
 class Node:
@@ -219,15 +223,17 @@ def link_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text", wor
     """``id``, ``n`` (size of the n-gram set) and ``component`` (smallest id
     reachable by links) for each row of ``docs``."""
     texts = docs.select(F.col(id_).cast("long").alias("id"), text_of(text).alias("text"))
-    sets = stored(texts.mapInPandas(partial(describe, words=words, percent=percent), SETS), "ngram-sets")
+    describing = partial(describe, words=words, percent=percent, frequent=frequent_ngrams(texts, words))
+    sets = stored(texts.mapInPandas(describing, SETS), "ngram-sets")
     same = ["n", "sum", "mix"]
     usable = sets.filter("n > 0 AND id IS NOT NULL")
-    classes = stored(usable.groupBy(*same).agg(F.min("id").alias("first"), F.min_by("slices", "id").alias("slices")), "ngram-classes")
+    classes = stored(usable.groupBy(*same).agg(F.min("id").alias("first")), "ngram-classes")
 
-    # One shuffle brings equal slices together; each set links to the first.
-    keyed = classes.select(F.col("first").alias("a"), F.explode("slices").alias("slice")).repartition("slice")
-    least = keyed.groupBy("slice").agg(F.min("a").alias("b"), F.count("*").alias("sets")).filter("sets > 1").drop("sets")
-    families = components(keyed.join(least, "slice").select("a", "b").filter("a != b")).withColumnRenamed("component", "family")
+    # One shuffle brings equal runs together; each set links to the first.
+    firsts, _ = may_be_in(usable.select("id", "runs"), F.col("id"), classes.select(F.col("first").alias("id")))
+    keyed = firsts.select(F.col("id").alias("a"), F.explode("runs").alias("run")).repartition("run")
+    least = keyed.groupBy("run").agg(F.min("a").alias("b"), F.count("*").alias("sets")).filter("sets > 1").drop("sets")
+    families = components(keyed.join(least, "run").select("a", "b").filter("a != b")).withColumnRenamed("component", "family")
 
     sized = families.join(classes.select(F.col("first").alias("id"), "n"), "id")
     parts = sized.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("parts"))
@@ -239,8 +245,8 @@ def link_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text", wor
     links = grouped.mapInPandas(partial(join_families, words=words, percent=percent), "a bigint, b bigint")
 
     joined = components(links).withColumnRenamed("id", "first")
-    named = classes.drop("slices").join(joined, "first", "left").withColumn("component", F.coalesce("component", "first")).drop("first")
-    return sets.drop("slices").join(named, same, "left").select("id", "n", F.coalesce("component", "id").alias("component"))
+    named = classes.join(joined, "first", "left").withColumn("component", F.coalesce("component", "first")).drop("first")
+    return sets.drop("runs").join(named, same, "left").select("id", "n", F.coalesce("component", "id").alias("component"))
 
 
 def keep_first(docs: DataFrame, id_: str = "doc_id", text: str = "text") -> DataFrame:

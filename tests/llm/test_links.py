@@ -40,6 +40,21 @@ def test_jaccard_join_equals_brute_force(spark):
     assert got == {k: (len(sets[k]), want[k]) for k in sets}
 
 
+def test_sets_at_the_similarity_always_share_a_run():
+    rng = np.random.default_rng(5)
+    for percent in (50, 80, 90):
+        for _ in range(8000):
+            n = int(rng.integers(1, 120))
+            # Of all grams, as many differ as the similarity allows.
+            apart = n * (100 - percent) // 100
+            grams = rng.integers(0, 1 << 63, n, dtype="uint64")
+            cut = int(rng.integers(0, apart + 1))
+            frequent = rng.choice(grams, n // 3)
+            a, b = np.sort(grams[cut:]), np.sort(np.concatenate([grams[:cut], grams[apart:]]))
+            keys = [set(jaccard_join.run_keys(x, percent, frequent)) for x in (a, b)]
+            assert keys[0] & keys[1], (percent, n, cut)
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 16))
