@@ -33,10 +33,12 @@ from postpulse.llm.texts import table, text_of
 
 TRAINING_PAGES = 800
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
     re.DOTALL | re.IGNORECASE,
 )
+# What stands in these is no text of the page, if they are closed.
+HIDDEN = {"noscript", "template", "svg", "iframe", "object", "select", "button"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th", "pre", "blockquote", "figcaption"}
 BLOCKS = TEXT_BLOCKS | {
     "address", "article", "aside", "body", "center", "details", "div", "dl", "fieldset", "figure", "footer", "form", "header",
@@ -50,6 +52,20 @@ ASIDE_WORDS = re.compile(
 MAIN_WORDS = re.compile(r"\b(article|content|main|post|entry|story|body|text)\b")
 
 
+def hidden_parts(tokens: list[tuple]) -> dict[int, int]:
+    """First and last token of each closed element of ``HIDDEN``. A closing tag
+    ends the last open element of its name; one left open hides nothing."""
+    opened, parts = {tag: [] for tag in HIDDEN}, {}
+    for i, (_, closing, tag, attributes, _) in enumerate(tokens):
+        if tag and (tag := tag.lower()) in HIDDEN:
+            if not closing:
+                if not attributes.endswith("/"):
+                    opened[tag].append(i)
+            elif opened[tag]:
+                parts[opened[tag].pop()] = i
+    return parts
+
+
 class Page:
     """Block elements in page order: tag, parent, depth, attributes, and the
     texts that stand directly in them as (element, text, characters in links)."""
@@ -66,8 +82,12 @@ class Page:
                 self.texts.append((path[-1], text, min(linked, len(text))))
             held, linked = [], 0
 
-        for m in TOKEN.finditer(source):
-            _, closing, tag, attributes, text = m.groups()
+        tokens = [m.groups() for m in TOKEN.finditer(source)]
+        hidden, hidden_to = hidden_parts(tokens), -1
+        for i, (_, closing, tag, attributes, text) in enumerate(tokens):
+            hidden_to = max(hidden_to, hidden.get(i, -1)) if i > hidden_to else hidden_to
+            if i <= hidden_to:
+                continue
             if text is not None:
                 held.append(text)
                 linked += len(text) if in_link else 0

@@ -102,3 +102,11 @@ def test_main_text(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<article><h1>A &amp; b</h1><p>x\n y.<p>z &eacute;t</article><nav><a href='/'>Home</a></nav>"), (4, "u", "<div <p a='")]
     got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
     assert got[1] == got[2] == "" and got[3] == "A & b\nx y.\nz ét" and 4 in got
+
+
+def test_only_closed_elements_hide_text():
+    # Markup broken on purpose.
+    read = lambda source: [text for _, text, _ in main_text.Page(source).texts]
+    for start in ("<svg a='b'/>", "<button>", "<iframe src='x' />", "<script src='x'/>", "<title-bar></title-bar>", "<button-group>"):
+        assert read(f"{start}<p>one</p><button>no</button><p>two</p>") == ["one", "two"], start
+    assert read("<p>a<svg><svg>no</svg>no</svg>b</p><select><option>no</select><script>no") == ["ab"]
