@@ -3,9 +3,10 @@ words raise or lower their score.
 
 Kinds with a fixed form (``email``, ``ip``, ``card``, ``phone``) need only
 their check: parts of an address up to 255, the Luhn digit, the number of
-digits. An ``iban`` must pass the mod-97 check. A nine-digit ``account``
+digits. An ``iban`` has the length its country sets and must pass the mod-97
+check. A nine-digit ``account``
 number proves nothing by itself: it counts when a word such as "account" or
-"passport" stands shortly before it.
+"passport" stands shortly before it, or before the list of numbers it is in.
 
 Spans are code-point offsets into the whole text, end exclusive; those of one
 kind never overlap. Defined results: a null text counts as empty; repeated
@@ -27,6 +28,29 @@ from postpulse.llm.texts import table, text_of
 BASE = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 30
 LEAST_SCORE = 0.5
+# What parts the members of a list: no word but "and" or "or".
+LISTED = r"(?i)^(?:[^\p{L}\p{N}]|\b(?:and|or|und|oder|et|ou|y|o)\b)*$"
+
+# Characters of an IBAN, spaces aside, and the countries that use so many.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """Groups of four, spaced or not, as many as the country has; a country
+    not listed may have any length."""
+    forms = []
+    for length, countries in IBAN_LENGTHS.items():
+        fours, rest = divmod(length - 4, 4)
+        end = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}{end}")
+    listed = " ".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    forms.append(f"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?")
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 
 def digits(found: Column) -> Column:
@@ -84,7 +108,7 @@ KINDS = {
     # A whole run of digits with single separators, of 13 to 19 digits.
     "card": Kind(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "", luhn),
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(digits(m)).between(9, 15)),
-    "iban": Kind(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "", mod_97),
+    "iban": Kind(iban_pattern(), "", mod_97),
     "account": Kind(
         r"(?<![0-9A-Za-z.+-])[0-9]{9}(?![0-9A-Za-z])", "", lambda m: F.lit(True), 0.2, r"(?i)\b(account|konto|compte|cuenta|passport|reisepass|ssn|tax id)\b"
     ),
@@ -103,13 +127,14 @@ def spans_of(text: str, name: str, kind: Kind) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state.end + F.length(pair.gap)
         end = start + F.length(pair.found)
-        before = F.right(pair.gap, F.lit(CONTEXT_CHARS))
-        score = F.lit(kind.alone) + F.when(before.rlike(kind.context), 0.5).otherwise(0.0)
+        near = F.right(pair.gap, F.lit(CONTEXT_CHARS))
+        named = near.rlike(kind.context) | (state.named & (F.length(pair.gap) <= CONTEXT_CHARS) & near.rlike(LISTED))
+        score = F.lit(kind.alone) + F.when(named, 0.5).otherwise(0.0)
         span = F.struct(F.lit(name).alias("kind"), start.alias("start"), end.alias("end"), F.least(F.lit(1.0), score).alias("score"), pair.found.alias("found"))
-        return F.struct(end.alias("end"), F.concat(state.spans, F.array(span)).alias("spans"))
+        return F.struct(end.alias("end"), named.alias("named"), F.concat(state.spans, F.array(span)).alias("spans"))
 
     pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda f, g: F.struct(g.alias("gap"), f.alias("found")))
-    start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
+    start = F.struct(F.lit(0).alias("end"), F.lit(False).alias("named"), none.alias("spans"))
     spans = F.aggregate(pairs, start, add, lambda state: state.spans)
     likely = F.contains(F.col(text), F.lit(kind.hint)) if kind.hint else F.col(text).rlike(kind.pattern)
     sure = F.filter(spans, lambda s: (s.score >= LEAST_SCORE) & kind.confirmed(s.found))

@@ -92,6 +92,14 @@ def test_personal_data(docs):
     assert clean[0] is None and clean[6] == TEXTS[6]
 
 
+def test_personal_data_beside_other_data(spark):
+    # Made-up accounts.
+    texts = ["ES91 2100 0418 4502 0005 1332 BIC CAIXESBB, BE68 5390 0754 7034 EUR", "account 123456789, 987654321 and 123123123, order 123456789"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(frame).collect()}
+    assert clean == {0: "<iban> BIC CAIXESBB, <iban> EUR", 1: "account <account>, <account> and <account>, order 123456789"}
+
+
 def test_sentencepiece_words_equal_the_library():
     from sentencepiece import SentencePieceProcessor
 
