@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.texts import table, text_of
-from postpulse.llm.tokens import token_ids, tokenizer_definition
+from postpulse.llm.tokens import document_ids, tokenizer_definition
 
 CAPACITY = 1024
 PIECE = 256
@@ -95,7 +95,7 @@ def pack_batches(batches: Iterator[pd.DataFrame], definition: bytes, capacity: i
 
     for batch in batches:
         for doc_id, text in zip(batch.doc_id, batch.text):
-            ids = token_ids(text, definition).tobytes() + end
+            ids = document_ids(text, definition).tobytes() + end
             total, start = len(ids) // 4, 0
             while start < total:
                 length = min(capacity if total - start >= capacity else piece, total - start)

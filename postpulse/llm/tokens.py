@@ -12,6 +12,8 @@ import numpy as np
 # How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# The vocabulary's one added token; its id follows those of the pieces.
+END_OF_TEXT = "<|endoftext|>"
 # The encoder's pattern gives up on a million white-space characters in a row.
 # Such a run is one unit but for its last character, so it is encoded apart.
 LONG_TEXT = 500_000
@@ -42,6 +44,16 @@ def token_ids(text: str, definition: bytes) -> np.ndarray:
     return np.concatenate(parts).astype("<u4", copy=False)
 
 
+def document_ids(text: str, definition: bytes) -> np.ndarray:
+    """As ``token_ids``, but with the added token's own id where ``text`` names
+    it. Conversations don't use this: a turn must not be able to write it."""
+    first, *others = text.split(END_OF_TEXT)
+    parts = [token_ids(first, definition)]
+    for other in others:
+        parts += [np.array([tokenizer(definition).max_token_value + 1], dtype="<u4"), token_ids(other, definition)]
+    return np.concatenate(parts) if others else parts[0]
+
+
 def text_from(ids: np.ndarray, definition: bytes) -> str:
     """The text that ``ids`` stand for."""
     return tokenizer(definition).decode(ids.tolist())

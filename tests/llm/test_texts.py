@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from postpulse.llm import licenses, packing, personal_data, quality, sentencepiece_words, sharding
-from postpulse.llm.tokens import token_ids, tokenizer_definition
+from postpulse.llm.tokens import document_ids, token_ids, tokenizer_definition
 
 TEXTS = [
     None, "", "   ", "one", "a b c a b c", "x\ny\nx\n\n \nx", "naïve été 日本語 \U0001f600 test", "word " * 400, "é" * 3000,
@@ -125,11 +125,23 @@ def test_token_ids_equal_the_library(plain_ids):
         assert token_ids(text, tokenizer_definition()).tolist() == plain_ids(text), text[:20]
 
 
-def test_packing_holds_every_id_once(docs, plain_ids):
+@pytest.fixture(scope="module")
+def library_ids():
+    """The ids of a text by the tokenizers library as it is by default."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return lambda text: library.encode(text, add_special_tokens=False).ids
+
+
+def test_document_ids_equal_the_default_library(library_ids):
+    for text in [t or "" for t in TEXTS] + ["a <|endoftext|><|endoftext|>  b", "x" + " " * 600_000 + "<|endoftext|> y"]:
+        assert document_ids(text, tokenizer_definition()).tolist() == library_ids(text), text[:20]
+
+
+def test_packing_holds_every_id_once(docs, library_ids):
     definition = tokenizer_definition()
     rows = packing.pack(docs.repartition(2), definition).collect()
     for i, text in enumerate(TEXTS):
-        ids = [*plain_ids(text or ""), 0]
+        ids = [*library_ids(text or ""), 0]
         at = 0
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
             part = b"".join(x.to_bytes(4, "little") for x in ids[at : at + r.length])
