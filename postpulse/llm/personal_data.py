@@ -4,9 +4,10 @@ words raise or lower their score.
 Kinds with a fixed form (``email``, ``ip``, ``card``, ``phone``) need only
 their check: parts of an address up to 255, the Luhn digit, the number of
 digits. An ``iban`` has the length its country sets and must pass the mod-97
-check. A nine-digit ``account``
-number proves nothing by itself: it counts when a word such as "account" or
-"passport" stands shortly before it, or before the list of numbers it is in.
+check. A nine-digit ``account`` number or a ``birth_date`` proves nothing by
+itself: it counts when a word such as "passport" or "born" stands shortly
+before it, or before the list of numbers it is in, and words such as "invoice"
+speak against it.
 
 Spans are code-point offsets into the whole text, end exclusive; those of one
 kind never overlap. Defined results: a null text counts as empty; repeated
@@ -28,6 +29,7 @@ from postpulse.llm.texts import table, text_of
 BASE = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 30
 LEAST_SCORE = 0.5
+BLOCK_CHARS = 1000
 # What parts the members of a list: no word but "and" or "or".
 LISTED = r"(?i)^(?:[^\p{L}\p{N}]|\b(?:and|or|und|oder|et|ou|y|o)\b)*$"
 
@@ -83,69 +85,120 @@ def mod_97(found: Column) -> Column:
     return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
 
 
+def mentions(*words: str) -> str:
+    return rf"(?i)\b({'|'.join(words)})\b"
+
+
+NOTHING = r"(?!)"
+
+
 @dataclass(frozen=True)
 class Kind:
     """``pattern`` proposes; texts without ``hint`` are not searched;
-    ``confirmed`` checks a proposal; ``alone`` is its score without context
-    and ``context`` the words before it that add 0.5."""
+    ``confirmed`` checks a proposal; ``alone`` is its score without context.
+    Words shortly before it add 0.5 (``raised``) or take 0.4 (``lowered``)."""
 
     pattern: str
     hint: str
     confirmed: Callable[[Column], Column]
     alone: float = 1.0
-    context: str = r"(?!)"
+    raised: str = NOTHING
+    lowered: str = NOTHING
+
 
+NOT_PERSONAL = ("order", "invoice", "ticket", "tracking", "serial", "part", "isbn", "bestellung", "rechnung", "pedido", "commande")
 
+# The kinds with a fixed form stay above the least score in any context.
 # A look-behind starts each search where a run of characters starts, or where
 # the match before ended (\G): a long run is then read once, not once per place.
+# Loops are possessive, since a loop that may give back takes stack for each turn.
 KINDS = {
-    "email": Kind(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", "@", lambda m: F.lit(True)),
+    "email": Kind(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", lambda m: F.lit(True)),
     "ip": Kind(
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         ".",
         lambda m: F.forall(F.split(m, r"\."), lambda part: (F.length(F.ltrim(part, F.lit("0"))) <= 3) & (F.substring(F.concat(F.lit("000"), part), -3, 3).cast("int") <= 255)),
+        0.9, mentions("ip", "host", "server", "client"), mentions("version", "release", "build", "section"),
     ),
     # A whole run of digits with single separators, of 13 to 19 digits.
-    "card": Kind(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "", luhn),
-    "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(digits(m)).between(9, 15)),
-    "iban": Kind(iban_pattern(), "", mod_97),
+    "card": Kind(
+        r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "", luhn,
+        0.9, mentions("card", "visa", "mastercard", "amex", "credit", "karte", "tarjeta", "carte"), mentions(*NOT_PERSONAL),
+    ),
+    "phone": Kind(
+        r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda m: F.length(digits(m)).between(9, 15),
+        0.9, mentions("tel", "phone", "mobile", "call", "fax", "telefon", "handy"), mentions(*NOT_PERSONAL),
+    ),
+    "iban": Kind(iban_pattern(), "", mod_97, 0.9, mentions("iban", "account", "konto", "compte", "cuenta")),
     "account": Kind(
-        r"(?<![0-9A-Za-z.+-])[0-9]{9}(?![0-9A-Za-z])", "", lambda m: F.lit(True), 0.2, r"(?i)\b(account|konto|compte|cuenta|passport|reisepass|ssn|tax id)\b"
+        r"(?<![0-9A-Za-z.+-])[0-9]{9}(?![0-9A-Za-z])", "", lambda m: F.lit(True),
+        0.2, mentions("account", "konto", "compte", "cuenta", "passport", "reisepass", "ssn", "tax id"), mentions(*NOT_PERSONAL),
+    ),
+    "birth_date": Kind(
+        r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})(?![0-9/-])", "", lambda m: F.lit(True),
+        0.2, mentions("born", "birth", "birthday", "dob", "geboren", "nacido", "nacida"),
     ),
 }
 
 
-def spans_of(text: str, name: str, kind: Kind) -> Column:
-    """Spans of one kind in the column ``text``, each with kind, start, end
-    and score. The gaps and the matches alternate, so their lengths add up to
-    the places."""
-    pattern = F.lit(kind.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, kind.pattern, -1)
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double,found:string>>")
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state.end + F.length(pair.gap)
-        end = start + F.length(pair.found)
-        near = F.right(pair.gap, F.lit(CONTEXT_CHARS))
-        named = near.rlike(kind.context) | (state.named & (F.length(pair.gap) <= CONTEXT_CHARS) & near.rlike(LISTED))
-        score = F.lit(kind.alone) + F.when(named, 0.5).otherwise(0.0)
-        span = F.struct(F.lit(name).alias("kind"), start.alias("start"), end.alias("end"), F.least(F.lit(1.0), score).alias("score"), pair.found.alias("found"))
-        return F.struct(end.alias("end"), named.alias("named"), F.concat(state.spans, F.array(span)).alias("spans"))
-
-    pairs = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda f, g: F.struct(g.alias("gap"), f.alias("found")))
-    start = F.struct(F.lit(0).alias("end"), F.lit(False).alias("named"), none.alias("spans"))
-    spans = F.aggregate(pairs, start, add, lambda state: state.spans)
-    likely = F.contains(F.col(text), F.lit(kind.hint)) if kind.hint else F.col(text).rlike(kind.pattern)
-    sure = F.filter(spans, lambda s: (s.score >= LEAST_SCORE) & kind.confirmed(s.found))
-    return F.when(likely, sure).otherwise(none)
+def running(values: Column, combine: Callable[[Column, Column], Column], none: int) -> Column:
+    """Each of ``values`` combined with all before it. Every step reaches twice
+    as far back, so a long array takes few steps and is never copied per item."""
+    reach = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(reach, values, lambda done, back: F.transform(done, lambda x, i: combine(x, F.coalesce(F.get(done, i - back), F.lit(none)))))
+
+
+def add(a: Column, b: Column) -> Column:
+    return a + b
+
+
+def proposals(name: str, kind: Kind) -> Column:
+    """What the pattern finds in ``body``, each with the length and the end of
+    the text between it and the match before it."""
+    found = F.regexp_extract_all(F.col("body"), F.lit(kind.pattern), F.lit(0))
+    between = F.transform(F.split("body", kind.pattern, -1), lambda gap: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("near")))
+    both = F.filter(F.zip_with(found, between, lambda f, g: F.struct(f.alias("found"), g.gap.alias("gap"), g.near.alias("near"))), lambda pair: pair.found.isNotNull())
+    likely = F.contains("body", F.lit(kind.hint)) if kind.hint else F.col("body").rlike(kind.pattern)
+    return F.when(likely, both).otherwise(F.array().cast("array<struct<found:string,gap:int,near:string>>")).alias(name)
+
+
+def last_where(name: str, holds: Callable[[Column], Column]) -> Column:
+    """For each proposal, the place of the last one up to it for which
+    ``holds`` does, from 1; 0 if there is none."""
+    return running(F.transform(name, lambda p, i: F.when(holds(p), i + 1).otherwise(0)), F.greatest, 0)
+
+
+def scored(name: str, kind: Kind) -> Column:
+    """The confirmed spans among the proposals of one kind. Words count for a
+    whole list: from the last proposal that they precede up to the next one
+    that more than a separator parts from it."""
+    ends = F.col(f"{name}_ends")
+
+    def in_context(words: str) -> Column:
+        if words == NOTHING:
+            return F.transform(name, lambda p: F.lit(False))
+        apart = last_where(name, lambda p: (p.gap > CONTEXT_CHARS) | ~p.near.rlike(LISTED))
+        return F.zip_with(last_where(name, lambda p: p.near.rlike(words)), apart, lambda near, other: (near > 0) & (near >= other))
+
+    context = F.zip_with(in_context(kind.raised), in_context(kind.lowered), lambda up, down: F.when(up, 0.5).otherwise(0.0) - F.when(down, 0.4).otherwise(0.0))
+    placed = F.zip_with(name, ends, lambda p, end: F.struct(p.found.alias("found"), end.alias("end")))
+
+    def span(p: Column, moved: Column) -> Column:
+        score = F.round(F.least(F.lit(1.0), F.lit(kind.alone) + moved), 2)
+        return F.struct(F.lit(name).alias("kind"), (p.end - F.length(p.found)).alias("start"), p.end.alias("end"), score.alias("score"), p.found.alias("found"))
+
+    return F.filter(F.zip_with(placed, context, span), lambda s: (s.score >= LEAST_SCORE) & kind.confirmed(s.found)).alias(name)
 
 
 def find(docs: DataFrame, text: str = "text", carry: str = "*") -> DataFrame:
     """Per row of ``docs``: its columns ``carry`` as struct ``document``, the
     text as ``body``, and one array of confirmed spans for each kind."""
     bodies = fence(docs.select(F.struct(carry).alias("document"), text_of(text).alias("body")))
-    return fence(bodies.select("*", *[spans_of("body", name, kind).alias(name) for name, kind in KINDS.items()]))
+    proposed = fence(bodies.select("*", *[proposals(name, kind) for name, kind in KINDS.items()]))
+    # Texts between and matches take turns, so their lengths add up to the places.
+    lengths = lambda name: F.transform(name, lambda p: p.gap + F.length(p.found))
+    placed = fence(proposed.select("*", *[running(lengths(name), add, 0).alias(f"{name}_ends") for name in KINDS]))
+    return fence(placed.select("document", "body", *[scored(name, kind) for name, kind in KINDS.items()]))
 
 
 def listed(kinds: tuple[str, ...]) -> Column:
@@ -157,15 +210,22 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in angle
     brackets. Where spans overlap, the first names the place and all of them
     go. A null text stays null."""
-    found = find(docs, text).select("document", "body", F.array_sort(F.concat(*[F.transform(k, lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))) for k in KINDS])).alias("spans"))
-
-    def add(state: Column, span: Column) -> Column:
-        piece = F.concat(F.substring("body", state.at + 1, span.start - state.at), F.lit("<"), span.kind, F.lit(">"))
-        return F.struct(F.greatest(state.at, span.end).alias("at"), F.when(span.start >= state.at, F.concat(state.out, F.array(piece))).otherwise(state.out).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    clean = F.aggregate("spans", start, add, lambda s: F.concat(F.array_join(s.out, ""), F.substring("body", s.at + 1, F.length("body"))))
-    changed = fence(found).select("document", F.when(F.size("spans") > 0, clean).otherwise(F.col(f"document.`{text}`")).alias("clean"))
+    short = lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"))
+    found = fence(find(docs, text).select("document", "body", F.array_sort(F.concat(*[F.transform(k, short) for k in KINDS])).alias("spans")))
+    # The body in blocks: a piece is cut from its own, not from the whole text.
+    blocks = F.when(F.size("spans") > 0, F.regexp_extract_all("body", F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0)))
+    reached = fence(found.select("*", running(F.transform("spans", lambda s: s.end), F.greatest, 0).alias("ends"), blocks.alias("blocks")))
+
+    def cut(start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK_CHARS).cast("int")
+        held = F.slice("blocks", first + 1, F.floor(end / BLOCK_CHARS).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * BLOCK_CHARS + 1, end - start)
+
+    before = lambda i: F.coalesce(F.get("ends", i - 1), F.lit(0))
+    piece = lambda s, i: F.when(s.start >= before(i), F.concat(cut(before(i), s.start), F.lit("<"), s.kind, F.lit(">"))).otherwise("")
+    rest = cut(F.element_at("ends", -1), F.length("body"))
+    clean = F.when(F.size("spans") > 0, F.concat(F.array_join(F.transform("spans", piece), ""), rest)).otherwise(F.col(f"document.`{text}`"))
+    changed = fence(reached.select("document", clean.alias("clean")))
     return changed.select(*[(F.col("clean") if c == text else F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
@@ -177,4 +237,5 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in BASE],
         F.sha2(listed(BASE), 256).alias("base_sha256"),
         listed(tuple(KINDS)).alias("spans"),
+        F.transform(F.concat(*KINDS), lambda s: s.score).alias("scores"),
     )

@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import time
 import zlib
 
 import pytest
@@ -100,6 +102,46 @@ def test_personal_data_beside_other_data(spark):
     assert clean == {0: "<iban> BIC CAIXESBB, <iban> EUR", 1: "account <account>, <account> and <account>, order 123456789"}
 
 
+def base_spans(text):
+    """The fixed forms as plain patterns, checked one match at a time."""
+    luhn = lambda d: sum(int(x) if i % 2 == 0 else sum(divmod(2 * int(x), 10)) for i, x in enumerate(reversed(d))) % 10 == 0
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    return ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, (form, sure) in forms.items() for m in re.finditer(form, text) if sure(m[0]))
+
+
+def test_base_spans_equal_plain_patterns(spark):
+    # Strings put together at random, not real data.
+    rng = random.Random(8)
+    parts = ["a", "é", "😀", "@", ".", "-", " ", "+", "(", ")", "1", "23", "4111111111111111", "255", "4111 1111", "x.y", "b@c.de", "1.2.3.4", "+49 30 1234567", "order ", "\n", "tel "]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find(frame, carry="doc_id").select("document.doc_id", personal_data.listed(personal_data.BASE).alias("spans")).collect()}
+    assert got == {i: base_spans(t) for i, t in enumerate(texts)}
+
+
+def test_personal_data_in_very_long_texts(spark):
+    # Made-up addresses, as many as a mailing list holds.
+    texts = ["a@b" + ".c" * 100_000, "".join(f"user{i}@mail.org, é" for i in range(100_000)), "1." * 100_000, "+1" + " 2" * 100_000]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    started = time.monotonic()
+    clean = {r.doc_id: r.text for r in personal_data.redact(frame).collect()}
+    assert time.monotonic() - started < 60
+    assert clean[0] == "<email>" and clean[1] == "<email>, é" * 100_000
+
+
+def test_words_nearby_raise_and_lower_the_score(spark):
+    # Made-up numbers and dates.
+    texts = ["passport 123456789", "invoice, account 123456789", "born 1.2.1990", "on 1.2.1990", "call +49 30 1234567", "order +49 30 1234567"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.document.doc_id: [s.score for k in personal_data.KINDS for s in r[k]] for r in personal_data.find(frame).collect()}
+    assert found == {0: [0.7], 1: [], 2: [0.7], 3: [], 4: [1.0], 5: [0.5]}
+
+
 def test_sentencepiece_words_equal_the_library():
     from sentencepiece import SentencePieceProcessor
 
