@@ -1,10 +1,12 @@
 """Quality filtering by weak supervision.
 
 Each rule looks at one measure of a text and votes "bad" (-1) or "good" (1),
-or abstains (0). No rule decides alone. Expectation-maximisation over the
+or abstains (0). Two or three rules look at each kind of damage, so that their
+agreement shows which of them to trust. Expectation-maximisation over the
 counts of distinct vote patterns estimates how often each rule casts each
 vote on good and on bad texts; a text is kept when the posterior probability
-that it is good reaches the threshold.
+that it is good reaches the threshold. A rule that cries out over good and bad
+texts alike loses its say.
 
 Defined results: a null text counts as empty; a text below the base minimum
 (``base_failed``) is never kept; equal texts get equal results, so repeated
@@ -26,11 +28,23 @@ from postpulse.llm.texts import stored, table, text_of, words_of
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 THRESHOLD = 0.5
-ROUNDS = 50
-PRIOR = 0.9
-LEAST_ACCURACY = 0.9
-
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals"]
+ROUNDS = 100
+# What is believed of a rule before any text is seen, and how many texts of
+# each class that belief weighs: shares of good and of bad texts with each vote.
+BELIEF = {-1: (0.02, 0.3), 0: (0.08, 0.1), 1: (0.9, 0.6)}
+BELIEF_TEXTS = 20
+# Chance that a text is good at the start, by its number of bad votes.
+START = (0.98, 0.5, 0.02)
+WINDOW_WORDS = 50
+
+MEASURES = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    "n_lines", "n_window_words", "n_capitals", "n_marks", "n_plain_words", "n_upper_words",
+]
+# Where words start and end.
+FIRST, LAST = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
+PLAIN_WORD = rf"{FIRST}\p{{L}}[\p{{L}}\p{{M}}]*+[.,;:!?]?+{LAST}"
+UPPER_WORD = rf"{FIRST}(?:[^\p{{Ll}}\p{{Lu}}\x20\x09-\x0D]*+\p{{Lu}}){{2}}[^\p{{Ll}}\x20\x09-\x0D]*+{LAST}"
 
 
 def measure(docs: DataFrame, text: str = "text", carry: str = "*") -> DataFrame:
@@ -71,6 +85,8 @@ def measure(docs: DataFrame, text: str = "text", carry: str = "*") -> DataFrame:
         F.lit(0),
         lambda total, n: total + n,
     )
+    window = lambda k: F.size(F.array_distinct(F.slice("hashes", k * WINDOW_WORDS + 1, WINDOW_WORDS)))
+    windows = F.sequence(F.lit(0), F.ceil(F.size("hashes") / WINDOW_WORDS).cast("int"))
     without = lambda pattern: F.length("body") - F.length(F.regexp_replace("body", pattern, ""))
     measures = parts.select(
         "document",
@@ -80,8 +96,11 @@ def measure(docs: DataFrame, text: str = "text", carry: str = "*") -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
-        F.size(F.array_distinct("hashes")).cast("long").alias("n_distinct_words"),
+        F.aggregate(windows, F.lit(0), lambda total, k: total + window(k)).cast("long").alias("n_window_words"),
         without(r"\p{Lu}").cast("long").alias("n_capitals"),
+        without(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]").cast("long").alias("n_marks"),
+        F.regexp_count("body", F.lit(PLAIN_WORD)).cast("long").alias("n_plain_words"),
+        F.regexp_count("body", F.lit(UPPER_WORD)).cast("long").alias("n_upper_words"),
     )
     return fence(measures)
 
@@ -92,25 +111,30 @@ def base_failed() -> Column:
 
 
 def rule_votes() -> dict[str, Column]:
-    """Each rule's vote. Most rules know one kind of damage: they vote -1 when
-    they see it and abstain (0) otherwise, as its absence proves little.
-    Length and variety also vote 1 for texts that look written."""
+    """Each rule's vote on a text's measures. None depends on its length."""
     words = F.greatest(F.col("n_words"), F.lit(1))
     per_word = lambda name: F.col(name) / words
-    length, variety = per_word("word_chars"), per_word("n_distinct_words")
 
-    def vote(bad: Column, good: Column | None = None) -> Column:
-        against = F.when(bad, -1)
-        return (against if good is None else against.when(good, 1)).otherwise(0).cast("int")
+    def high(measure: Column, bad: float, good: float) -> Column:
+        """Bad above one bound, good below the other."""
+        return F.when(measure > bad, -1).when(measure < good, 1).otherwise(0).cast("int")
+
+    def low(measure: Column, bad: float, good: float) -> Column:
+        return high(-measure, -bad, -good)
 
     return {
-        "length": vote(F.col("n_words") < MIN_WORDS, F.col("n_words") >= 2 * MIN_WORDS),
-        "variety": vote((variety < 0.3) & (F.col("n_words") < 1000), variety > 0.45),
-        "symbols": vote(per_word("n_symbols") > 0.2),
-        "repeats": vote(per_word("n_repeat_words") > 0.3),
-        "lines": vote(F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
-        "word_length": vote((length < 2.5) | (length > 12)),
-        "capitals": vote(per_word("n_capitals") > 1.5),
+        # Text that says the same again.
+        "variety": low(per_word("n_window_words"), 0.45, 0.65),
+        "repeats": high(per_word("n_repeat_words"), 0.2, 0.05),
+        "lines": high(F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)), 0.3, 0.01),
+        # Marks where words should be.
+        "symbols": high(per_word("n_symbols"), 0.1, 0.01),
+        "marks": high(per_word("n_marks"), 0.6, 0.3),
+        "plain_words": low(per_word("n_plain_words"), 0.6, 0.85),
+        # Shouting.
+        "capitals": high(per_word("n_capitals"), 1.0, 0.3),
+        "upper_words": high(per_word("n_upper_words"), 0.3, 0.05),
+        "word_length": high(F.abs(per_word("word_chars") - 6), 3.0, 2.5),
     }
 
 
@@ -126,42 +150,39 @@ class VoteModel:
         total = F.lit(self.prior_log_odds)
         for rule, by_vote in self.log_odds.items():
             vote = F.col(f"votes.{rule}")
-            total = total + F.when(vote == -1, by_vote[-1]).when(vote == 1, by_vote[1]).otherwise(0.0)
+            total = total + F.when(vote == -1, by_vote[-1]).when(vote == 1, by_vote[1]).otherwise(by_vote[0])
         return 1 / (1 + F.exp(-total))
 
 
-def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rules: list[str], prior: float = PRIOR, rounds: int = ROUNDS) -> VoteModel:
+def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rules: list[str], rounds: int = ROUNDS) -> VoteModel:
     """Expectation-maximisation of a two-class model with independent rules.
 
     ``patterns`` holds each distinct vote pattern with its row count: at most
     3 to the power of the number of rules, whatever the table's size. The
-    start takes a text for bad when any rule says so. An abstention is no
-    evidence, and a good vote never counts against a text. A bad vote is right
-    in at least ``LEAST_ACCURACY`` of the texts it is cast on: without this
-    floor, a rule for damage that no other rule sees would lose its say.
-    As most texts draw no bad vote, the votes can't tell the share of good
-    texts: ``prior`` states it.
+    start takes a text for bad when two rules say so. From there the share of
+    good texts and what each vote is worth follow from the votes alone; that a
+    rule abstains is a vote as well. A belief worth ``BELIEF_TEXTS`` texts keeps
+    tables of a few rows from leaping to conclusions.
     """
-    good = [0.02 if -1 in votes else 0.98 for votes, _ in patterns]
-    start, odds = math.log(prior / (1 - prior)), {rule: {-1: -3.0, 1: 1.0} for rule in rules}
-    floor = math.log((1 - LEAST_ACCURACY) / LEAST_ACCURACY) - start
+    good = [START[min(votes.count(-1), len(START) - 1)] for votes, _ in patterns]
     total = sum(n for _, n in patterns)
-    if not total:
-        return VoteModel(start, odds)
     for _ in range(rounds):
         kept = sum(g * n for g, (_, n) in zip(good, patterns))
+        share = (kept + BELIEF_TEXTS) / (total + 1.25 * BELIEF_TEXTS)
+        start, odds = math.log(share / (1 - share)), {}
         for k, rule in enumerate(rules):
-            for vote in (-1, 1):
-                n_good = sum(g * n for g, (votes, n) in zip(good, patterns) if votes[k] == vote)
+            odds[rule] = {}
+            for vote, (of_good, of_bad) in BELIEF.items():
                 n_vote = sum(n for votes, n in patterns if votes[k] == vote)
-                share_good = (n_good + 0.1) / (kept + 0.3)
-                share_bad = (n_vote - n_good + 0.1) / (total - kept + 0.3)
+                n_good = sum(g * n for g, (votes, n) in zip(good, patterns) if votes[k] == vote)
+                share_good = (n_good + of_good * BELIEF_TEXTS) / (kept + BELIEF_TEXTS)
+                share_bad = (n_vote - n_good + of_bad * BELIEF_TEXTS) / (total - kept + BELIEF_TEXTS)
                 odds[rule][vote] = math.log(share_good / share_bad)
-            odds[rule][-1] = min(odds[rule][-1], floor)
-            odds[rule][1] = max(odds[rule][1], 0.0)
-        for j, (votes, _) in enumerate(patterns):
-            x = start + sum(odds[rule].get(vote, 0.0) for rule, vote in zip(rules, votes))
-            good[j] = 1 / (1 + math.exp(-max(-500.0, min(500.0, x))))
+        before = good
+        moved = [start + sum(odds[rule][vote] for rule, vote in zip(rules, votes)) for votes, _ in patterns]
+        good = [1 / (1 + math.exp(-max(-500.0, min(500.0, x)))) for x in moved]
+        if max((abs(a - b) for a, b in zip(before, good)), default=0.0) < 1e-6:
+            break
     return VoteModel(start, odds)
 
 

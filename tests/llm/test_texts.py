@@ -6,8 +6,10 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import pytest
+import regex
 from tokenizers import Tokenizer
 
 from postpulse.llm import licenses, packing, personal_data, quality, sentencepiece_words, sharding
@@ -43,16 +45,53 @@ def test_quality_measures(spark, docs):
         want = (len(w), sum(map(len, w)), sum((text or "").count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(covered))
         assert tuple(got[i][c] for c in quality.MEASURES[:5]) == want, text
         assert got[i].base_failed and not got[i].kept
+        # The rules' own measures, word by word.
+        plain = sum(bool(regex.fullmatch(r"\p{L}[\p{L}\p{M}]*[.,;:!?]?", x)) for x in w)
+        upper = sum(len(regex.findall(r"\p{Lu}", x)) > 1 and not regex.search(r"\p{Ll}", x) for x in w)
+        marks = len(regex.findall(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]", text or ""))
+        windows = sum(len(set(w[k : k + 50])) for k in range(0, len(w), 50))
+        assert (got[i].n_plain_words, got[i].n_upper_words, got[i].n_marks, got[i].n_window_words) == (plain, upper, marks, windows), text
     assert quality.keep_good(docs.limit(0)).columns == docs.columns
 
 
-def test_votes_drop_lone_damage_and_keep_clean_texts():
-    rules = ["length", "symbols", "repeats"]
-    patterns = [((1, 0, 0), 900), ((1, -1, 0), 60), ((1, 0, -1), 40)]
-    odds = quality.fit_votes(patterns, rules).log_odds
-    start = quality.fit_votes(patterns, rules).prior_log_odds
-    good = [start + sum(odds[r].get(v, 0) for r, v in zip(rules, votes)) > 0 for votes, _ in patterns]
-    assert good == [True, False, False]
+def good_by(model, rules, votes):
+    return model.prior_log_odds + sum(model.log_odds[r][v] for r, v in zip(rules, votes)) > 0
+
+
+def test_agreed_damage_goes_and_clean_texts_stay():
+    rules = ["symbols", "marks", "repeats", "variety"]
+    patterns = [((1, 1, 1, 1), 900), ((-1, -1, 1, 1), 60), ((1, 1, -1, -1), 40), ((1, 0, 1, 1), 30)]
+    for share in (1, 1000):
+        model = quality.fit_votes([(votes, n * share) for votes, n in patterns], rules)
+        assert [good_by(model, rules, votes) for votes, _ in patterns] == [True, False, False, True]
+    clean = quality.fit_votes([((1, 1, 1, 1), 5000)], rules)
+    assert good_by(clean, rules, (1, 1, 1, 1)) and good_by(quality.fit_votes([], rules), rules, (1, 1, 1, 1))
+
+
+def test_a_noisy_rule_loses_its_say():
+    rng = random.Random(9)
+    rules, votes, truth = ["a", "b", "c", "noisy", "blind"], [], []
+    for _ in range(4000):
+        good = rng.random() < 0.85
+        sure = lambda right: (1 if good else -1) if rng.random() < right else (-1 if good else 1)
+        # Three rules are right nearly always; one cries out at random, one never votes.
+        votes.append((sure(0.98), sure(0.95), sure(0.95), rng.choice([-1, 1, 1]), 0))
+        truth.append(good)
+    model = quality.fit_votes(list(Counter(votes).items()), rules)
+    assert max(abs(model.log_odds["noisy"][v]) for v in (-1, 1)) < 0.3
+    assert good_by(model, rules, (1, 1, 1, -1, 0)) and not good_by(model, rules, (-1, -1, -1, 1, 0))
+    right = sum(good_by(model, rules, v) == t for v, t in zip(votes, truth)) / len(truth)
+    any_bad = sum((-1 not in v) == t for v, t in zip(votes, truth)) / len(truth)
+    assert right > 0.98 > 0.75 > any_bad
+
+
+def test_verdicts_on_labelled_documents(spark, data_root):
+    read = lambda name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet")
+    judged = quality.judge(read("documents"), carry="doc_id").filter("NOT base_failed")
+    rows = judged.selectExpr("document.doc_id", "kept", "exists(array(votes.*), v -> v = -1) AS accused").join(read("labels"), "doc_id").collect()
+    good, bad = [r for r in rows if r.quality == 1], [r for r in rows if r.quality == 0]
+    assert good and bad
+    assert sum(r.kept for r in good) >= 0.98 * len(good) and sum(r.kept for r in bad) <= 0.02 * len(bad)
 
 
 def test_licenses(docs):
