@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import rules
-from postpulse.operators import merges, quality, reports, rollups, snapshots, tagging
+from postpulse.operators import forecasts, merges, quality, reports, rollups, snapshots, surges, tagging, terms
 from postpulse.plans import refresh
 from postpulse.session import fresh_dir, use_utc
 from postpulse.sources import listings as L
@@ -262,6 +262,15 @@ def stream_snapshot_rate(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.snapshot_rate(stream_snapshot_dedup(spark, folder))
 
 
+def stream_surge_alerts(spark: SparkSession, folder: str, min_gain: int = surges.MIN_GAIN, minutes: int = surges.MINUTES) -> DataFrame:
+    """Stream the log and report each post once its score jumps by ``min_gain`` within ``minutes``."""
+    use_utc(spark)
+    work = fresh_dir(spark, "stream_surge_alerts")
+    alerts = ingest.SurgeAlerts(work, min_gain, minutes)
+    ingest.surge_alert_stream(ingest.message_source(spark, _log_pattern(folder)), alerts, f"{work}/checkpoint")
+    return alerts.read(spark)
+
+
 # -- quality ----------------------------------------------------------------
 def constraint_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each layer's required columns and keys, counted per rule."""
@@ -385,6 +394,20 @@ def rising_posts(spark: SparkSession, folder: str, as_of=None, hours_back: int =
     return snapshots.rising_posts(bronze, as_of, hours_back)
 
 
+def score_forecast(spark: SparkSession, folder: str, cutoff=None) -> DataFrame:
+    """Each recent snapshot's score forecast for one hour on, learnt from histories before ``cutoff`` (default: the last week is forecast)."""
+    use_utc(spark)
+    bronze = T.bronze(spark, folder)
+    newest = None if cutoff else _newest(bronze, "fetched_at")
+    # An empty table has no newest time, and nothing to forecast either.
+    return forecasts.score_forecast(bronze, cutoff or (newest - timedelta(days=7) if newest else datetime(1970, 1, 1)))
+
+
+def trending_terms(spark: SparkSession, folder: str, limit: int = 25) -> DataFrame:
+    """Per UTC day and community, the title terms whose share of new posts rose most over the seven days before."""
+    return terms.trending_terms(T.silver(use_utc(spark), folder), limit)
+
+
 # -- merges and roll-ups ----------------------------------------------------
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge Bronze's newest snapshots into Silver, written as a new version."""

@@ -14,13 +14,15 @@ writes nothing twice.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.plans import refresh
-from postpulse.operators import merges, snapshots, tagging
+from postpulse.operators import merges, snapshots, surges, tagging
 from postpulse.sources import messages as M
 from postpulse.sources import storage
 from postpulse.sources.warehouse import Warehouse
@@ -237,6 +239,67 @@ def snapshot_dedup_stream(source: DataFrame, table: str, checkpoint: str, availa
     return _run(source.writeStream.foreachBatch(SnapshotDedup(table)), checkpoint, available_now, None)
 
 
+class SurgeAlerts:
+    """foreachBatch writer that reports posts whose score jumps.
+
+    Time is the fetch time, so a snapshot that arrives days late counts where
+    it belongs: it can only add a surge or raise the gain of a known one,
+    never take one back. Each micro-batch therefore looks only at the posts
+    and dates it touches and adds the alerts that are new or larger. The
+    alerts of a replayed batch are all known, so none is repeated.
+    """
+
+    SNAPSHOT_DDL = "post_id string, fetched_at timestamp, subreddit string, title string, score int"
+
+    def __init__(self, table: str, min_gain: int = surges.MIN_GAIN, minutes: int = surges.MINUTES):
+        self.snapshots, self.alerts = f"{table}/snapshots", f"{table}/alerts"
+        self.min_gain, self.minutes = min_gain, minutes
+
+    def _stored(self, spark: SparkSession, path: str, ddl: str, day: str, dates: list | None = None) -> DataFrame:
+        """The rows of a stored table, of some dates only if given."""
+        if not storage.exists(spark, path) or dates == []:
+            return spark.createDataFrame([], ddl)
+        rows = spark.read.schema(f"{ddl}, {day} date").option("basePath", path).parquet(path)
+        return (rows if dates is None else rows.where(F.col(day).isin(dates))).drop(day)
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        columns = [part.split(" ")[0] for part in self.SNAPSHOT_DDL.split(", ")]
+        firsts = M.first_arrivals(M.decode(batch), [*columns, "partition", "offset"]).select(*columns).persist()
+        try:
+            dates = _batch_dates(firsts)
+            stored = self._stored(spark, self.snapshots, self.SNAPSHOT_DDL, "fetch_date", dates)
+            fresh = firsts.join(stored.select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti")
+            fresh.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").partitionBy("fetch_date").parquet(self.snapshots)
+
+            reach = -(-self.minutes // (24 * 60))
+            around = sorted({date + timedelta(days=k) for date in dates for k in range(-reach, reach + 1)})
+            history = self._stored(spark, self.snapshots, self.SNAPSHOT_DDL, "fetch_date", around)
+            touched = history.join(firsts.select("post_id").distinct(), "post_id", "left_semi")
+            found = surges.surging_snapshots(touched, self.min_gain, self.minutes)
+            known = self._stored(spark, self.alerts, surges.ALERT_DDL, "alert_date", around)
+            known = known.groupBy("post_id", "alert_at").agg(F.max("gain").alias("_known"))
+            new = found.join(known, ["post_id", "alert_at"], "left").where(F.col("_known").isNull() | (F.col("gain") > F.col("_known")))
+            (
+                new.select(*surges.ALERT_COLUMNS)
+                .withColumn("alert_date", F.to_date("alert_at"))
+                .write.mode("append")
+                .partitionBy("alert_date")
+                .parquet(self.alerts)
+            )
+        finally:
+            firsts.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The first surge of each post, as far as the stream has got."""
+        return surges.first_surges(self._stored(spark, self.alerts, surges.ALERT_DDL, "alert_date"))
+
+
+def surge_alert_stream(source: DataFrame, alerts: SurgeAlerts, checkpoint: str, available_now: bool = True, interval: str | None = None):
+    """Watch the log for posts that take off."""
+    return _run(source.writeStream.foreachBatch(alerts), checkpoint, available_now, interval)
+
+
 def snapshot_rate(dedup: DataFrame) -> DataFrame:
     """Distinct snapshots and posts per community and hour of fetch time."""
     per_post = (

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from postpulse.operators import merges, quality, reports, rollups, snapshots, tagging
+from postpulse.operators import merges, quality, reports, rollups, snapshots, tagging, terms
 from postpulse.plans import jobs, refresh
 from postpulse.sources import listings
 from tests.oracle import assert_same
@@ -22,6 +22,7 @@ CASES = [
     ("capture_delay", jobs.capture_delay, snapshots.CAPTURE_DELAY_SQL, False),
     ("community_trend", jobs.community_trend, snapshots.COMMUNITY_TREND_SQL, False),
     ("rising_posts", jobs.rising_posts, snapshots.RISING_POSTS_SQL, True),
+    ("trending_terms", jobs.trending_terms, terms.TRENDING_TERMS_SQL, False),
     ("silver_upsert", jobs.silver_upsert, merges.SILVER_UPSERT_SQL, False),
     ("silver_changelog", jobs.silver_changelog, merges.SILVER_CHANGELOG_SQL, False),
     ("gold_upsert", jobs.gold_upsert, merges.GOLD_UPSERT_SQL, False),
