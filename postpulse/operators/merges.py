@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators.rollups import HOURLY_ROLLUP_SQL
-from postpulse.operators.snapshots import LATEST_SNAPSHOT_SQL
+from postpulse.operators.snapshots import DESCRIPTIVE, LATEST_SNAPSHOT_SQL
 
 # Silver columns a newer snapshot updates; all others keep their first value.
 MOVING = ("score", "num_comments", "upvote_ratio")
@@ -75,7 +75,6 @@ def silver_upsert(silver: DataFrame, latest: DataFrame, only_newer: bool = False
     )
 
 
-
 def silver_changelog(silver: DataFrame, latest: DataFrame) -> DataFrame:
     """The rows a merge of ``latest`` into Silver inserts or changes, with
     the four moving measures before and after.
@@ -105,39 +104,19 @@ def silver_changelog(silver: DataFrame, latest: DataFrame) -> DataFrame:
         ],
     )
 
-def silver_merge_pending(silver: DataFrame, latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+
+def silver_merge_newer(silver: DataFrame, latest: DataFrame) -> DataFrame:
     """Incremental merge that lets a post enter Silver from any titled snapshot.
 
     ``latest`` comes from :func:`snapshots.latest_with_titled` over the rows
-    of the posts being merged (new stored rows plus their pending rows).
-    Known posts take the newest snapshot's measures when it is newer than
-    their ``last_seen_at``. An unknown post is inserted as soon as one of its
-    snapshots has a community and title: those descriptive columns come from
-    the newest such snapshot, the measures from the newest snapshot overall.
-    Returns the merged Silver and the pending rows: the newest snapshot of
-    each unknown post that has no titled snapshot yet.
+    of the posts being merged. Known posts take the newest snapshot's measures
+    when it is newer than their ``last_seen_at``. An unknown post is inserted
+    when one of its snapshots has a community and title: those descriptive
+    columns come from the newest such snapshot, the measures from the newest
+    snapshot overall.
     """
-    known = silver.select("post_id", F.lit(True).alias("_known"))
-    staged = latest.join(known, "post_id", "left")
-    is_new = F.col("_known").isNull()
-    inserts = staged.where(is_new & F.col("_titled").isNotNull()).select(
-        "post_id",
-        F.col("_titled.subreddit").alias("subreddit"),
-        F.col("_titled.title").alias("title"),
-        F.col("_titled.author").alias("author"),
-        "score",
-        "num_comments",
-        "upvote_ratio",
-        F.col("_titled.domain").alias("domain"),
-        F.lit(None).cast("string").alias("sentiment"),
-        F.lit(None).cast("string").alias("topic_tag"),
-        F.col("_titled.created_utc").alias("created_utc"),
-        F.col("fetched_at").alias("last_seen_at"),
-    )
-    pending = staged.where(is_new & F.col("_titled").isNull()).select(*schemas.BRONZE_COLUMNS)
-    updates = staged.where(~is_new).select(*schemas.BRONZE_COLUMNS)
-    merged = silver_upsert(silver, updates, only_newer=True).unionByName(inserts)
-    return merged, pending
+    described = {c: F.coalesce(F.col(f"_titled.{c}"), F.col(c)) for c in DESCRIPTIVE}
+    return silver_upsert(silver, latest.select(*[described.get(c, F.col(c)).alias(c) for c in schemas.BRONZE_COLUMNS]), only_newer=True)
 
 
 def gold_upsert(gold: DataFrame, rollup: DataFrame) -> DataFrame:

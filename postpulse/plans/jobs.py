@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions import rules
 from postpulse.operators import forecasts, merges, quality, reports, rollups, snapshots, surges, tagging, terms
-from postpulse.plans import refresh
+from postpulse.plans import compaction, refresh, scheduled
 from postpulse.session import fresh_dir, use_utc
 from postpulse.sources import listings as L
 from postpulse.sources import messages as M
 from postpulse.sources import tables as T
-from postpulse.sources.warehouse import Warehouse
+from postpulse.sources.warehouse import Warehouse, fetch_dates
 from postpulse.streaming import ingest
 
 
@@ -38,12 +38,6 @@ def _newest(df: DataFrame, column: str):
     return df.agg(F.max(column)).first()[0]
 
 
-def _fetch_dates(rows: DataFrame) -> list:
-    """Distinct UTC fetch dates of a load: a short list that prunes the
-    Bronze partitions an admission check must read."""
-    return [r[0] for r in rows.select(F.to_date("fetched_at")).distinct().collect()]
-
-
 def _attached(folder: str) -> dict[str, str]:
     return {
         "bronze": T.table_path(folder, T.BRONZE),
@@ -88,32 +82,10 @@ def listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return L.listing_rejects(T.listings(use_utc(spark), folder))
 
 
-def stage_listings(spark: SparkSession, responses: DataFrame, target: str) -> DataFrame:
-    """Parse landed responses once: kept posts go to ``target/posts``
-    partitioned by fetch date, rejects to ``target/rejects``. Returns the
-    stored posts."""
-    classified = L.classify_children(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (
-            L.kept_posts(classified)
-            .withColumn("fetch_date", F.to_date("fetched_at"))
-            .write.partitionBy("fetch_date")
-            .parquet(f"{target}/posts")
-        )
-        L.listing_rejects(responses, classified).write.parquet(f"{target}/rejects")
-    finally:
-        classified.unpersist()
-    return (
-        spark.read.schema(schemas.BRONZE_PARTITIONED)
-        .parquet(f"{target}/posts")
-        .select(*schemas.BRONZE_COLUMNS)
-    )
-
-
 def listing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed post snapshots from landed listings, staged partitioned by fetch date with rejects quarantined."""
     use_utc(spark)
-    return stage_listings(spark, T.listings(spark, folder), fresh_dir(spark, "listing_ingest"))
+    return L.stage_listings(T.listings(spark, folder), fresh_dir(spark, "listing_ingest"))
 
 
 def listing_union(spark: SparkSession, folder: str, communities: str | None = None) -> DataFrame:
@@ -134,7 +106,7 @@ def listing_publish(
     responses = T.listings(spark, folder)
     work = fresh_dir(spark, "listing_publish")
     names = L.split_communities(communities)
-    staged = stage_listings(spark, L.select_communities(responses, names), work)
+    staged = L.stage_listings(L.select_communities(responses, names), work)
     posts = L.repeat_by_selection(staged, names)
     M.publish(M.encode(posts).select("key", "value"), target or f"{work}/topic", sink=sink)
     counts = posts.groupBy("subreddit").agg(F.count(F.lit(1)).alias("queued"))
@@ -188,7 +160,7 @@ def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     wh = warehouse_on(spark, folder, "bronze_append")
     firsts = M.first_arrivals(M.decode(T.messages(spark, folder))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = wh.bronze_for_dates(_fetch_dates(firsts)).select(*schemas.BRONZE_KEY)
+        stored = wh.bronze(fetch_dates(firsts)).select(*schemas.BRONZE_KEY)
         wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti").select(*schemas.BRONZE_COLUMNS))
     finally:
         firsts.unpersist()
@@ -199,11 +171,20 @@ def bronze_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load listing posts straight into Bronze; returns the appended rows."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "bronze_backfill")
-    posts = stage_listings(spark, T.listings(spark, folder), f"{wh.root}/staging")
+    posts = L.stage_listings(T.listings(spark, folder), f"{wh.root}/staging")
     firsts = snapshots.bronze_dedup(posts)
-    stored = wh.bronze_for_dates(_fetch_dates(posts)).select(*schemas.BRONZE_KEY)
+    stored = wh.bronze(fetch_dates(posts)).select(*schemas.BRONZE_KEY)
     wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti"))
-    return wh._appended_bronze()
+    return wh.appended_bronze()
+
+
+def bronze_compaction(spark: SparkSession, folder: str, fetch_date: str | None = None) -> DataFrame:
+    """Bronze stored by fetch date, one date (default: every one) rewritten into few files sorted by post; returns all of it."""
+    use_utc(spark)
+    wh = Warehouse(spark, fresh_dir(spark, "bronze_compaction"))
+    wh.append_bronze(T.bronze(spark, folder))
+    compaction.compact(wh, None if fetch_date is None else [fetch_date])
+    return wh.bronze()
 
 
 def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +215,7 @@ def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, fresh_dir(spark, "stream_bronze_ingest"), attached={"bronze": T.table_path(folder, T.BRONZE)})
     source = ingest.message_source(spark, _log_pattern(folder))
     ingest.bronze_ingest_stream(source, wh, f"{wh.root}/_checkpoint", f"{wh.root}/_quarantine")
-    return wh._appended_bronze()
+    return wh.appended_bronze()
 
 
 def stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,6 +458,12 @@ def refresh_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return wh.silver()
 
 
+def scheduled_run(spark: SparkSession, folder: str, communities: str | None = None) -> DataFrame:
+    """One whole run from landed listings to Gold; returns the buckets it refreshed."""
+    use_utc(spark)
+    return scheduled.scheduled_run(warehouse_on(spark, folder, "scheduled_run"), T.listings(spark, folder), communities)
+
+
 def gold_history_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Gold as 15-minute refresh cycles over all of Bronze would have left it, from an empty warehouse."""
     return refresh.gold_history_replay(T.bronze(use_utc(spark), folder))

@@ -24,16 +24,27 @@ def refresh_gold(gold: DataFrame, tagged_silver: DataFrame) -> DataFrame:
     return merges.gold_upsert(gold, rollups.hourly_rollup(tagged_silver))
 
 
-def refresh_cycle(warehouse) -> tuple[int, int]:
+def refresh_gold_of(gold: DataFrame, before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+    """Gold after a merge that changed the posts ``touched`` only: the hours
+    and communities they left or entered are rolled up anew, nothing else."""
+    bucket = [F.date_trunc("hour", "last_seen_at").alias("bucket_start"), F.col("subreddit")]
+    moved = [silver.join(touched, "post_id", "left_semi").select(*bucket) for silver in (before, after)]
+    changed = moved[0].union(moved[1]).distinct()
+    dated = after.withColumn("bucket_start", F.date_trunc("hour", "last_seen_at"))
+    return refresh_gold(gold, dated.join(changed, ["bucket_start", "subreddit"], "left_semi"))
+
+
+def refresh_cycle(warehouse, notes: dict[str, str] | None = None) -> None:
     """Run one refresh on a warehouse and publish Silver and Gold together.
 
     Gold is rolled up from the Silver version just written. If another job
-    publishes meanwhile, this one fails and can run again.
+    publishes meanwhile, this one fails and can run again. ``notes`` go into
+    the commit marker.
     """
     warehouse.begin()
     gold_before = warehouse.gold()
     silver = refresh_silver(warehouse.bronze(), warehouse.silver())
-    return warehouse.publish(silver=silver, gold=lambda fresh: refresh_gold(gold_before, fresh))
+    warehouse.publish(silver=silver, gold=lambda fresh: refresh_gold(gold_before, fresh), notes=notes)
 
 
 def gold_history_replay(bronze: DataFrame, cycle_minutes: int = CYCLE_MINUTES) -> DataFrame:

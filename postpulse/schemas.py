@@ -78,6 +78,8 @@ TAG_CALL = struct(TAG_CALL_DDL)
 
 # Bronze as stored: with its fetch-date partition column.
 BRONZE_PARTITIONED = struct(BRONZE_DDL + ", fetch_date date")
+# Bronze in a warehouse, where a rewritten date is a new edition.
+BRONZE_STORED = struct(BRONZE_DDL + ", edition string, fetch_date date")
 
 BRONZE_COLUMNS = BRONZE.fieldNames()
 SILVER_COLUMNS = SILVER.fieldNames()

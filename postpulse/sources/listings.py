@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -310,6 +311,25 @@ def repeat_by_selection(posts: DataFrame, names: list[str] | None) -> DataFrame:
     return repeated.select(*schemas.BRONZE_COLUMNS)
 
 
+def stage_listings(responses: DataFrame, target: str) -> DataFrame:
+    """Parse landed responses once: kept posts go to ``target/posts``
+    partitioned by fetch date, rejects to ``target/rejects``. Returns the
+    stored posts."""
+    classified = classify_children(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            kept_posts(classified)
+            .withColumn("fetch_date", F.to_date("fetched_at"))
+            .write.partitionBy("fetch_date")
+            .parquet(f"{target}/posts")
+        )
+        listing_rejects(responses, classified).write.parquet(f"{target}/rejects")
+    finally:
+        classified.unpersist()
+    stored = responses.sparkSession.read.schema(schemas.BRONZE_PARTITIONED).parquet(f"{target}/posts")
+    return stored.select(*schemas.BRONZE_COLUMNS)
+
+
 def listing_union(responses: DataFrame, communities: str | list[str] | None = None) -> DataFrame:
     """Posts of the configured communities (default: all), concatenated with duplicates kept.
 

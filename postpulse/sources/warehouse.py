@@ -2,21 +2,27 @@
 
 Layout below the warehouse root::
 
-    bronze/fetch_date=YYYY-MM-DD/...       append-only snapshots
-    silver/<folder>/...                    one immutable folder per version
-    gold/<folder>/bucket_date=.../...      one immutable folder per version
-    _commits/<number>                      names the folders of that version
+    bronze/edition=<e>/fetch_date=YYYY-MM-DD/...   append-only snapshots
+    silver/<folder>/...                            one immutable folder per version
+    gold/<folder>/bucket_date=.../...              one immutable folder per version
+    _commits/<number>                              what is current from then on
 
 Parquet has no MERGE or UPDATE, so a keyed merge writes the whole new layer
-to a fresh version folder and then publishes it by creating a commit marker.
-Readers take the newest marker, so they never see a half-written layer and
-a job never overwrites what it is reading. A job that read version N can only
-create marker N + 1, and only one job can: a second writer fails instead of
-undoing the first one's work. Folder names are unique, so what a dead run left
-behind is in nobody's way. Silver and Gold of one refresh
-are published by one marker, so readers see them together. A table format
-with MERGE (Delta Lake, Iceberg) would replace the full rewrite with an
-in-place merge; the operators above this module would not change.
+to a fresh version folder and then publishes it by a commit marker. Readers
+take the newest marker, so they never see a half-written layer and a job never
+overwrites what it is reading. Markers are numbered, appear whole and never
+replace one another; before a job adds the next, it checks that nothing it
+built upon has changed since it began, and fails otherwise. So of two jobs
+that start together, none undoes the other's work: one publishes, the other
+runs again. Folder names are unique, so what a dead run left behind is in
+nobody's way. Silver and Gold of one refresh are published by one marker, so
+readers see them together.
+
+Bronze grows by appends. Each fetch date is read from one edition; rewriting a
+date (see :mod:`postpulse.plans.compaction`) writes a new edition of it and
+the marker switches readers over. Replaced files stay until their owner
+deletes them. A table format with MERGE (Delta Lake, Iceberg) would replace
+all of this; the operators above this module would not change.
 
 Existing tables can be attached read-only: an attached Bronze is read
 together with the appended folder, and attached Silver and Gold serve as
@@ -25,22 +31,43 @@ version 0.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.sources import storage
 
+FIRST_EDITION = "first"
+# Keys of a commit marker: the folders of Silver and Gold, the last append to
+# Bronze, and, for each fetch date, its edition and its own last append.
+SILVER, GOLD, LAST_APPEND, EDITION, APPENDED = "silver", "gold", "last_append", "edition/", "appended/"
+
+
+class PublishConflict(RuntimeError):
+    """Another job has changed what this one built upon; run it again."""
+
+
+def new_name(number: int = 0) -> str:
+    """A folder name nobody else uses."""
+    return f"v{number:08d}-{uuid.uuid4().hex[:12]}"
+
+
+def fetch_dates(rows: DataFrame) -> list:
+    """Distinct UTC fetch dates of a load: a short list that names the Bronze
+    partitions it belongs to."""
+    return [r[0] for r in rows.select(F.to_date("fetched_at")).distinct().collect()]
+
 
 @dataclass
 class Warehouse:
     spark: SparkSession
     root: str
     attached: dict[str, str] = field(default_factory=dict)
-    base: int | None = field(default=None, init=False)
+    base: dict[str, str] | None = field(default=None, init=False)
 
     # -- locations -----------------------------------------------------
     @property
@@ -59,17 +86,31 @@ class Warehouse:
         """Start a job: what it reads from here on is what it builds upon."""
         self.base = None
 
-    def versions(self) -> tuple[str, str]:
-        """Published (silver, gold) folders; "" means the attached or empty layer."""
-        numbers = sorted(map(int, storage.child_names(self.spark, self._commits)), reverse=True)
+    def newest(self) -> tuple[int, dict[str, str]]:
+        """Number and content of the newest commit marker."""
+        numbers = [int(n) for n in storage.child_names(self.spark, self._commits) if n.isdigit()]
+        if not numbers:
+            return 0, {}
+        return max(numbers), json.loads(storage.read_text(self.spark, f"{self._commits}/{max(numbers):08d}"))
+
+    def state(self) -> dict[str, str]:
+        """What is current, noted as what this job builds upon."""
+        state = self.newest()[1]
         if self.base is None:
-            self.base = numbers[0] if numbers else 0
-        for number in numbers:
-            # A marker without text is of a run that died while it published.
-            if text := storage.read_text(self.spark, f"{self._commits}/{number:08d}"):
-                silver, gold = text.split("\n")
-                return silver, gold
-        return "", ""
+            self.base = state
+        return state
+
+    def commit(self, changes: dict[str, str], built_upon: list[str]) -> None:
+        """Make ``changes`` current unless one of the keys ``built_upon`` has
+        changed since this job began. Changes to other keys are kept."""
+        base = self.base if self.base is not None else self.state()
+        while True:
+            number, now = self.newest()
+            if changed := [key for key in built_upon if now.get(key) != base.get(key)]:
+                raise PublishConflict(f"another job changed {', '.join(changed)} of {self.root}; run this one again")
+            if storage.publish_text(self.spark, f"{self._commits}/{number + 1:08d}", json.dumps({**now, **changes})):
+                self.begin()
+                return
 
     # -- reads ---------------------------------------------------------
     def _read_layer(self, layer: str, schema, version: str) -> DataFrame:
@@ -84,93 +125,68 @@ class Warehouse:
         )
 
     def silver(self) -> DataFrame:
-        return self._read_layer("silver", schemas.SILVER, self.versions()[0])
+        return self._read_layer("silver", schemas.SILVER, self.state().get(SILVER, ""))
 
     def gold(self) -> DataFrame:
-        return self._read_layer("gold", schemas.GOLD, self.versions()[1])
-
-    def pending(self) -> DataFrame:
-        """Newest snapshots of posts that cannot enter Silver yet (no snapshot
-        with a community and title), kept with the Silver version they go with."""
-        version = self.versions()[0]
-        path = self._version_path("pending", version)
-        if not version or not storage.is_complete(self.spark, path):
-            return self.spark.createDataFrame([], schemas.BRONZE)
-        return self.spark.read.schema(schemas.BRONZE).parquet(path)
-
-    def bronze(self) -> DataFrame:
-        """All stored snapshots: the attached table plus every appended row."""
-        parts = []
-        if "bronze" in self.attached:
-            parts.append(self.spark.read.schema(schemas.BRONZE).parquet(self.attached["bronze"]))
-        if storage.exists(self.spark, self.bronze_path):
-            parts.append(self._appended_bronze())
-        if not parts:
-            return self.spark.createDataFrame([], schemas.BRONZE)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def _appended_bronze(self) -> DataFrame:
-        schema = schemas.BRONZE_PARTITIONED
-        return (
-            self.spark.read.schema(schema)
-            .option("basePath", self.bronze_path)
-            .parquet(self.bronze_path)
-            .select(*schemas.BRONZE_COLUMNS)
-        )
+        return self._read_layer("gold", schemas.GOLD, self.state().get(GOLD, ""))
 
-    def bronze_for_dates(self, dates: list) -> DataFrame:
-        """Stored snapshots fetched on the given UTC dates only.
+    def bronze(self, dates: list | None = None) -> DataFrame:
+        """All stored snapshots, or those fetched on the given UTC dates only:
+        the attached table plus every appended row.
 
         The appended folder is pruned by its ``fetch_date`` partitions; the
         attached table by a ``fetched_at`` range that reaches the Parquet
         scan as a pushed filter.
         """
-        if not dates:
+        if dates == [] or ("bronze" not in self.attached and not storage.exists(self.spark, self.bronze_path)):
             return self.spark.createDataFrame([], schemas.BRONZE)
-        lo, hi = min(dates), max(dates)
-        parts = []
-        if "bronze" in self.attached:
-            seed = self.spark.read.schema(schemas.BRONZE).parquet(self.attached["bronze"])
-            parts.append(
-                seed.where(
-                    (F.col("fetched_at") >= F.lit(lo).cast("timestamp"))
-                    & (F.col("fetched_at") < F.date_add(F.lit(hi), 1).cast("timestamp"))
-                    & F.to_date("fetched_at").isin(dates)
-                )
+        appended = self.appended_bronze(dates)
+        if "bronze" not in self.attached:
+            return appended
+        attached = self.spark.read.schema(schemas.BRONZE).parquet(self.attached["bronze"])
+        if dates:
+            attached = attached.where(
+                (F.col("fetched_at") >= F.lit(min(dates)).cast("timestamp"))
+                & (F.col("fetched_at") < F.date_add(F.lit(max(dates)), 1).cast("timestamp"))
+                & F.to_date("fetched_at").isin(dates)
             )
-        if storage.exists(self.spark, self.bronze_path):
-            schema = schemas.BRONZE_PARTITIONED
-            parts.append(
-                self.spark.read.schema(schema)
-                .option("basePath", self.bronze_path)
-                .parquet(self.bronze_path)
-                .where(F.col("fetch_date").isin(dates))
-                .select(*schemas.BRONZE_COLUMNS)
-            )
-        if not parts:
+        return attached.unionByName(appended)
+
+    def _edition(self) -> Column:
+        """The current edition of the row's fetch date."""
+        rewritten = {key.removeprefix(EDITION): name for key, name in self.state().items() if key.startswith(EDITION)}
+        if not rewritten:
+            return F.lit(FIRST_EDITION)
+        names = F.create_map(*[F.lit(x) for pair in rewritten.items() for x in pair])
+        return F.coalesce(names[F.col("fetch_date").cast("string")], F.lit(FIRST_EDITION))
+
+    def appended_bronze(self, dates: list | None = None) -> DataFrame:
+        """The rows in the warehouse's own Bronze folder."""
+        if not storage.exists(self.spark, self.bronze_path):
             return self.spark.createDataFrame([], schemas.BRONZE)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        stored = self.spark.read.schema(schemas.BRONZE_STORED).option("basePath", self.bronze_path).parquet(self.bronze_path)
+        stored = stored.where(F.col("edition") == self._edition())
+        if dates is not None:
+            stored = stored.where(F.col("fetch_date").isin(dates))
+        return stored.select(*schemas.BRONZE_COLUMNS)
 
     # -- writes --------------------------------------------------------
-    def append_bronze(self, rows: DataFrame) -> None:
-        """Append snapshot rows to Bronze, partitioned by UTC fetch date."""
-        (
-            rows.select(*schemas.BRONZE_COLUMNS)
-            .withColumn("fetch_date", F.to_date("fetched_at"))
-            .write.mode("append")
-            .partitionBy("fetch_date")
-            .parquet(self.bronze_path)
-        )
+    def append_bronze(self, rows: DataFrame, dates: list | None = None) -> str:
+        """Append snapshot rows to Bronze, partitioned by UTC fetch date.
 
-    def publish(
-        self, silver: DataFrame | None = None, gold=None, pending: DataFrame | None = None
-    ) -> tuple[str, str]:
+        ``dates`` names the fetch dates in ``rows`` if the caller knows them.
+        Fails if one of them was rewritten meanwhile: the rows then went to
+        files that are no longer read. Returns the name of the append.
+        """
+        dated = rows.select(*schemas.BRONZE_COLUMNS).withColumn("fetch_date", F.to_date("fetched_at"))
+        dates = fetch_dates(rows) if dates is None else dates
+        self.begin()
+        dated.withColumn("edition", self._edition()).write.mode("append").partitionBy("edition", "fetch_date").parquet(self.bronze_path)
+        name = new_name()
+        self.commit({LAST_APPEND: name} | {f"{APPENDED}{d}": name for d in dates}, [f"{EDITION}{d}" for d in dates])
+        return name
+
+    def publish(self, silver: DataFrame | None = None, gold=None, notes: dict[str, str] | None = None) -> None:
         """Write new Silver and/or Gold versions, then publish both with one marker.
 
         ``gold`` may be a DataFrame or a function of the freshly written
@@ -178,37 +194,26 @@ class Warehouse:
         re-running Silver's plan. A layer passed as None keeps its current
         version. The new folders are complete before the marker appears, and
         the inputs may be read from the current versions: those are never
-        touched. Fails if another job has published since this one first
-        read a layer.
+        touched. ``notes`` are kept in the marker. Fails if another job has
+        published Silver or Gold since this one first read a layer.
         """
-        s, g = self.versions()
-        number = self.base + 1
-        n = f"v={number:08d}-{uuid.uuid4().hex[:12]}"
+        current = self.state().get(SILVER, "")
+        name = new_name(self.newest()[0] + 1)
+        changes = dict(notes or {})
         if silver is not None:
-            s = n
-            silver.select(*schemas.SILVER_COLUMNS).write.mode("errorifexists").parquet(
-                self._version_path("silver", s)
-            )
+            current = changes[SILVER] = name
+            silver.select(*schemas.SILVER_COLUMNS).write.mode("errorifexists").parquet(self._version_path("silver", name))
         if gold is not None:
-            g = n
-            rows = gold(self._read_layer("silver", schemas.SILVER, s)) if callable(gold) else gold
+            changes[GOLD] = name
+            rows = gold(self._read_layer("silver", schemas.SILVER, current)) if callable(gold) else gold
             (
                 rows.select(*schemas.GOLD_COLUMNS)
                 .withColumn("bucket_date", F.to_date("bucket_start"))
                 .write.mode("errorifexists")
                 .partitionBy("bucket_date")
-                .parquet(self._version_path("gold", g))
+                .parquet(self._version_path("gold", name))
             )
-        if pending is not None:
-            if silver is None:
-                raise ValueError("pending rows are published with a new Silver version")
-            pending.select(*schemas.BRONZE_COLUMNS).write.mode("errorifexists").parquet(
-                self._version_path("pending", s)
-            )
-        if not storage.create_text(self.spark, f"{self._commits}/{number:08d}", f"{s}\n{g}"):
-            raise RuntimeError(f"another job published version {number} of {self.root}; run this one again")
-        self.begin()
-        return s, g
+        self.commit(changes, [SILVER, GOLD])
 
     def init(self) -> DataFrame:
         """Create each missing layer empty with its declared schema.
@@ -218,9 +223,9 @@ class Warehouse:
         """
         if "bronze" not in self.attached and not storage.exists(self.spark, self.bronze_path):
             self.append_bronze(self.spark.createDataFrame([], schemas.BRONZE))
-        s, g = self.versions()
-        need_silver = not s and "silver" not in self.attached
-        need_gold = not g and "gold" not in self.attached
+        state = self.state()
+        need_silver = SILVER not in state and "silver" not in self.attached
+        need_gold = GOLD not in state and "gold" not in self.attached
         if need_silver or need_gold:
             self.publish(
                 silver=self.spark.createDataFrame([], schemas.SILVER) if need_silver else None,

@@ -14,6 +14,7 @@ writes nothing twice.
 
 from __future__ import annotations
 
+import logging
 from datetime import timedelta
 
 from pyspark import StorageLevel
@@ -25,7 +26,14 @@ from postpulse.plans import refresh
 from postpulse.operators import merges, snapshots, surges, tagging
 from postpulse.sources import messages as M
 from postpulse.sources import storage
-from postpulse.sources.warehouse import Warehouse
+from postpulse.sources.warehouse import LAST_APPEND, PublishConflict, Warehouse, fetch_dates, new_name
+
+log = logging.getLogger("postpulse")
+
+PUBLISH_ATTEMPTS = 5
+# Keys of a commit marker: the last append that Silver holds, and the folder of
+# the posts known to Bronze alone.
+MERGED, OUTSIDERS = "merged", "outsiders"
 
 DEDUP_DDL = (
     "post_id string, fetched_at timestamp, partition int, offset bigint, subreddit string, "
@@ -76,11 +84,6 @@ def mirror_stream(source: DataFrame, sink: str, checkpoint: str, available_now:
     return _run(source.writeStream.format("parquet").option("path", sink), checkpoint, available_now, None)
 
 
-def _batch_dates(rows: DataFrame) -> list:
-    """Distinct UTC fetch dates of a micro-batch: a short, bounded list."""
-    return [r[0] for r in rows.select(F.to_date("fetched_at")).distinct().collect()]
-
-
 class BronzeIngest:
     """foreachBatch writer: decode, quarantine rejects, append new snapshot keys
     to Bronze, and optionally refresh Silver and Gold from the batch's posts."""
@@ -91,7 +94,6 @@ class BronzeIngest:
         self.refresh_layers = refresh_layers
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
         classified = M.classify(batch).persist()
         try:
             (
@@ -105,73 +107,90 @@ class BronzeIngest:
             )
             firsts = M.first_arrivals(accepted).persist()
             try:
-                dates = _batch_dates(firsts)
-                stored = self.warehouse.bronze_for_dates(dates)
+                dates = fetch_dates(firsts)
+                stored = self.warehouse.bronze(dates)
                 fresh = firsts.join(stored.select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti")
-                self.warehouse.append_bronze(fresh)
+                before = self.warehouse.newest()[1].get(LAST_APPEND, "")
+                appended = self.warehouse.append_bronze(fresh, dates)
                 if self.refresh_layers:
-                    self._refresh(spark, firsts, dates)
+                    self._refresh(firsts, dates, before, appended)
             finally:
                 firsts.unpersist()
         finally:
             classified.unpersist()
 
-    def _refresh(self, spark: SparkSession, firsts: DataFrame, dates: list) -> None:
+    def _refresh(self, firsts: DataFrame, dates: list, before: str, appended: str) -> None:
         """Merge Silver from the stored rows of the batch's keys, newer only,
-        rule-tag untagged posts, upsert Gold, and publish both together.
+        rule-tag untagged posts, upsert the Gold buckets that changed, and
+        publish both together.
 
         The stored rows of the batch's keys (not just the newly appended
         ones) feed the merge, so a retry after a failure between the Bronze
         and Silver writes still merges them; the batch's accepted rows join
         them, so a post whose stored copy lacks a title can still enter
-        Silver from an accepted message.
+        Silver from an accepted message, and so do the snapshots that a post
+        outside Silver had when the stream began.
         """
-        keys = firsts.select(*schemas.BRONZE_KEY)
-        stored = self.warehouse.bronze_for_dates(dates).join(keys, schemas.BRONZE_KEY, "left_semi")
-        rows = stored.unionByName(firsts.select(*schemas.BRONZE_COLUMNS))
-        merge_and_publish(self.warehouse, rows, firsts.select("post_id").distinct())
+        wh = self.warehouse
+        keys, touched = firsts.select(*schemas.BRONZE_KEY), firsts.select("post_id").distinct()
+        for _ in range(PUBLISH_ATTEMPTS):
+            wh.begin()
+            state, silver_before, gold_before = wh.state(), wh.silver(), wh.gold()
+            rows = wh.bronze(dates).join(keys, schemas.BRONZE_KEY, "left_semi").unionByName(firsts.select(*schemas.BRONZE_COLUMNS))
+            rows = rows.unionByName(outsiders(wh).join(touched, "post_id", "left_semi"))
+            merged = tagging.tag_backlog(merges.silver_merge_newer(silver_before, snapshots.latest_with_titled(rows)), limit=None)
+            # Silver holds all of Bronze as long as nobody else has appended.
+            notes = {MERGED: appended} if state.get(MERGED) == before else {}
+            try:
+                wh.publish(
+                    silver=merged,
+                    gold=lambda fresh: refresh.refresh_gold_of(gold_before, silver_before, fresh, touched),
+                    notes=notes,
+                )
+                return
+            except PublishConflict as conflict:
+                log.info("merging the micro-batch again: %s", conflict)
+        raise PublishConflict(f"other jobs keep publishing to {wh.root}")
+
+
+def outsiders(warehouse: Warehouse) -> DataFrame:
+    """The newest snapshots of posts that were not in Silver when the stream
+    began. They enter with their first accepted message."""
+    folder = warehouse.state().get(OUTSIDERS)
+    if not folder:
+        return warehouse.spark.createDataFrame([], schemas.BRONZE)
+    return warehouse.spark.read.schema(schemas.BRONZE).parquet(f"{warehouse.root}/outsiders/{folder}")
 
 
-def merge_and_publish(warehouse: Warehouse, rows: DataFrame, touched: DataFrame | None) -> None:
-    """Merge stored snapshot rows into Silver, rule-tag, upsert Gold, and
-    publish Silver, Gold and the pending rows together.
+def catch_up(warehouse: Warehouse) -> None:
+    """Bring the posts in Silver up to their newest stored snapshot, tag those
+    without tags and rebuild Gold, unless Silver already holds all appends.
 
-    ``rows`` are stored snapshots of the posts being merged; ``touched``
-    holds their post ids (None means every post: a full catch-up).
+    Each micro-batch merges only the posts it touches, which keeps Silver
+    equal to the newest stored snapshot of every post only if that held
+    before the stream started; this establishes it. It adds no posts: those
+    known to Bronze alone are set aside until a message names them.
     """
     warehouse.begin()
-    gold_before = warehouse.gold()
-    pending = warehouse.pending()
-    if touched is None:
-        carried, kept = pending, pending.limit(0)
-    else:
-        carried = pending.join(touched, "post_id", "left_semi")
-        kept = pending.join(touched, "post_id", "left_anti")
-    # Silver and the pending rows are both written from the newest
-    # snapshots; keeping them computes that reduction once, not per write.
-    latest = snapshots.latest_with_titled(rows.unionByName(carried)).persist(StorageLevel.MEMORY_AND_DISK)
+    state = warehouse.state()
+    last = state.get(LAST_APPEND, "")
+    if state.get(MERGED) == last:
+        return
+    silver, gold_before = warehouse.silver(), warehouse.gold()
+    latest = snapshots.latest_snapshot(warehouse.bronze()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        merged, still_pending = merges.silver_merge_pending(warehouse.silver(), latest)
-        tagged = tagging.tag_backlog(merged, limit=None)
+        folder = new_name()
+        latest.join(silver, "post_id", "left_anti").select(*schemas.BRONZE_COLUMNS).write.parquet(f"{warehouse.root}/outsiders/{folder}")
+        known = latest.join(silver, "post_id", "left_semi")
         warehouse.publish(
-            silver=tagged,
+            silver=tagging.tag_backlog(merges.silver_upsert(silver, known, only_newer=True), limit=None),
             gold=lambda fresh: refresh.refresh_gold(gold_before, fresh),
-            pending=kept.unionByName(still_pending),
+            notes={MERGED: last, OUTSIDERS: folder},
         )
     finally:
         latest.unpersist()
 
 
-def catch_up(warehouse: Warehouse) -> None:
-    """Merge all of Bronze into Silver (newer snapshots only), tag, upsert Gold.
-
-    Each micro-batch merges only the posts it touches, which keeps Silver
-    equal to the newest stored snapshot of every post only if that held
-    before the stream started; this establishes it.
-    """
-    merge_and_publish(warehouse, warehouse.bronze(), None)
-
-
 def bronze_ingest_stream(
     source: DataFrame,
     warehouse: Warehouse,
@@ -214,7 +233,7 @@ class SnapshotDedup:
         cols = ["partition", "offset", "subreddit", "score", "num_comments"]
         firsts = M.first_arrivals(accepted, ["post_id", "fetched_at", *cols]).persist()
         try:
-            dates = _batch_dates(firsts)
+            dates = fetch_dates(firsts)
             stored = self.stored(spark, dates).select(*schemas.BRONZE_KEY)
             fresh = firsts.join(stored, schemas.BRONZE_KEY, "left_anti")
             (
@@ -267,7 +286,7 @@ class SurgeAlerts:
         columns = [part.split(" ")[0] for part in self.SNAPSHOT_DDL.split(", ")]
         firsts = M.first_arrivals(M.decode(batch), [*columns, "partition", "offset"]).select(*columns).persist()
         try:
-            dates = _batch_dates(firsts)
+            dates = fetch_dates(firsts)
             stored = self._stored(spark, self.snapshots, self.SNAPSHOT_DDL, "fetch_date", dates)
             fresh = firsts.join(stored.select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti")
             fresh.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").partitionBy("fetch_date").parquet(self.snapshots)

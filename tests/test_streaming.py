@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.operators import rollups
+from postpulse.plans import refresh
 from postpulse.session import fresh_dir
 from postpulse.sources import messages as M
 from postpulse.sources import tables as T
@@ -52,10 +54,10 @@ def test_ingest_survives_restart_and_replay(spark, sf001):
     wh = Warehouse(spark, fresh_dir(spark, "ingest"), attached={"bronze": T.table_path(sf001, T.BRONZE)})
     ck, quarantine = f"{wh.root}/_checkpoint", f"{wh.root}/_quarantine"
     ingest.bronze_ingest_stream(ingest.message_source(spark, source, max_per_trigger=1), wh, ck, quarantine)
-    first_run = wh._appended_bronze().count()
+    first_run = wh.appended_bronze().count()
     log.land(4)
     ingest.bronze_ingest_stream(ingest.message_source(spark, source, max_per_trigger=1), wh, ck, quarantine)
-    appended = wh._appended_bronze()
+    appended = wh.appended_bronze()
     keys = [(r.post_id, r.fetched_at) for r in appended.select("post_id", "fetched_at").collect()]
     assert 0 < first_run < len(keys)
     assert len(keys) == len(set(keys))
@@ -64,7 +66,7 @@ def test_ingest_survives_restart_and_replay(spark, sf001):
     # A batch delivered again (as after a failure before the commit) adds nothing.
     writer = ingest.BronzeIngest(wh, quarantine)
     writer(spark.read.schema(schemas.MESSAGE).parquet(log.paths[0]), 0)
-    assert wh._appended_bronze().count() == len(keys)
+    assert wh.appended_bronze().count() == len(keys)
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == M.rejects(T.messages(spark, sf001)).count()
 
@@ -87,7 +89,7 @@ def test_late_snapshot_is_kept_and_late_copy_dropped(spark):
     late = spark.createDataFrame([row[:-1] + (dt.datetime(2026, 10, 1, 8),)], schemas.BRONZE)
     writer(batch(1, M.encode(late).select("key", "value")), 1)
     writer(batch(2, encoded), 2)
-    got = sorted(r.fetched_at for r in wh._appended_bronze().collect())
+    got = sorted(r.fetched_at for r in wh.appended_bronze().collect())
     assert got == [dt.datetime(2026, 10, 1, 8), dt.datetime(2026, 10, 20, 8)]
 
 
@@ -158,3 +160,44 @@ def test_mirror_stream_holds_every_message_once_across_restarts(spark, sf001):
     out = spark.read.schema(schemas.MESSAGE).parquet(f"{work}/topic")
     keys = [(r.partition, r.offset) for r in out.select("partition", "offset").collect()]
     assert len(keys) == len(set(keys)) == T.messages(spark, sf001).count()
+
+
+def test_restart_merges_only_what_arrives_and_bronze_posts_stay_out(spark):
+    """Posts invented here: one in every layer, one known to Bronze alone, one
+    that the stream names while Bronze holds a newer snapshot of it."""
+    day = dt.datetime(2026, 10, 20, 8)
+
+    def snapshot(post, score, hours):
+        return (post, "py", "t", "u", score, 1, 0.5, "", "", False, False, "", None, day, day + dt.timedelta(hours=hours))
+
+    def message(offset, *row):
+        encoded = M.encode(spark.createDataFrame([snapshot(*row)], schemas.BRONZE)).select("key", "value").first()
+        return spark.createDataFrame([(encoded.key, encoded.value, "posts", 0, offset, day, 0)], schemas.MESSAGE)
+
+    wh = Warehouse(spark, fresh_dir(spark, "outsiders"))
+    wh.init()
+    wh.append_bronze(spark.createDataFrame([snapshot("known", 1, 0)], schemas.BRONZE))
+    refresh.refresh_cycle(wh)
+    wh.append_bronze(spark.createDataFrame([snapshot("known", 2, 1), snapshot("alone", 3, 1), snapshot("named", 9, 50)], schemas.BRONZE))
+    ingest.catch_up(wh)
+    state = wh.newest()
+    assert {r.post_id: r.score for r in wh.silver().collect()} == {"known": 2}
+
+    writer = ingest.BronzeIngest(wh, f"{wh.root}/_quarantine", refresh_layers=True)
+    writer(message(0, "named", 5, 2), 0)
+    assert {r.post_id: r.score for r in wh.silver().collect()} == {"known": 2, "named": 9}
+    writer(message(1, "known", 4, 3), 1)
+    assert {r.post_id: r.score for r in wh.silver().collect()} == {"known": 4, "named": 9}
+
+    # Gold equals a full roll-up wherever Silver has posts; the hour that was left stays.
+    gold = {tuple(r) for r in wh.gold().collect()}
+    assert gold >= {tuple(r) for r in rollups.hourly_rollup(wh.silver()).collect()}
+    assert {r.bucket_start.hour for r in wh.gold().collect()} == {8, 9, 10, 11}
+
+    # Nothing was appended behind the stream's back, so a restart merges nothing.
+    before = wh.newest()
+    ingest.catch_up(wh)
+    assert wh.newest() == before and before[0] > state[0]
+    wh.append_bronze(spark.createDataFrame([snapshot("known", 7, 5)], schemas.BRONZE))
+    ingest.catch_up(wh)
+    assert {r.post_id: r.score for r in wh.silver().collect()} == {"known": 7, "named": 9}
