@@ -257,7 +257,9 @@ def keep_first(docs: DataFrame, id_: str = "doc_id", text: str = "text") -> Data
     number = F.col(id_).cast("long")
     # Only rows that may have to go are shuffled.
     doubtful, sure = may_be_in(docs, number, linked.filter("id != component OR rows > 1").select("id"))
-    kept = doubtful.join(linked.filter("id = component").select(F.col("id").alias("_first")), number == F.col("_first"), "left_semi")
+    # A name longer than all column names together is none of them.
+    first = "_".join(["first", *docs.columns])
+    kept = doubtful.join(linked.filter("id = component").select(F.col("id").alias(first)), number == F.col(first), "left_semi")
     return sure.unionByName(kept.dropDuplicates([id_]))
 
 

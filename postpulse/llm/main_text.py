@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm.boosting import BoostedTrees
-from postpulse.llm.page_layouts import labelled_page
+from postpulse.llm.page_layouts import EXTRA_MARK, MAIN_MARK, labelled_page
 from postpulse.llm.texts import table, text_of
 
 TRAINING_PAGES = 800
@@ -123,9 +123,13 @@ class Page:
         depth, order, children = np.zeros(n), np.zeros(n), np.zeros(n)
         names = [re.sub(r"[_\d-]+", " ", a) for a in self.attributes]
         aside = np.array([bool(ASIDE_WORDS.search(a)) for a in names], dtype=float)
+        # Blocks beside the article are named for what they are; a name with
+        # more words in it may be a heading of the article.
+        words = np.array([len(re.findall(r"\w+", "".join(re.findall(r"(?:id|class)\s*=\s*([\"'][^\"']*|[^\s>]+)", a)))) for a in names], dtype=float)
         main = np.array([bool(MAIN_WORDS.search(a)) for a in names], dtype=float)
         tags = np.array([[t in g for g in GROUPS] for t in self.tags], dtype=float)
-        above_aside, above_main = aside.copy(), np.maximum(main, tags[:, 0])
+        # Only what can hold blocks says something about them.
+        above_aside, above_main = aside * (1 - tags[:, 7]), np.maximum(main, tags[:, 0])
         above_tags = tags[:, 1:6].max(1)
         for i in range(1, n):
             p = self.parents[i]
@@ -140,7 +144,7 @@ class Page:
         derived = [
             np.log1p(chars), linked / (chars + 1), chars / (size + 1), chars / (blocks + 1), marks / (chars + 1), np.log1p(size), depth,
             order / np.maximum(children[parent], 1), np.log1p(children[parent]), np.log1p(children), chars / (chars[parent] + 1), chars / (chars[0] + 1),
-            aside, main, above_aside, above_main, above_tags,
+            aside, main, above_aside, above_main, above_tags, words,
         ]
         return np.column_stack([*derived, tags])
 
@@ -164,25 +168,28 @@ class Page:
         return "\n".join(text for at, text, _ in self.texts if kept[at])
 
 
+def labelled(source: str) -> tuple[Page, np.ndarray]:
+    """A generated page without its marks, and which elements are main text:
+    the article, what holds it, and all in it but inserted blocks."""
+    page = Page(source)
+    marked = next(i for i, a in enumerate(page.attributes) if MAIN_MARK in a)
+    good = np.zeros(len(page.tags), dtype=bool)
+    i = marked
+    while i >= 0:
+        good[i] = True
+        i = page.parents[i]
+    for i in range(marked + 1, len(page.tags)):
+        good[i] = good[page.parents[i]] and page.parents[i] >= marked and EXTRA_MARK not in page.attributes[i]
+    page.attributes = [a.replace(MAIN_MARK, "").replace(EXTRA_MARK, "") for a in page.attributes]
+    return page, good
+
+
 @lru_cache(maxsize=1)
 def layout_model(pages: int = TRAINING_PAGES, seed: int = 1) -> BoostedTrees:
-    """Fit the trees on generated pages: an element is main text when it is
-    the article, holds it, or stands in it outside any inserted block."""
-    rng, rows, labels = random.Random(seed), [], []
-    for _ in range(pages):
-        page = Page(labelled_page(rng))
-        marked = next(i for i, a in enumerate(page.attributes) if "data-main" in a)
-        good = np.zeros(len(page.tags), dtype=bool)
-        i = marked
-        while i >= 0:
-            good[i] = True
-            i = page.parents[i]
-        for i in range(marked + 1, len(page.tags)):
-            p = page.parents[i]
-            good[i] = good[p] and p >= marked and page.tags[i] in TEXT_BLOCKS | {"ul"} and not page.attributes[i]
-        rows.append(page.features())
-        labels.append(good)
-    return BoostedTrees().fit(np.concatenate(rows), np.concatenate(labels).astype(float))
+    """Fit the trees on generated pages."""
+    rng = random.Random(seed)
+    made = [labelled(labelled_page(rng)) for _ in range(pages)]
+    return BoostedTrees(trees=60).fit(np.concatenate([page.features() for page, _ in made]), np.concatenate([good for _, good in made]).astype(float))
 
 
 def extract(batches: Iterator[pd.DataFrame], model: BoostedTrees) -> Iterator[pd.DataFrame]:

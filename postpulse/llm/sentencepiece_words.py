@@ -15,7 +15,7 @@ therefore those of the sentencepiece library.
 For BPE models that normalise nothing and put a space before the text.
 Defined results: a null or empty text has no ids; characters without a piece
 become their UTF-8 bytes; repeated rows are encoded alike; decoding gives the
-text back, whatever it holds.
+text back, but for marks it holds itself, which come back as spaces.
 """
 
 from __future__ import annotations
@@ -137,8 +137,7 @@ def encode_batches(batches: Iterator[pd.DataFrame], model: bytes) -> Iterator[pd
         for at in range(0, len(batch), 1000):
             part = batch.iloc[at : at + 1000]
             ids = vocab.encode(list(part.text))
-            # A mark in the text itself reads back as a space.
-            same = [vocab.decode(i) == t.replace(MARK, " ") for i, t in zip(ids, part.text)]
+            same = [vocab.decode(i) == t for i, t in zip(ids, part.text)]
             yield pd.DataFrame({"doc_id": part.doc_id, "ids": ids, "n_ids": list(map(len, ids)), "restored": same})
 
 

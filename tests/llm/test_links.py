@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from postpulse.llm import chat_trees, jaccard_join, main_text, vectors
 from postpulse.llm.page_layouts import labelled_page
@@ -55,6 +56,14 @@ def test_sets_at_the_similarity_always_share_a_run():
             assert keys[0] & keys[1], (percent, n, cut)
 
 
+def test_one_row_of_each_group_stays_whatever_its_columns_are_called(spark):
+    rows = [(1, "a b c d e f", 7), (2, "a b c d e f", 8), (3, "g h i j k", 9), (None, "x", 1), (3, "g h i j k", 9), (4, None, 2)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, _first int").withColumn("id", F.lit(2)).withColumn("component", F.lit("c"))
+    kept = jaccard_join.keep_first(frame)
+    assert kept.columns == frame.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "3", "4", "None"]
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 16))
@@ -90,15 +99,10 @@ def test_conversations_read_back(spark):
 
 def test_main_text(spark):
     model, rng, right = main_text.layout_model(), random.Random(77), 0
-    for _ in range(100):
-        page = main_text.Page(labelled_page(rng))
-        marked = next(i for i, a in enumerate(page.attributes) if "data-main" in a)
-        good = [False] * len(page.tags)
-        good[marked] = True
-        for i in range(marked + 1, len(good)):
-            good[i] = good[page.parents[i]] and page.tags[i] in main_text.TEXT_BLOCKS | {"ul"} and not page.attributes[i]
+    for _ in range(200):
+        page, good = main_text.labelled(labelled_page(rng))
         right += page.main_text(model.score(page.features())) == "\n".join(t for at, t, _ in page.texts if good[at])
-    assert right >= 90
+    assert right >= 180
     pages = [(1, "u", None), (2, None, ""), (3, "u", "<article><h1>A &amp; b</h1><p>x\n y.<p>z &eacute;t</article><nav><a href='/'>Home</a></nav>"), (4, "u", "<div <p a='")]
     got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
     assert got[1] == got[2] == "" and got[3] == "A & b\nx y.\nz ét" and 4 in got
@@ -110,3 +114,37 @@ def test_only_closed_elements_hide_text():
     for start in ("<svg a='b'/>", "<button>", "<iframe src='x' />", "<script src='x'/>", "<title-bar></title-bar>", "<button-group>"):
         assert read(f"{start}<p>one</p><button>no</button><p>two</p>") == ["one", "two"], start
     assert read("<p>a<svg><svg>no</svg>no</svg>b</p><select><option>no</select><script>no") == ["ab"]
+
+
+# Pages written by hand, unlike the generated ones, with their main texts.
+PAGES = {
+    "<html><body><div id=top><a href=/>Site</a> | <a href=/a>About</a></div><div id=main><h1>Bread</h1><p>Mix flour and water, then wait for an hour."
+    "<p>Bake it until it is brown, and let it cool.</div><div id=footer>Copyright 2026, all rights reserved.</div></body></html>":
+    "Bread\nMix flour and water, then wait for an hour.\nBake it until it is brown, and let it cool.",
+    "<body><header><nav><a href='/'>Docs</a><a href='/api'>API</a></nav></header><main class='docs'><h1 id='search'>Search</h1>"
+    "<p>Call the function with a word; it returns every match.</p><pre><code>find('a')</code></pre>"
+    "<table id='share-of-time'><tr><td>small</td><td>1 ms</td></tr></table><p class='footer-note'>Times were taken on one machine.</p></main>"
+    "<footer><ul><li><a href='/t'>Terms</a></li></ul></footer></body>":
+    "Search\nCall the function with a word; it returns every match.\nfind('a')\nsmall\n1 ms\nTimes were taken on one machine.",
+    "<body><ul class='menu'><li><a href='/'>Home</a></li><li><a href='/blog'>Blog</a></li></ul><div class='post hentry'><h2>A walk</h2>"
+    "<div class='entry'><p>We went up the hill in the morning and saw the sea.</p><p>Later it rained, so we came back.</p></div></div>"
+    "<div id='comments'><h3>2 comments</h3><ol><li>Nice walk, thank you for the story!</li><li>Where was it?</li></ol></div>"
+    "<div class='sidebar'><h3>Archive</h3><ul><li><a href='/1'>May</a></li><li><a href='/2'>June</a></li></ul></div></body>":
+    "A walk\nWe went up the hill in the morning and saw the sea.\nLater it rained, so we came back.",
+    "<body><div class='cookie-banner'>We use cookies. <a href='/p'>More</a></div><section class='story'><h1>River rises</h1>"
+    "<p>The river rose by a metre overnight, the town said.</p><aside class='related'><h4>Related</h4><ul><li><a href='/x'>Last year's flood</a></li></ul></aside>"
+    "<p>No one was hurt, and the bridge is open again.</p></section><form class='newsletter'><p>Get our newsletter every day.</p><input name='mail'></form></body>":
+    "River rises\nThe river rose by a metre overnight, the town said.\nNo one was hurt, and the bridge is open again.",
+}
+
+
+def test_main_text_of_pages_written_by_hand():
+    model = main_text.layout_model()
+    read = lambda page: page.main_text(model.score(page.features()))
+    for source, text in PAGES.items():
+        assert read(main_text.Page(source)) == text
+    # Parts of an article may be named with any words.
+    for name in ("p id='comment-policy'", "p class='text-side'", "h2 id='search-results'", "h2 id='follow'"):
+        part = f"<{name}>This belongs to the article as well.</{name[:2].strip()}>"
+        source = f"<body><nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>First part, with some words. And more.</p>{part}<p>Last part of the text.</p></article></body>"
+        assert "This belongs to the article as well." in read(main_text.Page(source)), name
