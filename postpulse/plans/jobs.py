@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions import rules
 from postpulse.operators import forecasts, merges, quality, reports, rollups, snapshots, surges, tagging, terms
-from postpulse.plans import compaction, refresh, scheduled
+from postpulse.plans import compaction, drain, refresh, scheduled
 from postpulse.session import fresh_dir, use_utc
 from postpulse.sources import listings as L
 from postpulse.sources import messages as M
@@ -647,23 +647,10 @@ def tag_backlog(spark: SparkSession, folder: str, limit: int | None = 200) -> Da
 
 
 def backlog_drain(spark: SparkSession, folder: str, limit: int = 200) -> DataFrame:
-    """Capped tagging cycles until the backlog is empty.
-
-    The cycle that tags each backlog post is known up front (see
-    :func:`tagging.drain_plan`), so the cycles run as one job: the rows each
-    cycle changes are written once with their cycle number, next to the
-    final Silver, instead of rewriting Silver once per cycle.
-    """
+    """Capped tagging cycles until the backlog is empty; one row per cycle."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "backlog_drain")
-    silver = wh.silver()
-    plan = tagging.drain_plan(silver, limit)
-    plan.write.parquet(f"{wh.root}/_drain_plan")
-    plan = spark.read.parquet(f"{wh.root}/_drain_plan")
-    changed = tagging.tag_backlog(silver, limit=None).join(plan, "post_id")
-    changed.sortWithinPartitions("cycle").write.parquet(f"{wh.root}/_drain_cycles")
-    wh.publish(silver=tagging.tag_backlog(silver, limit=None))
-    return tagging.drain_report(plan, limit)
+    return tagging.drain_report(drain.drain_backlog(wh, limit), limit)
 
 
 def model_tag_backlog(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators import tagging
+from postpulse.plans import drain, jobs
 
 T0 = dt.datetime(2026, 10, 22, 0, 0)
 REQUEST = json.dumps({"posts": [{"post_id": "a", "title": "I shipped a dbt plugin"},
@@ -136,3 +137,16 @@ def test_off_list_labels(spark):
     s = silver(spark, [("a", "t", "Positive", "news"), ("b", "t", "neutral ", "meta"), ("c", "t", None, "other"), ("d", "t", "neutral", None)])
     got = sorted((r.post_id, r.sentiment_off, r.topic_off) for r in tagging.off_list_labels(s).collect())
     assert got == [("a", True, False), ("b", True, True)]
+
+
+def test_silver_after_each_cycle_equals_repeated_runs(spark, sf0001):
+    wh = jobs.warehouse_on(spark, sf0001, "drain")
+    before = wh.silver()
+    limit = before.where(tagging.is_untagged()).count() // 3
+    tags = drain.drain_backlog(wh, limit)
+    silver = before
+    for cycle in range(1, 5):
+        silver = tagging.tag_backlog(silver, limit).checkpoint()
+        assert sorted(map(repr, drain.silver_after(before, tags, cycle).collect())) == sorted(map(repr, silver.collect())), cycle
+    assert silver.where(tagging.is_untagged()).count() == 0
+    assert sorted(map(repr, wh.silver().collect())) == sorted(map(repr, silver.collect()))
