@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions import rules
-from postpulse.operators import forecasts, merges, quality, reports, rollups, snapshots, surges, tagging, terms
+from postpulse.operators import (
+    delivery, drift, forecasts, merges, overlap, quality, reports, rollups, snapshots, stays, surges, tagging, terms,
+)
 from postpulse.plans import compaction, drain, refresh, scheduled
 from postpulse.session import fresh_dir, use_utc
 from postpulse.sources import listings as L
@@ -77,6 +79,16 @@ def poll_health(spark: SparkSession, folder: str) -> DataFrame:
     return L.poll_health(T.listings(use_utc(spark), folder))
 
 
+def top_list_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unbroken stay of a post in its community's top listing: when it came and left, and its best position."""
+    return stays.top_list_stays(L.listing_scan(L.failed_response_filter(T.listings(use_utc(spark), folder))))
+
+
+def listing_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and field of the listed posts: how many lack it, and the JSON types it comes in."""
+    return drift.listing_field_drift(T.listings(use_utc(spark), folder))
+
+
 def listing_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine rows for responses and children that cannot become posts, each with one reason."""
     return L.listing_rejects(T.listings(use_utc(spark), folder))
@@ -297,6 +309,22 @@ def replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.replay_audit(T.messages(spark, folder), T.bronze(spark, folder))
 
 
+def delivery_audit(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Per UTC day and community, snapshots that landed, were logged and were stored, and those lost on the way.
+
+    The keys of lost snapshots are written to ``target`` (default: a new
+    shared folder), by the stage they never reached, to be sent again."""
+    use_utc(spark)
+    tracked = delivery.tracked_snapshots(
+        L.listing_ingest(T.listings(spark, folder)), M.decode(T.messages(spark, folder)), T.bronze(spark, folder)
+    ).checkpoint()
+    lost = tracked.withColumn("missing_from", delivery.lost_at()).where(F.col("missing_from").isNotNull())
+    target = target or fresh_dir(spark, "delivery_audit")
+    lost.select("post_id", "fetched_at", "subreddit", "missing_from").write.partitionBy("missing_from").parquet(target)
+    log.info("keys of lost snapshots are in %s", target)
+    return delivery.delivery_audit(tracked)
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Work per stage: posts fetched and messages accepted per community, and tag results."""
     use_utc(spark)
@@ -507,6 +535,11 @@ def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sentiment_trend(T.silver(use_utc(spark), folder))
 
 
+def community_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of communities that share authors, and how strongly."""
+    return overlap.community_overlap(T.silver(use_utc(spark), folder))
+
+
 def community_list(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct communities of Silver in binary ascending order."""
     return reports.community_list(T.silver(use_utc(spark), folder))

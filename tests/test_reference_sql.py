@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from postpulse.operators import merges, quality, reports, rollups, snapshots, tagging, terms
+from postpulse.operators import merges, overlap, quality, reports, rollups, snapshots, tagging, terms
 from postpulse.plans import jobs, refresh
 from postpulse.sources import listings
 from tests.oracle import assert_same
@@ -36,6 +36,7 @@ CASES = [
     ("sentiment_mix", jobs.sentiment_mix, reports.SENTIMENT_MIX_SQL, False),
     ("sentiment_pivot", jobs.sentiment_pivot, reports.SENTIMENT_PIVOT_SQL, False),
     ("sentiment_trend", jobs.sentiment_trend, reports.SENTIMENT_TREND_SQL, False),
+    ("community_overlap", jobs.community_overlap, overlap.COMMUNITY_OVERLAP_SQL, False),
     ("community_list", jobs.community_list, reports.COMMUNITY_LIST_SQL, True),
     ("default_communities", jobs.default_communities, reports.DEFAULT_COMMUNITIES_SQL, True),
     ("hourly_series", jobs.hourly_series, reports.HOURLY_SERIES_SQL, True),
