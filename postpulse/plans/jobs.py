@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from postpulse import schemas
 from postpulse.functions import rules
 from postpulse.operators import (
-    delivery, drift, forecasts, merges, overlap, quality, reports, rollups, snapshots, stays, surges, tagging, terms,
+    delivery, drift, forecasts, merges, overlap, quality, reports, rollups, snapshots, stays, surges, tagging, terms, title_tagger,
 )
-from postpulse.plans import compaction, drain, refresh, scheduled
+from postpulse.plans import compaction, drain, refresh, scheduled, takedowns
 from postpulse.session import fresh_dir, use_utc
 from postpulse.sources import listings as L
 from postpulse.sources import messages as M
@@ -166,16 +166,34 @@ def new_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _load(wh: Warehouse, decoded: DataFrame) -> None:
+    """Append the accepted snapshots that Bronze doesn't hold yet."""
+    firsts = M.first_arrivals(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = wh.bronze(fetch_dates(firsts)).select(*schemas.BRONZE_KEY)
+        wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti").select(*schemas.BRONZE_COLUMNS))
+    finally:
+        firsts.unpersist()
+
+
 def bronze_append(spark: SparkSession, folder: str) -> DataFrame:
     """Batch load of the message log into Bronze; returns the whole Bronze."""
     use_utc(spark)
     wh = warehouse_on(spark, folder, "bronze_append")
-    firsts = M.first_arrivals(M.decode(T.messages(spark, folder))).persist(StorageLevel.MEMORY_AND_DISK)
+    _load(wh, M.decode(T.messages(spark, folder)))
+    return wh.bronze()
+
+
+def takedown_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the posts that deletion requests name from Bronze and Silver, then load the message log; returns the whole Bronze."""
+    use_utc(spark)
+    wh = warehouse_on(spark, folder, "takedown_run")
+    decoded = M.decode(T.messages(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = wh.bronze(fetch_dates(firsts)).select(*schemas.BRONZE_KEY)
-        wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti").select(*schemas.BRONZE_COLUMNS))
+        takedowns.take_down(wh, T.takedown_requests(spark, folder), decoded)
+        _load(wh, decoded)
     finally:
-        firsts.unpersist()
+        decoded.unpersist()
     return wh.bronze()
 
 
@@ -679,6 +697,24 @@ def tag_backlog(spark: SparkSession, folder: str, limit: int | None = 200) -> Da
     return wh.silver()
 
 
+def tagger_training(spark: SparkSession, folder: str, cutoff: datetime | None = None) -> DataFrame:
+    """Train a title tagger on reviews from before ``cutoff`` (default: seven days before the newest one) and tag the titles reviewed later.
+
+    The tagger is stored, and Silver's backlog is tagged with it as a new version."""
+    use_utc(spark)
+    wh = warehouse_on(spark, folder, "tagger_training")
+    reviews = T.title_reviews(spark, folder)
+    if cutoff is None:
+        cutoff = (_newest(reviews, "reviewed_at") or datetime.max) - timedelta(days=7)
+    start = F.lit(cutoff).cast("timestamp")
+    title_tagger.learn(reviews.where(F.col("reviewed_at") < start)).write.parquet(f"{wh.root}/title_tagger")
+    tagger = spark.read.parquet(f"{wh.root}/title_tagger")
+    silver = wh.silver()
+    found = title_tagger.tag_titles(silver.where(tagging.is_untagged()), tagger)
+    wh.publish(silver=merges.apply_tags(silver, found.withColumnRenamed("topic_tag", "topic")))
+    return title_tagger.tag_titles(reviews.where(F.col("reviewed_at") >= start), tagger).select("review_id", "sentiment", "topic_tag")
+
+
 def backlog_drain(spark: SparkSession, folder: str, limit: int = 200) -> DataFrame:
     """Capped tagging cycles until the backlog is empty; one row per cycle."""
     use_utc(spark)

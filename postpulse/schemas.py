@@ -69,12 +69,18 @@ TAG_CALL_DDL = (
     "response string, error string"
 )
 
+TITLE_REVIEW_DDL = "review_id bigint, reviewed_at timestamp, post_id string, title string, sentiment string, topic string"
+
+TAKEDOWN_DDL = "request_id bigint, requested_at timestamp, kind string, value string"
+
 LISTING = struct(LISTING_DDL)
 MESSAGE = struct(MESSAGE_DDL)
 BRONZE = struct(BRONZE_DDL)
 SILVER = struct(SILVER_DDL)
 GOLD = struct(GOLD_DDL)
 TAG_CALL = struct(TAG_CALL_DDL)
+TITLE_REVIEW = struct(TITLE_REVIEW_DDL)
+TAKEDOWN = struct(TAKEDOWN_DDL)
 
 # Bronze as stored: with its fetch-date partition column.
 BRONZE_PARTITIONED = struct(BRONZE_DDL + ", fetch_date date")

@@ -14,6 +14,8 @@ BRONZE = "bronze_snapshots"
 SILVER = "silver_posts"
 GOLD = "gold_hourly"
 TAG_CALLS = "tag_calls"
+TITLE_REVIEWS = "title_reviews"
+TAKEDOWNS = "takedown_requests"
 
 _SCHEMAS: dict[str, StructType] = {
     LISTINGS: schemas.LISTING,
@@ -22,6 +24,8 @@ _SCHEMAS: dict[str, StructType] = {
     SILVER: schemas.SILVER,
     GOLD: schemas.GOLD,
     TAG_CALLS: schemas.TAG_CALL,
+    TITLE_REVIEWS: schemas.TITLE_REVIEW,
+    TAKEDOWNS: schemas.TAKEDOWN,
 }
 
 
@@ -58,5 +62,13 @@ def tag_calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TAG_CALLS)
 
 
+def title_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, TITLE_REVIEWS)
+
+
+def takedown_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, TAKEDOWNS)
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)

@@ -25,8 +25,12 @@ deletes them. A table format with MERGE (Delta Lake, Iceberg) would replace
 all of this; the operators above this module would not change.
 
 Existing tables can be attached read-only: an attached Bronze is read
-together with the appended folder, and attached Silver and Gold serve as
+together with the appended folder, until its rows are taken over (see
+:mod:`postpulse.plans.takedowns`), and attached Silver and Gold serve as
 version 0.
+
+Posts removed on request are on a list in ``removed/<folder>``, which every
+load heeds.
 """
 
 from __future__ import annotations
@@ -45,6 +49,8 @@ FIRST_EDITION = "first"
 # Keys of a commit marker: the folders of Silver and Gold, the last append to
 # Bronze, and, for each fetch date, its edition and its own last append.
 SILVER, GOLD, LAST_APPEND, EDITION, APPENDED = "silver", "gold", "last_append", "edition/", "appended/"
+# The list of removed posts, and whether the attached Bronze was taken over.
+REMOVED, TAKEN_OVER = "removed", "taken_over"
 
 
 class PublishConflict(RuntimeError):
@@ -138,12 +144,13 @@ class Warehouse:
         attached table by a ``fetched_at`` range that reaches the Parquet
         scan as a pushed filter.
         """
-        if dates == [] or ("bronze" not in self.attached and not storage.exists(self.spark, self.bronze_path)):
+        attached_path = self.attached_bronze()
+        if dates == [] or (attached_path is None and not storage.exists(self.spark, self.bronze_path)):
             return self.spark.createDataFrame([], schemas.BRONZE)
         appended = self.appended_bronze(dates)
-        if "bronze" not in self.attached:
+        if attached_path is None:
             return appended
-        attached = self.spark.read.schema(schemas.BRONZE).parquet(self.attached["bronze"])
+        attached = self.spark.read.schema(schemas.BRONZE).parquet(attached_path)
         if dates:
             attached = attached.where(
                 (F.col("fetched_at") >= F.lit(min(dates)).cast("timestamp"))
@@ -152,6 +159,23 @@ class Warehouse:
             )
         return attached.unionByName(appended)
 
+    def attached_bronze(self) -> str | None:
+        """The attached Bronze table, if it is still read."""
+        return None if TAKEN_OVER in self.state() else self.attached.get("bronze")
+
+    def removed_posts(self) -> DataFrame:
+        """Ids of the posts removed for good."""
+        folder = self.state().get(REMOVED)
+        if not folder:
+            return self.spark.createDataFrame([], "post_id string")
+        return self.spark.read.schema("post_id string").parquet(f"{self.root}/removed/{folder}")
+
+    def without_removed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` but for those of removed posts."""
+        if REMOVED not in self.state():
+            return rows
+        return rows.join(self.removed_posts(), "post_id", "left_anti").select(*rows.columns)
+
     def _edition(self) -> Column:
         """The current edition of the row's fetch date."""
         rewritten = {key.removeprefix(EDITION): name for key, name in self.state().items() if key.startswith(EDITION)}
@@ -175,15 +199,16 @@ class Warehouse:
         """Append snapshot rows to Bronze, partitioned by UTC fetch date.
 
         ``dates`` names the fetch dates in ``rows`` if the caller knows them.
-        Fails if one of them was rewritten meanwhile: the rows then went to
-        files that are no longer read. Returns the name of the append.
+        Rows of removed posts are left out. Fails if one of the dates was
+        rewritten meanwhile, as the rows then went to files that are no longer
+        read, or if posts were removed. Returns the name of the append.
         """
-        dated = rows.select(*schemas.BRONZE_COLUMNS).withColumn("fetch_date", F.to_date("fetched_at"))
         dates = fetch_dates(rows) if dates is None else dates
         self.begin()
+        dated = self.without_removed(rows.select(*schemas.BRONZE_COLUMNS)).withColumn("fetch_date", F.to_date("fetched_at"))
         dated.withColumn("edition", self._edition()).write.mode("append").partitionBy("edition", "fetch_date").parquet(self.bronze_path)
         name = new_name()
-        self.commit({LAST_APPEND: name} | {f"{APPENDED}{d}": name for d in dates}, [f"{EDITION}{d}" for d in dates])
+        self.commit({LAST_APPEND: name} | {f"{APPENDED}{d}": name for d in dates}, [REMOVED, *[f"{EDITION}{d}" for d in dates]])
         return name
 
     def publish(self, silver: DataFrame | None = None, gold=None, notes: dict[str, str] | None = None) -> None:

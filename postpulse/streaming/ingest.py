@@ -138,6 +138,7 @@ class BronzeIngest:
             state, silver_before, gold_before = wh.state(), wh.silver(), wh.gold()
             rows = wh.bronze(dates).join(keys, schemas.BRONZE_KEY, "left_semi").unionByName(firsts.select(*schemas.BRONZE_COLUMNS))
             rows = rows.unionByName(outsiders(wh).join(touched, "post_id", "left_semi"))
+            rows = wh.without_removed(rows)
             merged = tagging.tag_backlog(merges.silver_merge_newer(silver_before, snapshots.latest_with_titled(rows)), limit=None)
             # Silver holds all of Bronze as long as nobody else has appended.
             notes = {MERGED: appended} if state.get(MERGED) == before else {}
