@@ -34,13 +34,22 @@ NAMES = {
     "mit license": "mit",
 }
 
-# Opening sentences of common notices, in lower case without punctuation.
+# What common licenses say of themselves, in lower case without punctuation.
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit-notice",
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement": "mit-warranty",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-notice",
+    "this software is provided by the copyright holders and contributors as is and any express or implied warranties": "bsd-warranty",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc-notice",
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache-notice",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis": "apache-warranty",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "gpl-notice",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl-notice",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation": "agpl-notice",
+    "this source code form is subject to the terms of the mozilla public license": "mpl-notice",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl-notice",
+    "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work": "cc0-notice",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "this work is licensed under the gnu general public license version": "gpl-work",
     "licensed under the apache license version": "apache-work",
     "licensed under cc by nc": "cc-by-nc",
@@ -48,12 +57,28 @@ NOTICES = {
     "licensed under cc by nd": "cc-by-nd",
     "licensed under cc by nc sa": "cc-by-nc-sa",
     "licensed under cc by nc nd": "cc-by-nc-nd",
+    "gnu lesser general public license": "lgpl",
+    "gnu affero general public license": "agpl",
+    "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "cc0 1 0": "cc0",
     "all rights reserved": "all-rights-reserved",
 }
 
+# First words of the identifiers in "SPDX-License-Identifier:" lines.
+TAGS = ("0bsd", "agpl", "apache", "bsd", "bsl", "cc", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense", "zlib")
+NOTICES |= {f"spdx license identifier {tag}": f"spdx-{tag}" for tag in TAGS}
+
 # Words, one or two in a row, without which a notice is one of another license.
 TELLING = {
+    "mit-warranty": "warranty of",
     "gpl-notice": "gnu general",
+    "lgpl-notice": "lesser general",
+    "agpl-notice": "affero general",
+    "mpl-notice": "mozilla public",
+    "epl-notice": "eclipse public",
+    "lgpl": "lesser general",
+    "agpl": "affero general",
     "gpl-work": "gnu general",
     "apache-work": "apache",
     "cc-by-nc": "by nc",
@@ -61,7 +86,7 @@ TELLING = {
     "cc-by-nd": "by nd",
     "cc-by-nc-sa": "nc sa",
     "cc-by-nc-nd": "nc nd",
-}
+} | {f"spdx-{tag}": f"identifier {tag}" for tag in TAGS}
 
 
 def template_pairs(spark: SparkSession, names: dict[str, str], notices: dict[str, str]) -> DataFrame:

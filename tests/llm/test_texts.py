@@ -104,12 +104,37 @@ def test_licenses(docs):
     assert "apache-work" in {s.label for s in got[9].spans}
 
 
+def test_license_names_equal_brute_force(spark):
+    rng = random.Random(8)
+    # Words of the names, some of them joined by signs or letters that don't part words.
+    parts = ["GNU", "general", "Public", "license", "apache", "cc", "BY", "mit", "x", "by\u00a0", "é"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", "-", "\n", ", ", "", "\x7f"]) for _ in range(rng.randrange(400))) for _ in range(60)]
+    texts += [" ".join(rng.choices(list(licenses.NAMES), k=rng.randrange(30))) for _ in range(20)] + ["mit license " * 5000, "", None]
+    got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).selectExpr("document.doc_id", "n_words", "spans").collect()}
+    found = 0
+    for i, text in enumerate(texts):
+        lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        want = sorted((at, label) for name, label in licenses.NAMES.items() for at in range(len(words)) if words[at : at + len(name.split())] == name.split())
+        assert got[i].n_words == len(words)
+        assert sorted((s["first"], s.label) for s in got[i].spans if s.exact) == want
+        found += len(want)
+    assert found > 5000
+
+
 def test_notices_name_their_own_license(spark):
     texts = {
         "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc"},
         "Licensed under CC BY-NC-SA 4.0.": {"cc-by", "cc-by-nc-sa"},
         "licensed under the GNU General Public License, version 3.": {"gpl", "gpl-work"},
-        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": set(),
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": {"lgpl", "lgpl-notice"},
+        "Released under the GNU Affero General Public License v3": {"agpl"},
+        "# SPDX-License-Identifier: LGPL-2.1-only": {"spdx-lgpl"},
+        "SPDX-License-Identifier: CC0-1.0": {"spdx-cc0", "cc0"},
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": {"mpl", "mpl-notice"},
+        "made available under the terms of the Eclipse Public License 2.0": {"epl"},
+        "This is free and unencumbered software, released into the public domain.": {"unlicense-notice"},
+        "a license identifier for the public domain, in the terms of the general public": set(),
         "to any person " * 20: set(),
         "reserved rights " * 3 + "all rights": set(),
         "obtaining a copy of this software free of charge to any person permission is hereby granted": set(),
