@@ -9,7 +9,8 @@ similarity of at least ``percent`` hundredths, tested in whole numbers.
    ``RUN`` neighbours in common with nothing between them (``run_keys``). Sets
    with a common run form families, so no link is missed; common words or a
    shared passage rarely bring unrelated texts together.
-3. A family's sets, most frequent n-gram first, go into a prefix tree. Each
+3. Short sketches part a family's sets into groups between which no link is
+   possible. A group's sets, most frequent n-gram first, go into a prefix tree. Each
    set walks the tree, counting its overlap once for all sets that begin
    alike, and leaves out branches whose remaining length cannot reach the
    similarity and branches it is already connected with.
@@ -25,7 +26,7 @@ null id is left alone; rows that share an id and a text count as one.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -44,6 +45,7 @@ BLOCK = 1_000_000
 RUN = 3
 SAMPLE = 0.01
 FREQUENT = 1 << 17
+SKETCH = 1 << 13
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SETS = "id bigint, n bigint, sum bigint, mix bigint, runs array<bigint>"
 
@@ -71,7 +73,7 @@ def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
     return sets
 
 
-def run_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> list[int]:
+def run_keys(grams: np.ndarray, percent: int, frequent: Container[int]) -> list[int]:
     """Hashes of runs of neighbours at the start of the set; two sets that
     reach the similarity always share one.
 
@@ -83,7 +85,7 @@ def run_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> list[int]
     n-grams serve as runs; sizes between get both.
     """
     n, keys = len(grams), []
-    late = np.isin(grams, frequent)
+    late = np.fromiter((g in frequent for g in grams.tolist()), dtype=bool, count=n)
     grams = np.concatenate([grams[~late], grams[late]])
     slack = percent - (RUN - 1) * (100 - percent)
     for width, fits in ((1, n * slack < 100 * RUN), (RUN, n * slack >= RUN * percent)):
@@ -96,7 +98,7 @@ def run_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> list[int]
     return keys
 
 
-def describe(batches: Iterator[pd.DataFrame], words: int, percent: int, frequent: np.ndarray) -> Iterator[pd.DataFrame]:
+def describe(batches: Iterator[pd.DataFrame], words: int, percent: int, frequent: Container[int]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at : at + 500]
@@ -114,13 +116,13 @@ def list_ngrams(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Data
             yield pd.DataFrame({"gram": np.concatenate(sets).view("int64")})
 
 
-def frequent_ngrams(texts: DataFrame, words: int) -> np.ndarray:
+def frequent_ngrams(texts: DataFrame, words: int) -> frozenset[int]:
     """Up to ``FREQUENT`` n-grams that several texts of a sample hold. They only
     set the order of n-grams: any order gives the same links, this one
     smaller families."""
     grams = texts.select("text").sample(SAMPLE, seed=1).mapInPandas(partial(list_ngrams, words=words), "gram bigint")
     often = grams.groupBy("gram").count().filter("count > 2").orderBy(F.desc("count"), "gram").limit(FREQUENT)
-    return often.select("gram").toPandas().gram.to_numpy(dtype="int64").view("uint64")
+    return frozenset(often.select("gram").toPandas().gram.to_numpy(dtype="int64").view("uint64").tolist())
 
 
 class Node:
@@ -205,18 +207,51 @@ def tree_links(sets: list[list[int]], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of bits for each set: whether an odd number of its n-grams falls
+    on each place. Two sets differ in at least as many n-grams as bits."""
+    longest = max(map(len, sets))
+    bits = min(max(1 << (2 * longest).bit_length(), 256), SKETCH)
+    odd = [np.packbits((np.bincount((g % np.uint64(bits)).astype("int64"), minlength=bits) & 1).astype(bool)) for g in sets]
+    return np.stack(odd).view("uint64")
+
+
+def close_groups(sets: list[np.ndarray], percent: int) -> Iterator[list[int]]:
+    """Groups of two or more ``sets``, by their places, that hold all links:
+    between groups, lengths or sketches show that none reaches the similarity."""
+    order = np.argsort([len(g) for g in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    bits = sketches([sets[i] for i in order])
+    while len(order):
+        group, ahead = [], [(order[0], sizes[0], bits[0])]
+        order, sizes, bits = order[1:], sizes[1:], bits[1:]
+        while ahead:
+            item, n, own = ahead.pop()
+            group.append(int(item))
+            low, high = np.searchsorted(sizes, [-(-percent * n // 100), 100 * n // percent + 1])
+            apart = np.bitwise_count(bits[low:high] ^ own).sum(axis=1, dtype="int64")
+            near = low + np.flatnonzero(apart * (100 + percent) <= (100 - percent) * (sizes[low:high] + n))
+            if len(near):
+                ahead += zip(order[near], sizes[near], bits[near])
+                order, sizes, bits = (np.delete(x, near, axis=0) for x in (order, sizes, bits))
+        if len(group) > 1:
+            yield sorted(group)
+
+
 def join_families(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
     """Links within each group of consecutive rows of one family part."""
     rows = ((tuple(r[:3]), r[3], grams) for b in batches for at in range(0, len(b), 500) for r, grams in zip(
         b.iloc[at : at + 500][["family", "i", "j", "id"]].itertuples(index=False), ngram_sets(list(b.text.iloc[at : at + 500]), words)))
     for _, group in groupby(rows, key=lambda r: r[0]):
-        members = {id_: grams.tolist() for _, id_, grams in group}
-        often = Counter(g for grams in members.values() for g in grams)
-        rank = {g: k for k, (g, _) in enumerate(sorted(often.items(), key=lambda x: (-x[1], x[0])))}
-        ids = list(members)
-        found = tree_links([sorted(map(rank.__getitem__, members[i])) for i in ids], percent)
-        if found:
-            yield pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"])
+        members = {id_: grams for _, id_, grams in group}
+        ids, sets = list(members), list(members.values())
+        for near in close_groups(sets, percent):
+            own = [sets[i].tolist() for i in near]
+            often = Counter(g for grams in own for g in grams)
+            rank = {g: k for k, (g, _) in enumerate(sorted(often.items(), key=lambda x: (-x[1], x[0])))}
+            found = tree_links([sorted(map(rank.__getitem__, grams)) for grams in own], percent)
+            if found:
+                yield pd.DataFrame([(ids[near[a]], ids[near[b]]) for a, b in found], columns=["a", "b"])
 
 
 def link_documents(docs: DataFrame, id_: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:

@@ -1,8 +1,10 @@
 """Links, trees and pages against brute force on small rows made up here."""
 
 import random
+import time
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from postpulse.llm import chat_trees, jaccard_join, main_text, vectors
@@ -56,6 +58,35 @@ def test_sets_at_the_similarity_always_share_a_run():
             assert keys[0] & keys[1], (percent, n, cut)
 
 
+def test_groups_of_close_sets_hold_all_links():
+    rng = np.random.default_rng(6)
+    for percent in (50, 80, 90):
+        sets = []
+        for n in (1, 2, 9, 40, 300, 6000):
+            base = rng.integers(0, 1 << 63, n, dtype="uint64")
+            for _ in range(12):
+                # Sets that differ from one another by about what the similarity allows.
+                kept = base[rng.random(n) > (100 - percent) / 200]
+                sets.append(np.unique(np.concatenate([kept, rng.integers(0, 1 << 63, n * (100 - percent) // 400, dtype="uint64")])))
+        sets = [s for s in sets if len(s)]
+        group = {i: k for k, near in enumerate(jaccard_join.close_groups(sets, percent)) for i in near}
+        links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b))]
+        assert links and all(i in group and group[i] == group.get(j) for i, j in links)
+
+
+def test_frequent_ngrams_and_large_families_cost_little():
+    rng = random.Random(7)
+    frequent = frozenset(rng.randrange(1 << 63) for _ in range(jaccard_join.FREQUENT))
+    # Made-up copies of one text, each with too many changes to link with another.
+    base = [f"w{rng.randrange(3000)}" for _ in range(400)]
+    texts = [" ".join(w if rng.random() > 0.06 else f"x{rng.randrange(3000)}" for w in base) for _ in range(1500)]
+    start = time.process_time()
+    described = pd.concat(jaccard_join.describe(iter([pd.DataFrame({"id": range(1500), "text": texts})]), 3, 90, frequent))
+    family = pd.DataFrame({"family": 0, "i": 0, "j": 0, "id": range(1500), "text": texts})
+    assert len(described) == 1500 and not list(jaccard_join.join_families(iter([family]), 3, 90))
+    assert time.process_time() - start < 12
+
+
 def test_one_row_of_each_group_stays_whatever_its_columns_are_called(spark):
     rows = [(1, "a b c d e f", 7), (2, "a b c d e f", 8), (3, "g h i j k", 9), (None, "x", 1), (3, "g h i j k", 9), (4, None, 2)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, _first int").withColumn("id", F.lit(2)).withColumn("component", F.lit("c"))
