@@ -4,11 +4,12 @@ Two documents link when their sets of distinct n-grams have a Jaccard
 similarity of at least ``percent`` hundredths, tested in whole numbers.
 
 1. Equal sets are one set from here on, represented by their smallest id.
-2. All n-grams have one order, those that many texts hold coming last. Linked
-   sets differ in so few n-grams that, near their starts, they always have
-   ``RUN`` neighbours in common with nothing between them (``run_keys``). Sets
-   with a common run form families, so no link is missed; common words or a
-   shared passage rarely bring unrelated texts together.
+2. Each sorted set is cut into runs at places that follow from its size alone.
+   Linked sets differ in so few n-grams that some runs are equal, one of them
+   among those that ``run_keys`` picks in both. Sets with a common run form
+   families, so no link is missed. A run holds several n-grams, rare ones if
+   possible: common words or a shared passage rarely bring unrelated texts
+   together, however many there are.
 3. Short sketches part a family's sets into groups between which no link is
    possible. A group's sets, most frequent n-gram first, go into a prefix tree. Each
    set walks the tree, counting its overlap once for all sets that begin
@@ -25,8 +26,9 @@ null id is left alone; rows that share an id and a text count as one.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import Counter
-from collections.abc import Container, Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -42,11 +44,16 @@ from postpulse.llm.texts import stored, table, text_of
 WORDS = 5
 PERCENT = 80
 BLOCK = 1_000_000
-RUN = 3
+# Under this similarity, runs would hold too few n-grams to tell texts apart.
+LEAST_FOR_RUNS = 75
 SAMPLE = 0.01
 FREQUENT = 1 << 17
 SKETCH = 1 << 13
 ODD = np.uint64(0x9E3779B97F4A7C15)
+# Sizes at which a new way to cut sets begins, each a third above the last.
+STEPS = [1]
+while STEPS[-1] < 1 << 40:
+    STEPS.append(max(STEPS[-1] + 1, STEPS[-1] * 4 // 3))
 SETS = "id bigint, n bigint, sum bigint, mix bigint, runs array<bigint>"
 
 
@@ -73,39 +80,47 @@ def ngram_sets(texts: list[str], words: int) -> list[np.ndarray]:
     return sets
 
 
-def run_keys(grams: np.ndarray, percent: int, frequent: Container[int]) -> list[int]:
-    """Hashes of runs of neighbours at the start of the set; two sets that
-    reach the similarity always share one.
+def run_keys(grams: np.ndarray, percent: int, frequent: np.ndarray) -> list[int]:
+    """Hashes of runs of the sorted set; two sets that reach the similarity
+    always share one. ``frequent`` holds those n-grams of the set that many
+    texts have.
 
-    Let c n-grams be common and d differ. Each differing one breaks at most
-    RUN - 1 runs of common neighbours, so one of the first (RUN - 1) * d + 1 is
-    whole, if there are as many. With the set's own differing n-grams before
-    it, it starts at most RUN * (100 - percent) hundredths into either set.
-    Where sets are too small for that, or the similarity too low, single
-    n-grams serve as runs; sizes between get both.
+    The larger set of a pair says how both are cut, so a set is cut in each way
+    that a partner may ask for. If d n-grams differ, at most d runs do. Runs
+    with many rare n-grams come first, in the same order in both sets, so the
+    first of the equal runs is among the first d + 1 of either. At a low
+    similarity the rarest single n-grams serve instead.
     """
-    n, keys = len(grams), []
-    late = np.fromiter((g in frequent for g in grams.tolist()), dtype=bool, count=n)
-    grams = np.concatenate([grams[~late], grams[late]])
-    slack = percent - (RUN - 1) * (100 - percent)
-    for width, fits in ((1, n * slack < 100 * RUN), (RUN, n * slack >= RUN * percent)):
-        if fits:
-            starts = min(width * (100 - percent) * n // 100, n - width) + 1
-            found = np.full(starts, width, dtype="uint64")
-            for k in range(width):
-                found = mixed(found * ODD + grams[k : k + starts])
-            keys += found.view("int64").tolist()
+    n, late = len(grams), np.isin(grams, frequent)
+    if percent < LEAST_FOR_RUNS:
+        return mixed(np.concatenate([grams[~late], grams[late]])[: (100 - percent) * n // 100 + 1]).view("int64").tolist()
+    largest, keys = 100 * n // percent, []
+    sums, rare = (np.concatenate([x[:1] * 0, np.cumsum(x)]) for x in (grams, (~late).astype("int64")))
+    for step in range(bisect(STEPS, n), bisect(STEPS, largest) + 1):
+        most = STEPS[step] - 1
+        apart = 2 * most * (100 - percent) // (100 + percent)
+        runs = np.uint64(apart + apart // 4 + 2)
+        places = np.arange(runs + np.uint64(1), dtype="uint64")
+        ends = np.searchsorted((grams >> np.uint64(32)) * runs >> np.uint64(32), places)
+        first = np.argsort(rare[ends[:-1]] - rare[ends[1:]], kind="stable")
+        first = first[: (n + min(most, largest)) * (100 - percent) // (100 + percent) + 1]
+        whole = (sums[ends[1:]] - sums[ends[:-1]])[first]
+        keys += mixed(mixed(whole + places[first]) * ODD + np.uint64(step)).view("int64").tolist()
     return keys
 
 
-def describe(batches: Iterator[pd.DataFrame], words: int, percent: int, frequent: Container[int]) -> Iterator[pd.DataFrame]:
+def describe(batches: Iterator[pd.DataFrame], words: int, percent: int, frequent: Collection[int]) -> Iterator[pd.DataFrame]:
+    # A few other n-grams count as frequent too: any fixed choice gives the same links.
+    often = np.zeros(1 << 22, dtype=bool)
+    often[np.fromiter(frequent, dtype="uint64", count=len(frequent)) >> np.uint64(42)] = True
     for batch in batches:
         for at in range(0, len(batch), 500):
             part = batch.iloc[at : at + 500]
             rows = []
             for id_, grams in zip(part.id, ngram_sets(list(part.text), words)):
                 sums = [int(x.sum(dtype="uint64").astype("int64")) for x in (grams, mixed(grams * ODD))]
-                rows.append((id_, len(grams), *sums, run_keys(grams, percent, frequent) if len(grams) else []))
+                late = grams[often[grams >> np.uint64(42)]]
+                rows.append((id_, len(grams), *sums, run_keys(grams, percent, late) if len(grams) else []))
             yield pd.DataFrame(rows, columns=["id", "n", "sum", "mix", "runs"])
 
 
@@ -118,7 +133,7 @@ def list_ngrams(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.Data
 
 def frequent_ngrams(texts: DataFrame, words: int) -> frozenset[int]:
     """Up to ``FREQUENT`` n-grams that several texts of a sample hold. They only
-    set the order of n-grams: any order gives the same links, this one
+    say which runs to compare first: any choice gives the same links, this one
     smaller families."""
     grams = texts.select("text").sample(SAMPLE, seed=1).mapInPandas(partial(list_ngrams, words=words), "gram bigint")
     often = grams.groupBy("gram").count().filter("count > 2").orderBy(F.desc("count"), "gram").limit(FREQUENT)

@@ -2,6 +2,7 @@
 
 import random
 import time
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,16 @@ def test_sets_at_the_similarity_always_share_a_run():
             assert keys[0] & keys[1], (percent, n, cut)
 
 
+def test_texts_with_little_in_common_share_no_run():
+    rng = np.random.default_rng(8)
+    for n in (100, 500, 2000):
+        # Any two of these sets have about a tenth of their n-grams in common.
+        pool = rng.integers(0, 1 << 64, 10 * n, dtype="uint64")
+        sets = [np.sort(rng.choice(pool, n, replace=False)) for _ in range(200)]
+        holders = Counter(key for s in sets for key in set(jaccard_join.run_keys(s, 90, pool[:0])))
+        assert sum(k - 1 for k in holders.values()) < 20
+
+
 def test_groups_of_close_sets_hold_all_links():
     rng = np.random.default_rng(6)
     for percent in (50, 80, 90):
