@@ -92,10 +92,10 @@ def loose_int(v: Column) -> Column:
     return F.try_variant_get(v, "$", "int")
 
 
-def loose_double(v: Column) -> Column:
+def loose_double(v: Column, k: Column | None = None) -> Column:
     """Python ``float(x)``: numbers, booleans and numeric text; else NULL."""
     text = F.try_variant_get(v, "$", "string")
-    return F.when(~is_text(v) | text.rlike(NUMBER_TEXT), F.try_variant_get(v, "$", "double"))
+    return F.when(~is_text(v, k) | text.rlike(NUMBER_TEXT), F.try_variant_get(v, "$", "double"))
 
 
 def truthy(v: Column, k: Column | None = None) -> Column:
@@ -130,8 +130,11 @@ def staged_fields(df: DataFrame, doc: str, names: list[str], prefix: str) -> Dat
     """Add ``<prefix>v_<name>`` (the VARIANT at ``$.name`` of ``doc``) and
     ``<prefix>k_<name>`` (its type name) for each name.
 
-    Extracting each path once into a column keeps later rules from parsing
-    the same path again in every branch that mentions it.
+    All fields are taken in one pass over the document, and later rules find
+    each in a column instead of parsing its path again in every branch that
+    mentions it.
     """
-    fields = df.select("*", *[field(F.col(doc), n).alias(f"{prefix}v_{n}") for n in names])
+    wanted = f"struct<{', '.join(f'`{n}`: variant' for n in names)}>"
+    taken = df.select("*", F.try_variant_get(F.col(doc), "$", wanted).alias(f"{prefix}fields"))
+    fields = taken.select(*df.columns, *[F.col(f"{prefix}fields")[n].alias(f"{prefix}v_{n}") for n in names])
     return fields.select("*", *[kind(F.col(f"{prefix}v_{n}")).alias(f"{prefix}k_{n}") for n in names])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators.rollups import HOURLY_ROLLUP_SQL
-from postpulse.operators.snapshots import DESCRIPTIVE, LATEST_SNAPSHOT_SQL
+from postpulse.operators.snapshots import DESCRIPTIVE, LATEST_SNAPSHOT_SQL, SILVER_INPUTS
 
 # Silver columns a newer snapshot updates; all others keep their first value.
 MOVING = ("score", "num_comments", "upvote_ratio")
@@ -116,7 +116,7 @@ def silver_merge_newer(silver: DataFrame, latest: DataFrame) -> DataFrame:
     snapshot overall.
     """
     described = {c: F.coalesce(F.col(f"_titled.{c}"), F.col(c)) for c in DESCRIPTIVE}
-    return silver_upsert(silver, latest.select(*[described.get(c, F.col(c)).alias(c) for c in schemas.BRONZE_COLUMNS]), only_newer=True)
+    return silver_upsert(silver, latest.select(*[described.get(c, F.col(c)).alias(c) for c in SILVER_INPUTS]), only_newer=True)
 
 
 def gold_upsert(gold: DataFrame, rollup: DataFrame) -> DataFrame:

@@ -44,18 +44,17 @@ DESCRIPTIVE = ("subreddit", "title", "author", "domain", "created_utc")
 
 
 def latest_with_titled(rows: DataFrame) -> DataFrame:
-    """The newest snapshot of each post, plus ``_titled``: the descriptive
-    columns of its newest snapshot that has a community and a title (NULL
-    when none has)."""
+    """What Silver keeps of each post's newest snapshot, plus ``_titled``: the
+    descriptive columns of its newest snapshot that has a community and a
+    title (NULL when none has)."""
     titled = F.col("subreddit").isNotNull() & F.col("title").isNotNull()
-    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("post_id", "fetched_at")]
+    rest = [c for c in SILVER_INPUTS if c not in ("post_id", "fetched_at")]
     newest = F.max(F.struct("fetched_at", *rest)).alias("_top")
     newest_titled = F.max(F.when(titled, F.struct("fetched_at", *DESCRIPTIVE))).alias("_titled")
     return rows.groupBy("post_id").agg(newest, newest_titled).select(
-        "post_id",
-        *[F.col(f"_top.{c}").alias(c) for c in schemas.BRONZE_COLUMNS if c != "post_id"],
+        *[F.col(c if c == "post_id" else f"_top.{c}").alias(c) for c in SILVER_INPUTS],
         "_titled",
-    ).select(*schemas.BRONZE_COLUMNS, "_titled")
+    )
 
 
 def to_silver_rows(latest: DataFrame) -> DataFrame:

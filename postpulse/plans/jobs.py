@@ -28,7 +28,7 @@ from postpulse.session import fresh_dir, use_utc
 from postpulse.sources import listings as L
 from postpulse.sources import messages as M
 from postpulse.sources import tables as T
-from postpulse.sources.warehouse import Warehouse, fetch_dates
+from postpulse.sources.warehouse import Warehouse, fetch_dates, gathered_by_date
 from postpulse.streaming import ingest
 
 
@@ -171,7 +171,8 @@ def _load(wh: Warehouse, decoded: DataFrame) -> None:
     firsts = M.first_arrivals(decoded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = wh.bronze(fetch_dates(firsts)).select(*schemas.BRONZE_KEY)
-        wh.append_bronze(firsts.join(stored, schemas.BRONZE_KEY, "left_anti").select(*schemas.BRONZE_COLUMNS))
+        fresh = firsts.join(stored, schemas.BRONZE_KEY, "left_anti")
+        wh.append_bronze(gathered_by_date(fresh.select(*schemas.BRONZE_COLUMNS)))
     finally:
         firsts.unpersist()
 

@@ -52,14 +52,12 @@ def _iso_time(v: Column, k: Column) -> Column:
 def _whole_int(v: Column, k: Column) -> Column:
     """A whole number or whole-number text within 32 bits, else NULL."""
     num = F.try_variant_get(v, "$", "decimal(38,28)")
-    as_int = F.try_variant_get(v, "$", "int")
-    from_number = F.when(C.is_number(v, k) & (num == F.floor(num)), as_int)
-    from_text = F.when(C.is_text(v, k) & C.as_text(v).rlike(WHOLE_TEXT), as_int)
-    return F.coalesce(from_number, from_text)
+    whole = (k == "BIGINT") | (C.is_text(v, k) & C.as_text(v).rlike(WHOLE_TEXT)) | (C.is_number(v, k) & (num == F.floor(num)))
+    return F.when(whole, F.try_variant_get(v, "$", "int"))
 
 
 def _ratio(v: Column, k: Column) -> Column:
-    return F.when(C.is_number(v, k) | C.is_text(v, k), C.loose_double(v))
+    return F.when(C.is_number(v, k) | C.is_text(v, k), C.loose_double(v, k))
 
 
 def classify(messages: DataFrame) -> DataFrame:

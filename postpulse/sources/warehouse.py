@@ -68,6 +68,12 @@ def fetch_dates(rows: DataFrame) -> list:
     return [r[0] for r in rows.select(F.to_date("fetched_at")).distinct().collect()]
 
 
+def gathered_by_date(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of one fetch date brought together, so that a load
+    adds as few files per date as its size needs, however many tasks it had."""
+    return rows.withColumn("fetch_date", F.to_date("fetched_at")).hint("rebalance", "fetch_date").drop("fetch_date")
+
+
 @dataclass
 class Warehouse:
     spark: SparkSession

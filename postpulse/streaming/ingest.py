@@ -26,7 +26,7 @@ from postpulse.plans import refresh
 from postpulse.operators import merges, snapshots, surges, tagging
 from postpulse.sources import messages as M
 from postpulse.sources import storage
-from postpulse.sources.warehouse import LAST_APPEND, PublishConflict, Warehouse, fetch_dates, new_name
+from postpulse.sources.warehouse import LAST_APPEND, PublishConflict, Warehouse, fetch_dates, gathered_by_date, new_name
 
 log = logging.getLogger("postpulse")
 
@@ -94,63 +94,79 @@ class BronzeIngest:
         self.refresh_layers = refresh_layers
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        classified = M.classify(batch).persist()
+        # Streams plan with a fixed number of partitions for the sake of their
+        # state. This one has none, so its partitions may follow the data.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        rejected = F.col("reason").isNotNull()
+        # Decoding is most of the work, and a log may come in few or uneven parts.
+        spread = batch.select("partition", "offset", "key", "value").repartition("partition", "offset")
+        classified = M.classify(spread).select(
+            "partition", "offset", F.when(rejected, F.col("key")).alias("key"), "reason", *schemas.BRONZE_COLUMNS
+        ).persist()
         try:
             (
-                classified.where(F.col("reason").isNotNull())
+                classified.where(rejected)
                 .select("partition", "offset", "key", "reason")
                 .write.mode("overwrite")
                 .parquet(f"{self.quarantine}/epoch={epoch_id}")
             )
-            accepted = classified.where(F.col("reason").isNull()).select(
-                "partition", "offset", *schemas.BRONZE_COLUMNS
-            )
+            accepted = classified.where(~rejected).select("partition", "offset", *schemas.BRONZE_COLUMNS)
             firsts = M.first_arrivals(accepted).persist()
             try:
                 dates = fetch_dates(firsts)
-                stored = self.warehouse.bronze(dates)
-                fresh = firsts.join(stored.select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti")
                 before = self.warehouse.newest()[1].get(LAST_APPEND, "")
-                appended = self.warehouse.append_bronze(fresh, dates)
+                stored = self.warehouse.bronze(dates)
                 if self.refresh_layers:
-                    self._refresh(firsts, dates, before, appended)
+                    keys = firsts.select(*schemas.BRONZE_KEY)
+                    stored = stored.select(*snapshots.SILVER_INPUTS).join(keys, schemas.BRONZE_KEY, "left_semi").persist()
+                try:
+                    fresh = firsts.join(stored.select(*schemas.BRONZE_KEY), schemas.BRONZE_KEY, "left_anti")
+                    appended = self.warehouse.append_bronze(gathered_by_date(fresh), dates)
+                    if self.refresh_layers:
+                        self._refresh(firsts, stored, before, appended)
+                finally:
+                    stored.unpersist()
             finally:
                 firsts.unpersist()
         finally:
             classified.unpersist()
 
-    def _refresh(self, firsts: DataFrame, dates: list, before: str, appended: str) -> None:
-        """Merge Silver from the stored rows of the batch's keys, newer only,
+    def _refresh(self, firsts: DataFrame, stored: DataFrame, before: str, appended: str) -> None:
+        """Merge Silver from the Bronze rows of the batch's keys, newer only,
         rule-tag untagged posts, upsert the Gold buckets that changed, and
         publish both together.
 
-        The stored rows of the batch's keys (not just the newly appended
-        ones) feed the merge, so a retry after a failure between the Bronze
-        and Silver writes still merges them; the batch's accepted rows join
-        them, so a post whose stored copy lacks a title can still enter
-        Silver from an accepted message, and so do the snapshots that a post
-        outside Silver had when the stream began.
+        Those rows are the ones ``stored`` before the batch and the batch's
+        accepted rows, so what was just written need not be read back. The
+        stored ones (not just the newly appended ones) feed the merge, so a
+        retry after a failure between the Bronze and Silver writes still merges
+        them; the accepted ones let a post whose stored copy lacks a title
+        enter Silver, and so do the snapshots that a post outside Silver had
+        when the stream began.
         """
         wh = self.warehouse
-        keys, touched = firsts.select(*schemas.BRONZE_KEY), firsts.select("post_id").distinct()
-        for _ in range(PUBLISH_ATTEMPTS):
-            wh.begin()
-            state, silver_before, gold_before = wh.state(), wh.silver(), wh.gold()
-            rows = wh.bronze(dates).join(keys, schemas.BRONZE_KEY, "left_semi").unionByName(firsts.select(*schemas.BRONZE_COLUMNS))
-            rows = rows.unionByName(outsiders(wh).join(touched, "post_id", "left_semi"))
-            rows = wh.without_removed(rows)
-            merged = tagging.tag_backlog(merges.silver_merge_newer(silver_before, snapshots.latest_with_titled(rows)), limit=None)
-            # Silver holds all of Bronze as long as nobody else has appended.
-            notes = {MERGED: appended} if state.get(MERGED) == before else {}
-            try:
-                wh.publish(
-                    silver=merged,
-                    gold=lambda fresh: refresh.refresh_gold_of(gold_before, silver_before, fresh, touched),
-                    notes=notes,
-                )
-                return
-            except PublishConflict as conflict:
-                log.info("merging the micro-batch again: %s", conflict)
+        touched = firsts.select("post_id").distinct().persist()
+        try:
+            for _ in range(PUBLISH_ATTEMPTS):
+                wh.begin()
+                state, silver_before, gold_before = wh.state(), wh.silver(), wh.gold()
+                rows = stored.unionByName(firsts.select(*snapshots.SILVER_INPUTS))
+                rows = rows.unionByName(outsiders(wh).join(touched, "post_id", "left_semi"))
+                rows = wh.without_removed(rows)
+                merged = tagging.tag_backlog(merges.silver_merge_newer(silver_before, snapshots.latest_with_titled(rows)), limit=None)
+                # Silver holds all of Bronze as long as nobody else has appended.
+                notes = {MERGED: appended} if state.get(MERGED) == before else {}
+                try:
+                    wh.publish(
+                        silver=merged,
+                        gold=lambda fresh: refresh.refresh_gold_of(gold_before, silver_before, fresh, touched),
+                        notes=notes,
+                    )
+                    return
+                except PublishConflict as conflict:
+                    log.info("merging the micro-batch again: %s", conflict)
+        finally:
+            touched.unpersist()
         raise PublishConflict(f"other jobs keep publishing to {wh.root}")
 
 
@@ -159,8 +175,10 @@ def outsiders(warehouse: Warehouse) -> DataFrame:
     began. They enter with their first accepted message."""
     folder = warehouse.state().get(OUTSIDERS)
     if not folder:
-        return warehouse.spark.createDataFrame([], schemas.BRONZE)
-    return warehouse.spark.read.schema(schemas.BRONZE).parquet(f"{warehouse.root}/outsiders/{folder}")
+        rows = warehouse.spark.createDataFrame([], schemas.BRONZE)
+    else:
+        rows = warehouse.spark.read.schema(schemas.BRONZE).parquet(f"{warehouse.root}/outsiders/{folder}")
+    return rows.select(*snapshots.SILVER_INPUTS)
 
 
 def catch_up(warehouse: Warehouse) -> None:
@@ -178,10 +196,10 @@ def catch_up(warehouse: Warehouse) -> None:
     if state.get(MERGED) == last:
         return
     silver, gold_before = warehouse.silver(), warehouse.gold()
-    latest = snapshots.latest_snapshot(warehouse.bronze()).persist(StorageLevel.MEMORY_AND_DISK)
+    latest = snapshots.latest_snapshot(warehouse.bronze(), snapshots.SILVER_INPUTS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         folder = new_name()
-        latest.join(silver, "post_id", "left_anti").select(*schemas.BRONZE_COLUMNS).write.parquet(f"{warehouse.root}/outsiders/{folder}")
+        latest.join(silver, "post_id", "left_anti").write.parquet(f"{warehouse.root}/outsiders/{folder}")
         known = latest.join(silver, "post_id", "left_semi")
         warehouse.publish(
             silver=tagging.tag_backlog(merges.silver_upsert(silver, known, only_newer=True), limit=None),

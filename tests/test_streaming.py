@@ -71,6 +71,24 @@ def test_ingest_survives_restart_and_replay(spark, sf001):
     assert rejected == M.rejects(T.messages(spark, sf001)).count()
 
 
+def test_micro_batch_adds_one_small_file_per_date(spark, sf001):
+    wh = Warehouse(spark, fresh_dir(spark, "files"))
+    ingest.bronze_ingest_stream(
+        ingest.message_source(spark, split_log(spark, sf001, 4)[0]), wh, f"{wh.root}/_checkpoint", f"{wh.root}/_quarantine"
+    )
+    stored = wh.appended_bronze().select(F.to_date("fetched_at").alias("day"), F.input_file_name().alias("file"))
+    files = {r.day: r.n for r in stored.groupBy("day").agg(F.count_distinct("file").alias("n")).collect()}
+    assert len(files) > 1 and set(files.values()) == {1}
+
+
+def test_log_in_one_file_is_decoded_by_several_tasks(spark, sf001):
+    wh = Warehouse(spark, fresh_dir(spark, "spread"))
+    batch = spark.read.schema(schemas.MESSAGE).parquet(split_log(spark, sf001, 1)[0]).coalesce(1)
+    ingest.BronzeIngest(wh, f"{wh.root}/_quarantine")(batch, 0)
+    rejected = spark.read.parquet(f"{wh.root}/_quarantine").select(F.input_file_name()).distinct()
+    assert rejected.count() > 1
+
+
 def test_late_snapshot_is_kept_and_late_copy_dropped(spark):
     wh = Warehouse(spark, fresh_dir(spark, "late"))
     writer = ingest.BronzeIngest(wh, f"{wh.root}/_quarantine")
